@@ -1,0 +1,71 @@
+"""The published KPI table, which the refresh, catch-up, backfill and upsert jobs share."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playtally.sources.tables import APP_DAILY_METRICS
+from playtally.sources.warehouse import Warehouse
+from playtally.storage.scratch import output_folder
+from playtally.storage.versioned import VersionedTable
+
+_FINISHED_RUNS = "finished_runs"
+
+
+def written_by(rows: DataFrame, run_day: date | None) -> DataFrame:
+    """Add `run_day`: the daily run that wrote the rows, or null if none did."""
+    return rows.withColumn("run_day", F.lit(run_day).cast("date"))
+
+
+class KpiTable:
+    """A working copy of the warehouse's `app_daily_metrics`, with `run_day` on every row.
+
+    Until the first commit it reads as the warehouse's table.
+    """
+
+    def __init__(self, warehouse: Warehouse, target: str | None) -> None:
+        self._warehouse = warehouse
+        self.location = output_folder(warehouse.spark, target)
+        self._table = VersionedTable(self.location)
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._table.version
+
+    @property
+    def finished_runs(self) -> list[date]:
+        """The days of the daily refreshes that are committed and still in effect."""
+        return [date.fromisoformat(day) for day in self._table.progress.get(_FINISHED_RUNS, [])]
+
+    def rows(self) -> DataFrame:
+        """The current rows."""
+        if self._table.exists:
+            return self._table.read()
+        return written_by(self._warehouse.read(APP_DAILY_METRICS), None)
+
+    def metrics(self) -> DataFrame:
+        """The current rows with the columns of `app_daily_metrics` only."""
+        return self.rows().drop("run_day")
+
+    def publish(self, rows: DataFrame, finished_run: date | None = None) -> None:
+        """Commit `rows` as the whole table, together with the record of a finished refresh.
+
+        A refresh removes all later days, so it also takes later runs off the record.
+        """
+        progress = {}
+        if finished_run is not None:
+            runs = [day for day in self.finished_runs if day < finished_run] + [finished_run]
+            progress[_FINISHED_RUNS] = [day.isoformat() for day in runs]
+        self._table.replace(rows.hint("rebalance"), progress)
+
+    def replace_where(self, stale: Column, cards: DataFrame, run_day: date | None = None) -> None:
+        """Delete the `stale` rows and insert `cards` in one commit.
+
+        As in SQL's DELETE, a row for which the condition is null stays.
+        """
+        kept = self.rows().where(~stale.eqNullSafe(True))
+        self.publish(kept.unionByName(written_by(cards, run_day)), run_day)
