@@ -1,4 +1,4 @@
-"""The activity and the cards restated in DuckDB SQL, one plain subquery per figure.
+"""The activity and the cards restated in DuckDB SQL, with a join for each figure.
 
 The tests hold the Spark plans against these statements, which share no code with them.
 """
@@ -35,185 +35,136 @@ SELECT event_id, event_day, attr24 AS device_id, attr9 AS raw_amount,
 FROM server_events WHERE event_type_id = 10
 """
 
-_VIEWS = f"""
-active AS ({ALL_ACTIVITY_SQL}),
-purchases AS ({SERVER_PURCHASES_SQL}),
-ads AS (SELECT *, CAST(event_date AS DATE) AS event_day FROM ad_revenue WHERE vendor <> 'OrvelAds'),
-installed AS (SELECT *, CAST(first_seen AS DATE) AS event_day FROM app_installs),
-closed AS (
-    SELECT *, CAST(tourn_close_time AS DATE) AS event_day
-    FROM tournament_entries WHERE game_name IS NOT NULL
-),
-portal_accounts AS (
-    SELECT user_id, CAST(min(login_time) AS DATE) AS event_day
-    FROM player_logins WHERE app = 'Portal' AND platform = 'web' GROUP BY user_id
-),
-bingo AS (
-    SELECT *, CASE WHEN app = 'SLOTS' THEN 'Slots' WHEN platform = 'pc' THEN 'BingoCanvas'
-                   WHEN platform IN ('kindle', 'kindlep', 'androidp', 'androidap', 'androidt',
-                                     'androidat', 'iphone', 'ipad') THEN 'BingoMobile' END AS card
-    FROM studio_reports WHERE studio = 'bingo' AND platform <> 'portal_pc'
-)
-"""
-_CALENDAR = "SELECT thedate FROM dim_date"
-_ON_WEB = "(device IS NULL OR device = 'web')"
-
-
-def _sum(value: str, table: str, where: str = "true") -> str:
-    return f"(SELECT coalesce(sum({value}), 0) FROM {table} WHERE event_day = d AND {where})"
-
-
-def _distinct(value: str, table: str, where: str = "true") -> str:
-    return f"(SELECT count(DISTINCT {value}) FROM {table} WHERE event_day = d AND {where})"
 
-
-def _users(app: str) -> dict[str, str]:
-    monthly = f"""(SELECT count(DISTINCT user_id) FROM active
-                   WHERE app = '{app}' AND event_day BETWEEN d - 29 AND d)"""
-    return {
-        "dau": _distinct("user_id", "active", f"app = '{app}'"),
-        "mau": f"if(d IN ({_CALENDAR}), {monthly}, 0)",
-    }
-
-
-def _card(name: str, days: str = _CALENDAR, **figures: str) -> str:
+def cards_sql(first: str = "2024-04-28", last: str = "2024-04-30") -> str:
+    """A statement for the rows of all cards from day `first` to day `last`."""
     return f"""
-    SELECT d AS event_day, '{name}' AS app_name,
-           CAST({figures["bookings"]} AS DECIMAL(18, 2)) AS transactional_bookings,
-           CAST({figures["dau"]} AS BIGINT) AS daily_active_users,
-           CAST({figures.get("mau", "NULL")} AS BIGINT) AS monthly_active_users,
-           CAST({figures["installs"]} AS BIGINT) AS installs,
-           CAST({figures.get("spend", "NULL")} AS DECIMAL(18, 2)) AS user_acquisition_spend,
-           CAST({figures.get("ads", "NULL")} AS DECIMAL(18, 2)) AS advertising_revenue
-    FROM (SELECT d FROM wanted INTERSECT ({days}))
-    """
-
-
-def _mobile_card(name: str, app: str, ads: str) -> str:
-    return _card(
-        name,
-        **_users(app),
-        bookings=_sum("amount_paid", "payments", f"app = '{app}'"),
-        installs=_distinct("synthetic_id", "installed", f"app = '{app}'"),
-        ads=ads,
-    )
-
-
-def _bingo_card(name: str) -> str:
-    return _card(
-        name,
-        f"{_CALENDAR} INTERSECT SELECT event_day FROM bingo WHERE card = '{name}'",
-        **_users(name),
-        bookings=_sum("gross_bookings", "bingo", f"card = '{name}'"),
-        installs=_sum("new_users", "bingo", f"card = '{name}'"),
-    )
-
-
-def _reported(studio: str, value: str) -> str:
-    return _sum(f"studio_reports.{value}", "studio_reports", f"studio = '{studio}'")
-
-
-def _reported_days(studio: str) -> str:
-    return f"{_CALENDAR} INTERSECT SELECT event_day FROM studio_reports WHERE studio = '{studio}'"
-
-
-_CASINO_ADS = _sum("revenue", "ads", "app = 'casino' AND platform <> 'facebook'")
-_PORTAL = _card(
-    "Portal",
-    **_users("Portal"),
-    bookings=_sum("amount_paid", "payments", f"app = 'Portal' AND {_ON_WEB}"),
-    installs=_distinct("user_id", "portal_accounts"),
-    ads=_sum("revenue", "ads", "app = 'portal.example'"),
-)
-_CANVAS = _card(
-    "Canvas",
-    **_users("Canvas"),
-    bookings=_sum(
-        "amount_paid", "payments", f"app = 'Canvas' AND {_ON_WEB} AND payment_type_id IN (8, 13)"
+    WITH active AS (
+        SELECT CASE app WHEN 'PalaceApp' THEN 'Palace' WHEN 'SpinApp' THEN 'SpinSlots' ELSE app END
+                   AS app_name, event_day, user_id
+        FROM ({ALL_ACTIVITY_SQL})
     ),
-    installs=_distinct("user_id", "installed", "app = 'Canvas' AND device = 'web'"),
-    ads=_sum("revenue", "ads", "app = 'casino' AND platform = 'facebook'"),
-)
-_MOBILE_APPS = (
-    _mobile_card("Casino", "Casino", _CASINO_ADS),
-    _mobile_card("Solitaire", "Solitaire", _sum("revenue", "ads", "app = 'solitaire'")),
-    _mobile_card("Palace", "PalaceApp", "NULL"),
-)
-_CASH_GAMES = _card(
-    "CashGames",
-    **_users("CashGames"),
-    bookings=_reported("cash", "nar"),
-    installs=_distinct("user_id", "installed", "app = 'CashGames'"),
-    ads=_CASINO_ADS,
-)
-_BINGO_STUDIO = tuple(map(_bingo_card, ("Slots", "BingoCanvas", "BingoMobile")))
-_POKER = _card(
-    "Poker",
-    _reported_days("poker"),
-    **_users("Poker"),
-    bookings=_reported("poker", "transactional_bookings"),
-    installs=_reported("poker", "previous_day_installs"),
-    spend=_reported("poker", "previous_day_ua_spend"),
-    ads=_reported("poker", "advertising_revenue"),
-)
-_REELS = _card(
-    "Reels",
-    _reported_days("reels"),
-    bookings=_reported("reels", "transactional_bookings"),
-    dau=_reported("reels", "daily_active_users"),
-    installs=_reported("reels", "installs"),
-    spend="0",
-    ads="0",
-)
-_DUELS = _card(
-    "Duels",
-    "SELECT event_day FROM closed",
-    **_users("Duels"),
-    bookings=_sum("user_revenue", "closed"),
-    installs=_distinct("synthetic_id", "installed", "app = 'Duels'"),
-)
-_SPIN_SLOTS = _card(
-    "SpinSlots",
-    **_users("SpinApp"),
-    bookings=_sum("amount", "purchases", "allowed"),
-    installs=_distinct(
-        "synthetic_id",
-        "(FROM installed WHERE synthetic_id NOT IN (SELECT hold_back_id FROM blocklist))",
-        "app = 'SpinApp'",
+    calendar AS (
+        SELECT thedate AS event_day FROM dim_date WHERE thedate BETWEEN '{first}' AND '{last}'
     ),
-)
-_ALL = (
-    _PORTAL,
-    _CANVAS,
-    *_MOBILE_APPS,
-    _CASH_GAMES,
-    *_BINGO_STUDIO,
-    _POKER,
-    _REELS,
-    _DUELS,
-    _SPIN_SLOTS,
-)
-
-
-def cards_sql(*cards: str, first: str = "2024-04-28", last: str = "2024-04-30") -> str:
-    """A statement for the rows of some cards, or of all, from day `first` to day `last`."""
-    return f"""
-    WITH {_VIEWS},
-    wanted AS (
-        SELECT CAST(generate_series AS DATE) AS d
-        FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY)
+    reports AS (
+        SELECT *,
+               CASE studio WHEN 'cash' THEN 'CashGames' WHEN 'poker' THEN 'Poker'
+                           WHEN 'reels' THEN 'Reels' WHEN 'bingo' THEN
+                   CASE WHEN coalesce(platform, 'portal_pc') = 'portal_pc' THEN NULL
+                        WHEN app = 'SLOTS' THEN 'Slots' WHEN platform = 'pc' THEN 'BingoCanvas'
+                        WHEN platform IN ('kindle', 'kindlep', 'androidp', 'androidap', 'androidt',
+                                          'androidat', 'iphone', 'ipad') THEN 'BingoMobile' END
+               END AS app_name
+        FROM studio_reports
+    ),
+    reported AS (
+        SELECT app_name, event_day,
+               sum(CASE studio WHEN 'bingo' THEN new_users WHEN 'poker' THEN previous_day_installs
+                               WHEN 'reels' THEN installs END) AS reported_installs,
+               sum(daily_active_users) FILTER (studio = 'reels') AS reported_users,
+               sum(previous_day_ua_spend) FILTER (studio = 'poker') AS reported_spend,
+               sum(advertising_revenue) FILTER (studio = 'poker') AS reported_ads
+        FROM reports GROUP BY 1, 2
+    ),
+    booked AS (
+        SELECT app_name, event_day, sum(amount) AS bookings
+        FROM (
+            SELECT CASE WHEN app IN ('Casino', 'Solitaire') THEN app
+                        WHEN app = 'PalaceApp' THEN 'Palace' WHEN device <> 'web' THEN NULL
+                        WHEN app = 'Portal' THEN app
+                        WHEN app = 'Canvas' AND payment_type_id IN (8, 13) THEN app END AS app_name,
+                   event_day, amount_paid AS amount
+            FROM payments
+            UNION ALL
+            SELECT app_name, event_day, CASE studio WHEN 'cash' THEN nar
+                   WHEN 'bingo' THEN gross_bookings ELSE transactional_bookings END
+            FROM reports
+            UNION ALL
+            SELECT 'Duels', CAST(tourn_close_time AS DATE), user_revenue
+            FROM tournament_entries WHERE game_name IS NOT NULL
+            UNION ALL
+            SELECT 'SpinSlots', event_day, amount FROM ({SERVER_PURCHASES_SQL}) WHERE allowed
+        ) GROUP BY 1, 2
+    ),
+    installed AS (
+        SELECT app_name, CAST(first_seen AS DATE) AS event_day, count(DISTINCT player) AS players
+        FROM (
+            SELECT if(app = 'PalaceApp', 'Palace', app) AS app_name, first_seen,
+                   synthetic_id AS player
+            FROM app_installs WHERE app IN ('Casino', 'Solitaire', 'PalaceApp', 'Duels')
+            UNION ALL
+            SELECT 'SpinSlots', first_seen, synthetic_id FROM app_installs
+            WHERE app = 'SpinApp' AND synthetic_id NOT IN (SELECT hold_back_id FROM blocklist)
+            UNION ALL
+            SELECT app, first_seen, CAST(user_id AS VARCHAR) FROM app_installs
+            WHERE app = 'CashGames' OR (app = 'Canvas' AND device = 'web')
+            UNION ALL
+            SELECT app, min(login_time), CAST(user_id AS VARCHAR) FROM player_logins
+            WHERE app = 'Portal' AND platform = 'web' GROUP BY app, user_id
+        ) GROUP BY 1, 2
+    ),
+    advertised AS (
+        SELECT app_name, CAST(event_date AS DATE) AS event_day, sum(revenue) AS ads
+        FROM (
+            SELECT event_date, revenue, unnest(
+                CASE WHEN app = 'portal.example' THEN ['Portal']
+                     WHEN app = 'solitaire' THEN ['Solitaire']
+                     WHEN app = 'casino' AND platform = 'facebook' THEN ['Canvas']
+                     WHEN app = 'casino' AND platform IS NOT NULL THEN ['Casino', 'CashGames'] END
+            ) AS app_name
+            FROM ad_revenue WHERE vendor <> 'OrvelAds'
+        ) GROUP BY 1, 2
+    ),
+    daily AS (SELECT app_name, event_day, count(DISTINCT user_id) AS dau FROM active GROUP BY 1, 2),
+    monthly AS (
+        SELECT app_name, c.event_day, count(DISTINCT user_id) AS mau
+        FROM calendar c JOIN active a ON c.event_day - a.event_day BETWEEN 0 AND 29 GROUP BY 1, 2
+    ),
+    spine AS (
+        SELECT event_day, unnest(['Portal', 'Canvas', 'Casino', 'Solitaire', 'Palace', 'CashGames',
+                                  'SpinSlots']) AS app_name
+        FROM calendar
+        UNION
+        SELECT event_day, app_name FROM reported SEMI JOIN calendar USING (event_day)
+        UNION
+        SELECT event_day, app_name FROM booked
+        WHERE app_name = 'Duels' AND event_day BETWEEN '{first}' AND '{last}'
     )
-    {" UNION ALL ".join(cards or _ALL)}
+    SELECT event_day, app_name,
+           CAST(coalesce(bookings, 0) AS DECIMAL(18, 2)) AS transactional_bookings,
+           CAST(coalesce(dau, reported_users, 0) AS BIGINT) AS daily_active_users,
+           CASE WHEN app_name <> 'Reels' THEN coalesce(mau, 0) END AS monthly_active_users,
+           CAST(coalesce(players, reported_installs, 0) AS BIGINT) AS installs,
+           CASE WHEN app_name IN ('Poker', 'Reels')
+                THEN CAST(coalesce(reported_spend, 0) AS DECIMAL(18, 2))
+           END AS user_acquisition_spend,
+           CASE WHEN app_name IN ('Portal', 'Canvas', 'Casino', 'Solitaire', 'CashGames', 'Poker',
+                                  'Reels')
+                THEN CAST(coalesce(ads, reported_ads, 0) AS DECIMAL(18, 2))
+           END AS advertising_revenue
+    FROM spine
+    LEFT JOIN booked USING (app_name, event_day)
+    LEFT JOIN reported USING (app_name, event_day)
+    LEFT JOIN installed USING (app_name, event_day)
+    LEFT JOIN advertised USING (app_name, event_day)
+    LEFT JOIN daily USING (app_name, event_day)
+    LEFT JOIN monthly USING (app_name, event_day)
+    WHERE app_name IS NOT NULL
     """
 
 
+def _only(*names: str) -> str:
+    return f"SELECT * FROM ({cards_sql()}) WHERE app_name IN {list(names)}"
+
+
 KPI_CARDS_SQL = cards_sql()
-CARD_PORTAL_SQL = cards_sql(_PORTAL)
-CARD_CANVAS_SQL = cards_sql(_CANVAS)
-CARD_MOBILE_APPS_SQL = cards_sql(*_MOBILE_APPS)
-CARD_CASH_GAMES_SQL = cards_sql(_CASH_GAMES)
-CARD_BINGO_SLOTS_SQL = cards_sql(*_BINGO_STUDIO)
-CARD_POKER_SQL = cards_sql(_POKER)
-CARD_REELS_SQL = cards_sql(_REELS)
-CARD_DUELS_SQL = cards_sql(_DUELS)
-CARD_SPIN_SLOTS_SQL = cards_sql(_SPIN_SLOTS)
+CARD_PORTAL_SQL = _only("Portal")
+CARD_CANVAS_SQL = _only("Canvas")
+CARD_MOBILE_APPS_SQL = _only("Casino", "Solitaire", "Palace")
+CARD_CASH_GAMES_SQL = _only("CashGames")
+CARD_BINGO_SLOTS_SQL = _only("Slots", "BingoCanvas", "BingoMobile")
+CARD_POKER_SQL = _only("Poker")
+CARD_REELS_SQL = _only("Reels")
+CARD_DUELS_SQL = _only("Duels")
+CARD_SPIN_SLOTS_SQL = _only("SpinSlots")

@@ -59,7 +59,7 @@ def source_readiness_check(
     )
     return (
         with_weekday_history(counts, ["feed"], "row_count", USUAL_WEEKS)
-        .where(within(F.col("event_day"), days))
+        .where(within(F.col("event_day"), days) & F.col("feed").isin(*_FEED_NAMES))
         .withColumn("usual_count", F.expr("reduce(history, 0D, (a, b) -> a + b) / size(history)"))
         .select("feed", "event_day", "row_count", "usual_count", status.alias("status"))
     )
