@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from playtally.periods import DayRange
 
-_EPOCH = datetime(1970, 1, 1)
-_MASK_BITS = 63
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def wall_time(moment: datetime) -> Column:
@@ -47,42 +46,16 @@ def hour_start(name: str) -> Column:
     return date_of(name).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(name))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact seconds from `start` to `end`, with their fraction."""
-    return (end - start).cast("decimal(18,6)")
+def micros(duration: timedelta) -> int:
+    """A duration in microseconds, the resolution of timestamps."""
+    return duration // _MICROSECOND
 
 
-def time_slot(moment: Column, length: timedelta) -> Column:
-    """The number of the slot that holds `moment` when time is cut into slots of `length`."""
-    whole_seconds = F.floor(seconds_between(wall_time(_EPOCH), moment))
-    return F.floor(whole_seconds / length.total_seconds())
-
-
-def day_mask(day: Column, days: DayRange) -> Column:
-    """Aggregate: a bigint whose bit n is set if the group has a row n days before `days.last`.
-
-    The mask stands in for a set of days where a distinct count would need a second shuffle.
-    """
-    if len(days) > _MASK_BITS:
-        raise ValueError(f"a day mask holds {_MASK_BITS} days, not {len(days)}")
-    age = F.datediff(F.lit(days.last), day)
-    return F.bit_or(F.when(within(day, days), _bit(age)).otherwise(0))
-
-
-def days_since_last(mask: Column) -> Column:
-    """How long before the end of its range the latest day of a non-empty `day_mask` lies."""
-    return F.bit_count(mask.bitwiseXOR(mask - 1)) - 1
+def micros_between(start: Column, end: Column) -> Column:
+    """The microseconds from `start` to `end`."""
+    return F.call_function("div", end - start, F.lit(_MICROSECOND))
 
 
-def days_since_first(mask: Column) -> Column:
-    """How long before the end of its range the earliest day of a non-empty `day_mask` lies."""
-    return F.length(F.bin(mask)) - 1
-
-
-def days_of_month(day: Column) -> Column:
-    """Aggregate for a group within one month: a bigint with a bit set for each day it has."""
-    return F.bit_or(_bit(F.dayofmonth(day)))
-
-
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+def time_slot(moment: Column, length: timedelta) -> Column:
+    """The number of the slot that holds `moment` when time is cut into slots of `length`."""
+    return F.call_function("div", moment - wall_time(datetime.min), F.lit(length))

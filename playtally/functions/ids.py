@@ -17,7 +17,10 @@ PLAYER = ["app", "synthetic_id"]
 
 def cut_id(name: str) -> Column:
     """An id of any type as text of the length that the active user counts compare."""
-    return F.substring(F.col(name).cast("string"), 1, USER_ID_LENGTH)
+    text = f"string(`{name}`)"
+    # Counting bytes costs nothing, and spares nearly all ids the walk through their characters.
+    is_short = f"octet_length({text}) <= {USER_ID_LENGTH}"
+    return F.expr(f"if({is_short}, {text}, substring({text}, 1, {USER_ID_LENGTH}))")
 
 
 def device_or_account() -> Column:

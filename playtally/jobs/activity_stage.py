@@ -5,24 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playtally.periods import DEFAULT_RUN_TIME, DayRange, activity_window
+from playtally.periods import DEFAULT_RUN_TIME, activity_window
 from playtally.sources.activity import activity_events
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.scratch import output_folder
 from playtally.storage.versioned import VersionedTable
 
 
-def user_days(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """Each (app, event_day, user_id) once, with the `loaded_at` that first made it known."""
-    return (
-        activity_events(warehouse.read, days)
-        .groupBy("app", "event_day", "user_id")
-        .agg(F.min("loaded_at").alias("loaded_at"))
-    )
-
-
 def activity_union(
     spark: SparkSession,
     source: str,
@@ -34,6 +24,7 @@ def activity_union(
 
     Activity without an id stays as one row per app and day with a null `user_id`.
     """
+    events = activity_events(Warehouse(spark, source).read, activity_window(run_time))
     table = VersionedTable(output_folder(spark, target))
-    table.replace(user_days(Warehouse(spark, source), activity_window(run_time)).drop("loaded_at"))
+    table.replace(events.select("app", "event_day", "user_id").distinct())
     return table.read()

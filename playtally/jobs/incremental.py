@@ -7,19 +7,21 @@ one twice is harmless, and the result always equals a single pass over the whole
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, month_start
 from playtally.functions.ids import all_known
 from playtally.functions.money import MONEY
 from playtally.operators.merging import greatest_per_key
+from playtally.sources.accounts import ACCOUNT
 from playtally.sources.tables import AD_REVENUE, PLAYER_LOGINS
 from playtally.sources.warehouse import Warehouse
-from playtally.storage.scratch import output_folder
+from playtally.storage.scratch import output_folder, shared_folder, stage
 from playtally.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -38,7 +40,9 @@ _REPORT_PRECEDENCE = ["loaded_at", "revenue", "impressions", "vendor", "app", "p
 
 @dataclass(frozen=True)
 class _Batch:
-    month: str
+    """The rows loaded in one month, and the note to commit with them."""
+
+    month: date
     rows: DataFrame
     progress: dict[str, int]
 
@@ -49,13 +53,25 @@ def first_seen_merge(spark: SparkSession, source: str, *, target: str | None = N
     With this table, counting new accounts needs no scan of all logins. It stores the exact time
     of the first login, because a late row of the same day may still precede it.
     """
-    logins = Warehouse(spark, source).read(PLAYER_LOGINS)
     table = VersionedTable(output_folder(spark, target), _ACCOUNTS_SCHEMA)
-    for batch in _pending_batches(logins, table):
-        sightings = _sightings(batch.rows).unionByName(table.read())
-        table.replace(_first_and_last(sightings), batch.progress)
+
+    def prepare(logins: DataFrame) -> DataFrame:
+        sightings = logins.where(all_known("user_id", "login_time")).selectExpr(
+            "load_month",
+            *ACCOUNT,
+            "login_time AS first_login",
+            "date(login_time) AS last_day",
+            "platform AS first_platform",
+        )
+        return _first_and_last(sightings, "load_month", *ACCOUNT)
+
+    def merge(batch: _Batch) -> None:
+        sightings = table.read().unionByName(batch.rows)
+        table.replace(_first_and_last(sightings, *ACCOUNT), batch.progress)
+
+    _merge_pending(Warehouse(spark, source).read(PLAYER_LOGINS), table, prepare, merge)
     return table.read().select(
-        "app", "user_id", date_of("first_login").alias("first_day"), "last_day", "first_platform"
+        *ACCOUNT, date_of("first_login").alias("first_day"), "last_day", "first_platform"
     )
 
 
@@ -65,52 +81,58 @@ def ad_report_merge(spark: SparkSession, source: str, *, target: str | None = No
     The table is stored by month of `report_day`, and a batch rewrites only the months it reports
     on. Reports without a day go to the table `<target>/quarantine`.
     """
-    reports = Warehouse(spark, source).read(AD_REVENUE)
     table = VersionedTable(output_folder(spark, target), _REPORTS_SCHEMA)
     quarantine = VersionedTable(table.location / "quarantine")
     report_month = month_start("report_day").cast("string")
-    for batch in _pending_batches(reports, table):
-        fresh = batch.rows.withColumn("report_day", date_of("event_date")).drop("event_date")
-        months = {row[0] for row in fresh.select(report_month).distinct().collect()}
+
+    def prepare(reports: DataFrame) -> DataFrame:
+        return reports.withColumn("report_day", date_of("event_date")).drop("event_date")
+
+    def merge(batch: _Batch) -> None:
+        months = {row[0] for row in batch.rows.select(report_month).distinct().collect()}
         if None in months:
-            quarantine.replace_parts(batch.rows.where("event_date IS NULL"), F.lit(batch.month))
-        candidates = table.read(months).unionByName(fresh.where(all_known("report_day")))
+            quarantine.replace_parts(batch.rows.where("report_day IS NULL"), F.lit(batch.month))
+        candidates = table.read(months).unionByName(batch.rows.where(all_known("report_day")))
         current = greatest_per_key(candidates, _REPORT_KEY, _REPORT_PRECEDENCE)
         table.replace_parts(current, report_month, batch.progress)
+
+    _merge_pending(Warehouse(spark, source).read(AD_REVENUE), table, prepare, merge)
     return table.read()
 
 
-def _pending_batches(feed: DataFrame, table: VersionedTable) -> Iterator[_Batch]:
-    """The months of `loaded_at` that `table` has not merged, oldest first.
+def _merge_pending(
+    feed: DataFrame,
+    table: VersionedTable,
+    prepare: Callable[[DataFrame], DataFrame],
+    merge: Callable[[_Batch], None],
+) -> None:
+    """Call `merge` for each month of `loaded_at` that `table` lacks, oldest first.
 
     A commit records how many rows its month had, so a month that has grown since is due again.
+    The due rows pass through `prepare` and are stored by `load_month`, all in one scan, so that
+    each merge reads nothing but its own batch.
     """
     load_day = date_of("loaded_at")
-    months = feed.groupBy(month_start(load_day)).count().collect()
-    for first_day, row_count in sorted(months):
-        month = first_day.isoformat()
-        if table.progress.get(month) != row_count:
-            log.info("merging %d rows loaded in the month of %s", row_count, month)
-            rows = feed.where(load_day.between(first_day, F.last_day(F.lit(first_day))))
-            yield _Batch(month, rows, {month: row_count})
-
-
-def _sightings(logins: DataFrame) -> DataFrame:
-    """Single logins in the shape of the stored table."""
-    return logins.where(all_known("user_id", "login_time")).select(
-        "app",
-        "user_id",
-        F.col("login_time").alias("first_login"),
-        date_of("login_time").alias("last_day"),
-        F.col("platform").alias("first_platform"),
-    )
-
-
-def _first_and_last(sightings: DataFrame) -> DataFrame:
+    feed = feed.withColumn("load_month", month_start(load_day))
+    sizes = sorted(feed.groupBy("load_month").count().collect())
+    due = {month: size for month, size in sizes if table.progress.get(str(month)) != size}
+    if not due:
+        return
+
+    pending = feed.where((load_day >= min(due)) & F.col("load_month").isin(*due))
+    with shared_folder(feed.sparkSession).temporary_folder() as work:
+        batches = stage(prepare(pending), work, partition_by="load_month")
+        for month, size in due.items():
+            rows = batches.where(F.col("load_month") == month).drop("load_month")
+            merge(_Batch(month, rows, {str(month): size}))
+            log.info("merged %d rows loaded in the month of %s", size, month)
+
+
+def _first_and_last(sightings: DataFrame, *keys: str) -> DataFrame:
     # Among simultaneous logins, one that names its platform comes first.
     earliest = F.struct("first_login", F.isnull("first_platform"), "first_platform")
     return (
-        sightings.groupBy("app", "user_id")
+        sightings.groupBy(*keys)
         .agg(F.min(earliest).alias("first"), F.max("last_day").alias("last_day"))
-        .select("app", "user_id", "first.first_login", "last_day", "first.first_platform")
+        .select(*keys, "first.first_login", "last_day", "first.first_platform")
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import date_of, days_of_month, month_start
+from playtally.functions.dates import date_of, month_start
 from playtally.functions.ids import PLAYER, all_known
+from playtally.functions.masks import mask_of
 from playtally.functions.money import money
 from playtally.sources.tables import APP_INSTALLS, BLOCKLIST, MOBILE_ACTIVITY, PAYMENTS, Table
 from playtally.sources.warehouse import Warehouse
@@ -59,7 +60,7 @@ def _activity_summary(activity: DataFrame) -> DataFrame:
     return (
         activity.groupBy(*PLAYER, "platform", month_start("event_day").alias("month"))
         .agg(
-            days_of_month(F.col("event_day")).alias("days"),
+            mask_of(F.dayofmonth("event_day")).alias("days"),
             F.min("event_day").alias("first_active_day"),
             F.max("event_day").alias("last_active_day"),
         )

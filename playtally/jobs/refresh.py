@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from datetime import date, datetime, timedelta
 from itertools import dropwhile
 
@@ -10,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import wall_time, within
-from playtally.jobs.activity_stage import user_days
+from playtally.functions.ids import all_known
+from playtally.functions.masks import day_mask
 from playtally.jobs.kpi_table import KpiTable
 from playtally.periods import (
     DEFAULT_RUN_TIME,
@@ -24,7 +27,11 @@ from playtally.periods import (
 )
 from playtally.plans.cards.build import build_cards
 from playtally.plans.cards.specs import POKER, REELS
+from playtally.session import side_by_side
+from playtally.sources.activity import activity_events
+from playtally.sources.tables import CARD_SOURCES
 from playtally.sources.warehouse import Warehouse
+from playtally.storage.files import Location
 from playtally.storage.scratch import shared_folder, stage
 
 log = logging.getLogger(__name__)
@@ -49,11 +56,11 @@ def daily_kpi_refresh(
     The commit removes all rows from the first refresh day on and all rows of the apps that keep
     no history. A run that fails publishes nothing, and a repeated run changes nothing.
     """
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
     table = KpiTable(warehouse, target)
     with shared_folder(spark).temporary_folder() as work:
-        activity = user_days(warehouse, activity_window(run_time)).drop("loaded_at")
-        _refresh(table, warehouse, stage(activity, work), run_time)
+        activity = _stage_activity(warehouse, {run_time: F.lit(True)}, work)[run_time]
+        _commit(table, run_time, build_cards(warehouse, refresh_days(run_time), activity=activity))
     return table.metrics()
 
 
@@ -68,22 +75,15 @@ def kpi_refresh_catch_up(
     """Replay missed daily refreshes in order, each on the rows that had arrived by its time.
 
     Every run is its own commit, and a catch-up that was stopped resumes at the first run that is
-    not on record. The activity feeds are read once for all runs. The result includes `run_day`.
+    not on record. The result includes `run_day`, the day of the run that wrote a row.
     """
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
     table = KpiTable(warehouse, target)
     finished = set(table.finished_runs)
     pending = dropwhile(lambda day: day in finished, DayRange(first_run, last_run))
     run_times = [scheduled_run(day) for day in pending]
-    if not run_times:
-        return table.rows()
-
-    days = DayRange(activity_window(run_times[0]).first, activity_window(run_times[-1]).last)
-    with shared_folder(spark).temporary_folder() as work:
-        activity = stage(user_days(warehouse, days), work)
-        for run_time in run_times:
-            arrived = activity.where(F.col("loaded_at") <= wall_time(run_time))
-            _refresh(table, warehouse.as_of(run_time), arrived, run_time)
+    for start in range(0, len(run_times), WEEK_DAYS):
+        _replay(table, warehouse, run_times[start : start + WEEK_DAYS])
     return table.rows()
 
 
@@ -97,7 +97,7 @@ def kpi_backfill(
 ) -> DataFrame:
     """Recompute every card for a range of days of any length and replace exactly that range."""
     days = DayRange(first_day, last_day)
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
     table = KpiTable(warehouse, target)
     table.replace_where(within(F.col("event_day"), days), build_cards(warehouse, days))
     log.info("backfilled %s to %s in %s", days.first, days.last, table.location.uri)
@@ -110,9 +110,46 @@ def removed_by_refresh(run_time: datetime) -> Column:
     return recent | F.col("app_name").isin(APPS_WITHOUT_HISTORY)
 
 
-def _refresh(
-    table: KpiTable, warehouse: Warehouse, activity: DataFrame, run_time: datetime
-) -> None:
-    cards = build_cards(warehouse, refresh_days(run_time), activity=activity)
+def _replay(table: KpiTable, warehouse: Warehouse, run_times: Sequence[datetime]) -> None:
+    """A run's cards do not depend on earlier runs, so only the commits have to wait their turn."""
+    with shared_folder(warehouse.spark).temporary_folder() as work:
+        arrived = {time: F.col("loaded_at") <= wall_time(time) for time in run_times}
+        activity = _stage_activity(warehouse, arrived, work)
+
+        def cards_at(time: datetime) -> DataFrame:
+            cards = build_cards(warehouse.as_of(time), refresh_days(time), activity=activity[time])
+            return stage(cards, work)
+
+        computed = side_by_side(warehouse.spark, cards_at, run_times)
+        with closing(computed):
+            for run_time, cards in zip(run_times, computed, strict=True):
+                _commit(table, run_time, cards)
+
+
+def _stage_activity(
+    warehouse: Warehouse, visible: Mapping[datetime, Column], folder: Location
+) -> dict[datetime, DataFrame]:
+    """Store each user's active days for several runs in one scan of the feeds.
+
+    `visible` says for each run time which rows that run sees. Each run gets its own mask column.
+    """
+    windows = {run_time: activity_window(run_time) for run_time in visible}
+    names = {run_time: f"days_for_{run_time:%Y%m%d}" for run_time in visible}
+    masks = [
+        day_mask(F.when(seen, F.col("event_day")), windows[run_time]).alias(names[run_time])
+        for run_time, seen in visible.items()
+    ]
+    days = DayRange(windows[min(windows)].first, windows[max(windows)].last)
+    events = activity_events(warehouse.read, days).where(all_known("user_id"))
+    staged = stage(events.groupBy("app", "user_id").agg(*masks), folder)
+    return {
+        run_time: staged.selectExpr(
+            "app", "user_id", f"DATE '{window.first}' AS block_start", f"{names[run_time]} AS days"
+        )
+        for run_time, window in windows.items()
+    }
+
+
+def _commit(table: KpiTable, run_time: datetime, cards: DataFrame) -> None:
     table.replace_where(removed_by_refresh(run_time), cards, run_time.date())
     log.info("committed the run of %s to %s", run_time, table.location.uri)

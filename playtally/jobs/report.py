@@ -11,6 +11,7 @@ from playtally.functions.dates import within
 from playtally.functions.money import money
 from playtally.periods import DEFAULT_RUN_TIME, WEEK_DAYS, DayRange, refresh_days
 from playtally.plans.cards.build import build_cards
+from playtally.sources.tables import CARD_SOURCES
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.files import Location
 from playtally.storage.scratch import output_folder
@@ -29,7 +30,8 @@ def daily_kpi_report(
     come from the sources, since the KPI table keeps no history of some apps. A second run on the
     same day replaces that day's file.
     """
-    report = _report_rows(Warehouse(spark, source), refresh_days(run_time))
+    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
+    report = _report_rows(warehouse, refresh_days(run_time))
     name = f"daily_kpi_report_{run_time.date()}.csv"
     file = _write_csv(report, output_folder(spark, target), name)
     return spark.read.csv(file.uri, schema=report.schema, header=True)

@@ -12,6 +12,7 @@ from playtally.jobs.kpi_table import KpiTable, written_by
 from playtally.operators.merging import greatest_per_key, require_unique, upsert
 from playtally.periods import DEFAULT_RUN_TIME, refresh_days
 from playtally.plans.cards.build import KPI_KEY, KPIS, build_cards
+from playtally.sources.tables import CARD_SOURCES
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.scratch import stage
 from playtally.storage.versioned import VersionedTable
@@ -30,7 +31,7 @@ def kpi_upsert(
     without a day or name move to the table `<target>/quarantine`. The result is the published
     rows with the `action` taken on each: 'inserted', 'updated' or 'kept'.
     """
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
     table = KpiTable(warehouse, target)
     stored = table.rows()
     has_key = all_known(*KPI_KEY)

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import day_mask, days_since_first, days_since_last
 from playtally.functions.ids import PLAYER
+from playtally.functions.masks import day_mask, first_position, last_position
 from playtally.periods import DEFAULT_RUN_TIME, WEEK_DAYS, DayRange, last_complete_day
 from playtally.sources.players import player_activity
 from playtally.sources.warehouse import Warehouse
@@ -36,9 +36,10 @@ def churn_prediction(
     outcome_days = DayRange.ending(last_complete_day(run_time), CHURN_DAYS)
     history = DayRange.ending(outcome_days.first - timedelta(days=1), HISTORY_DAYS)
     earlier_history = DayRange.ending(history.last - timedelta(days=CHURN_DAYS), HISTORY_DAYS)
+    all_days = DayRange(earlier_history.first, outcome_days.last)
     day = F.col("event_day")
     players = stage(
-        player_activity(Warehouse(spark, source), DayRange(earlier_history.first, outcome_days.last))
+        player_activity(Warehouse(spark, source), all_days)
         .groupBy(*PLAYER)
         .agg(
             day_mask(day, earlier_history).alias("earlier_history"),
@@ -63,10 +64,10 @@ def _habits(players: DataFrame, history: str, outcome: str) -> DataFrame:
     days = F.col(history)
     return players.select(
         *PLAYER,
-        days_since_last(days).alias("idle_days"),
-        days_since_first(days).alias("known_days"),
-        F.bit_count(days.bitwiseAND(2**WEEK_DAYS - 1)).alias("days_in_week"),
-        F.bit_count(days.bitwiseAND(2**CHURN_DAYS - 1)).alias("days_in_fortnight"),
+        (HISTORY_DAYS - 1 - last_position(days)).alias("idle_days"),
+        (HISTORY_DAYS - 1 - first_position(days)).alias("known_days"),
+        F.bit_count(F.shiftright(days, HISTORY_DAYS - WEEK_DAYS)).alias("days_in_week"),
+        F.bit_count(F.shiftright(days, HISTORY_DAYS - CHURN_DAYS)).alias("days_in_fortnight"),
         F.bit_count(days).alias("days_in_history"),
         (F.col(outcome) == 0).alias("churned"),
     ).where("days_in_fortnight > 0")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.ids import all_known
 from playtally.functions.regression import weighted_line
+from playtally.operators.trailing import daily_counts
 from playtally.periods import DEFAULT_RUN_TIME, HISTORY_START, DayRange, last_complete_day
 from playtally.sources.players import player_activity
 from playtally.sources.warehouse import Warehouse
@@ -37,12 +38,8 @@ def dau_forecast(
     is_training = ahead <= 0
     actual = F.col("actual_devices")
 
-    observed = stage(
-        player_activity(Warehouse(spark, source), days)
-        .where(all_known("platform"))
-        .groupBy(*_SERIES, "event_day")
-        .agg(F.count_distinct("synthetic_id").alias("actual_devices"))
-    )
+    activity = player_activity(Warehouse(spark, source)).where(all_known("platform"))
+    observed = stage(daily_counts(activity, _SERIES, "synthetic_id", "actual_devices", days))
     # One platform alone is too noisy to tell its weekdays apart.
     same_weekday = Window.partitionBy("app", F.weekday("event_day"))
     series = (

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.ids import PLAYER
+from playtally.functions.masks import last_position
 from playtally.functions.money import count_sum, money_sum
-from playtally.operators.stacking import stack
 from playtally.periods import (
     DEFAULT_RUN_TIME,
     HISTORY_START,
@@ -20,7 +20,7 @@ from playtally.periods import (
     DayRange,
     last_complete_day,
 )
-from playtally.sources.players import daily_spend, install_days, player_activity
+from playtally.sources.players import daily_spend, days_played
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.scratch import stage
 
@@ -63,24 +63,23 @@ def install_value_prediction(
 
 def _first_month(warehouse: Warehouse, days: DayRange) -> DataFrame:
     """Each player's first week of play and spending, and their bookings after 30 days."""
-    players = install_days(warehouse, days).where(
-        F.date_add("install_day", MONTH_DAYS - 1) <= days.last
-    )
-    played = player_activity(warehouse, days).select(*PLAYER, "event_day").distinct()
-    history = stack([played.withColumn("played", F.lit(True)), daily_spend(warehouse, days)])
-
+    first_week = F.col("played").bitwiseAND(2**WEEK_DAYS - 1)
     age = F.datediff("event_day", "install_day")
     in_week, in_month = age.between(0, WEEK_DAYS - 1), age.between(0, MONTH_DAYS - 1)
-    played_early = in_week & F.col("played")
     return (
-        players.join(history, PLAYER, "left")
-        .groupBy(*PLAYER, "install_day")
+        days_played(warehouse, days)
+        .where(F.date_add("install_day", MONTH_DAYS - 1) <= days.last)
+        .join(daily_spend(warehouse, days), PLAYER, "left")
+        .groupBy(
+            *PLAYER,
+            "install_day",
+            F.bit_count(first_week).alias("active_days"),
+            last_position(first_week).alias("last_active_age"),
+        )
         .agg(
             money_sum(F.when(in_week, F.col("bookings"))).alias("early_bookings"),
             money_sum(F.when(in_month, F.col("bookings"))).alias("actual_bookings"),
             count_sum(F.when(in_week, F.col("purchases"))).alias("early_purchases"),
-            F.count_if(played_early).alias("active_days"),
-            F.max(F.when(played_early, age).otherwise(0)).alias("last_active_age"),
         )
     )
 

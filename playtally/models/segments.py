@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import day_mask, days_since_last
 from playtally.functions.ids import PLAYER
+from playtally.functions.masks import day_mask, last_position
 from playtally.functions.money import money
 from playtally.periods import DEFAULT_RUN_TIME, MONTH_DAYS, DayRange, last_complete_day
 from playtally.sources.players import player_activity, player_payments
@@ -50,16 +50,16 @@ def player_segments(
 
 
 def _behaviour(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    spend = player_payments(warehouse, days).groupBy(*PLAYER).agg(F.sum("amount_paid").alias("paid"))
+    payments = player_payments(warehouse, days)
     return (
         player_activity(warehouse, days)
         .groupBy(*PLAYER)
         .agg(day_mask(F.col("event_day"), days).alias("days"))
-        .join(spend, PLAYER, "left")
+        .join(payments.groupBy(*PLAYER).agg(F.sum("amount_paid").alias("paid")), PLAYER, "left")
         .select(
             *PLAYER,
             F.bit_count("days").alias("active_days"),
-            days_since_last(F.col("days")).alias("idle_days"),
+            (len(days) - 1 - last_position(F.col("days"))).alias("idle_days"),
             money("paid").alias("bookings"),
         )
     )

@@ -9,47 +9,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import time_slot
+from playtally.operators.skew import ROWS_PER_TASK, HotKeys
 from playtally.operators.stacking import stack
 
 _SLOT = timedelta(minutes=10)
 
 
 def asof_join(
-    events: DataFrame, states: DataFrame, keys: Sequence[str], event_time: str, state_time: str
+    events: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Add to every event the columns of its key's last state at or before it, or nulls.
+    """Add to every event the other columns of its key's last state at or before it, or nulls.
 
-    Keys and times must not be null, and a key has at most one state per time. Events and states
-    are sorted into one timeline rather than paired. The timeline is cut into short slots, each
-    opened by the state carried over from earlier ones, so one task never sorts a whole key.
+    Both frames have the `keys` and `time`, never null, and a key has at most one state per time.
+    Events and states are sorted into one timeline per key rather than paired. The timeline of a
+    hot key is cut into short slots, each opened by the state carried over from earlier ones.
     """
 
-    def entries(rows: DataFrame, time: str, name: str) -> DataFrame:
-        payload = F.struct(*(column for column in rows.columns if column not in keys))
-        slot = time_slot(F.col(time), _SLOT)
-        return rows.select(*keys, slot.alias("slot"), F.col(time).alias("at"), payload.alias(name))
+    def entries(rows: DataFrame, name: str) -> DataFrame:
+        others = (column for column in rows.columns if column not in (*keys, time))
+        return rows.select(*keys, time, F.struct(*others).alias(name))
 
-    timeline = stack([entries(states, state_time, "state"), entries(events, event_time, "event")])
+    both = stack([entries(states, "state"), entries(events, "event")])
+    slot = F.when(F.col("tasks") > 1, time_slot(F.col(time), _SLOT))
+    timeline = HotKeys(both, keys, rows_per_task).mark(both).withColumn("slot", slot).drop("tasks")
     latest_state = F.last("state", ignorenulls=True)
 
     earlier_slots = (
         Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        timeline.groupBy(*keys, "slot")
-        .agg(F.max_by("state", F.when(F.isnotnull("state"), F.col("at"))).alias("state"))
+        timeline.where(F.isnotnull("slot"))
+        .groupBy(*keys, "slot")
+        .agg(F.max_by("state", F.when(F.isnotnull("state"), F.col(time))).alias("state"))
         .withColumn("state", latest_state.over(earlier_slots))
-        .where(F.isnotnull("state"))
     )
 
     slot_so_far = (
         Window.partitionBy(*keys, "slot")
-        .orderBy(F.asc_nulls_first("at"), F.isnotnull("event"))
+        .orderBy(F.asc_nulls_first(time), F.isnotnull("event"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         stack([timeline, carried])
         .withColumn("state", latest_state.over(slot_so_far))
         .where(F.isnotnull("event"))
-        .select(*keys, "event.*", "state.*")
+        .select(*keys, time, "event.*", "state.*")
     )

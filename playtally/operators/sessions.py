@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import seconds_between, time_slot
+from playtally.functions.dates import micros, micros_between, time_slot
 
 
 def sessionize(
@@ -38,9 +38,9 @@ def sessionize(
     )
 
     in_order = Window.partitionBy(*keys).orderBy("slot")
-    pause = seconds_between(F.lag("session_end").over(in_order), F.col("session_start"))
+    pause = micros_between(F.lag("session_end").over(in_order), F.col("session_start"))
     return (
-        slots.withColumn("after_break", pause > gap.total_seconds())
+        slots.withColumn("after_break", pause > micros(gap))
         .withColumn("session", F.count_if("after_break").over(in_order))
         .groupBy(*keys, "session")
         .agg(*aggregates)

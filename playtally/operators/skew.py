@@ -1,4 +1,4 @@
-"""An equi-join that spreads frequent keys over many tasks."""
+"""Finding the keys that hold too many rows for one task, and joining on them."""
 
 from __future__ import annotations
 
@@ -8,10 +8,30 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 # Bounds the broadcast to 16 bytes for each of these keys. Any further key holds less than one
-# row in this many, and is joined unsalted.
-_MOST_SALTED_KEYS = 10_000
+# row in this many, and is handled whole like an ordinary one.
+_MOST_HOT_KEYS = 10_000
+
+
+class HotKeys:
+    """The keys that have more than `rows_per_task` of `rows`, known by their hashes."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> None:
+        self._key_hash = F.xxhash64(*keys).alias("key_hash")
+        self._hot = F.broadcast(
+            rows.groupBy(self._key_hash)
+            .count()
+            .where(F.col("count") > rows_per_task)
+            .orderBy(F.desc("count"), "key_hash")
+            .limit(_MOST_HOT_KEYS)
+            .select("key_hash", F.ceil(F.col("count") / rows_per_task).alias("tasks"))
+        )
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add `tasks`: how many the row's key needs, which is 1 unless the key is hot."""
+        marked = rows.select("*", self._key_hash).join(self._hot, "key_hash", "left")
+        return marked.selectExpr(*rows.columns, "coalesce(tasks, 1) AS tasks")
 
 
 def salted_join(
@@ -19,31 +39,16 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left"] = "inner",
-    rows_per_task: int = _ROWS_PER_TASK,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The same rows as `facts.join(lookup, keys, how)`.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    a lookup that was just aggregated by the join key does not. Here the facts of a frequent key
-    are dealt out by a hash of the row, so a retried task deals them out the same way, and only
-    the lookup rows of such keys are copied. Identical facts stay together: fold them first.
+    a lookup that was just aggregated by the join key does not. Here the facts of a hot key are
+    dealt out by a hash of the row, so a retried task deals them out the same way, and only the
+    lookup rows of such keys are copied. Identical facts stay together: fold them first.
     """
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    frequent = F.broadcast(
-        facts.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(_MOST_SALTED_KEYS)
-        .select("key_hash", F.ceil(F.col("count") / rows_per_task).alias("salts"))
-    )
-    salts = F.coalesce("salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*facts.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    dealt, copied = (
-        side.select("*", key_hash)
-        .join(frequent, "key_hash", "left")
-        .select(*side.columns, salt.alias("salt"))
-        for side, salt in ((facts, one_salt), (lookup, every_salt))
-    )
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    hot_keys = HotKeys(facts, keys, rows_per_task)
+    dealt = hot_keys.mark(facts).withColumn("salt", F.pmod(F.xxhash64(*facts.columns), "tasks"))
+    copied = hot_keys.mark(lookup).withColumn("salt", F.expr("explode(sequence(0, tasks - 1))"))
+    return dealt.drop("tasks").join(copied.drop("tasks"), [*keys, "salt"], how).drop("salt")

@@ -1,92 +1,107 @@
 """Exact distinct counts over trailing windows of days, such as monthly active users.
 
-Activity on one day makes its user count on that day and on the following days of the window.
-Those days are recorded as bits: the calendar is cut into blocks of 64 days, and each user gets
-one bigint per block and window. Masks combine with OR before the shuffle, so a user crosses the
-network once per block and input partition, however many rows they have and however long the
-window is. No range join is needed, and an id that holds most of the rows costs nothing extra.
+The calendar is cut into blocks of 64 days, and a user's active days in a block become one bit
+mask. Extending each bit over the days that follow it gives the days on which the user counts, and
+adding up those bits gives the counts. There is no range join, a longer window shuffles nothing
+more, and an id that holds most of the rows is folded away before the first shuffle.
+
+Throughout, `windows` maps output columns to their number of days, ending on the day itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import within
+from playtally.functions.masks import MASK_DAYS, mask_of
 from playtally.periods import DayRange
 
-BLOCK_DAYS = 64
 _EPOCH = date(1970, 1, 1)
 
 
-@dataclass(frozen=True)
-class TrailingCounts:
-    """Counts the distinct values of `user` per `keys` and `event_day`.
+def trailing_counts(
+    activity: DataFrame,
+    keys: Sequence[str],
+    user: str,
+    windows: Mapping[str, int],
+    days: DayRange | None = None,
+) -> DataFrame:
+    """The distinct non-null values of `user` per `keys` and `event_day`, where there are any.
 
-    `windows` maps each output column to the number of days, ending on `event_day`, that it
-    covers. With `days`, only those days are counted and only the activity they need is read.
+    With `days`, only those days are counted and only the activity that they need is read.
     """
+    reach = max(windows.values()) - 1
+    needed = None if days is None else days.reaching_back(reach)
+    masks = block_masks(activity.where(F.isnotnull(user)), [*keys, user], needed)
+    if reach == 0 or (needed is not None and len(needed) <= MASK_DAYS):
+        return count_days(covered_within_block(masks, windows), keys, windows, days)
+    return count_days(covered(masks, [*keys, user], windows), keys, windows, days)
+
+
+def daily_counts(
+    activity: DataFrame, keys: Sequence[str], user: str, name: str, days: DayRange | None = None
+) -> DataFrame:
+    """Distinct users per `keys` and `event_day`. Masks make this cheaper than `count_distinct`."""
+    return trailing_counts(activity, keys, user, {name: 1}, days)
+
+
+def block_masks(rows: DataFrame, keys: Sequence[str], days: DayRange | None = None) -> DataFrame:
+    """Per `keys` and `block_start`, the mask `days` of each `event_day` that occurs in `days`."""
+    origin = _EPOCH if days is None else days.first
+    position = F.expr(f"pmod(datediff(event_day, DATE '{origin}'), {MASK_DAYS})")
+    return (
+        rows.where(within(F.col("event_day"), days))
+        .groupBy(*keys, F.date_sub("event_day", position).alias("block_start"))
+        .agg(mask_of(position).alias("days"))
+    )
+
+
+def covered_within_block(masks: DataFrame, windows: Mapping[str, int]) -> DataFrame:
+    """Add a mask per window of the days on which a row counts, ignoring all other blocks."""
+    return masks.withColumns({name: F.expr(_own_days(n)) for name, n in windows.items()})
 
-    keys: Sequence[str]
-    user: str
-    windows: Mapping[str, int]
-    days: DayRange | None = None
-
-    def of(self, activity: DataFrame) -> DataFrame:
-        """One row per key and day that some user's longest window reaches."""
-        return self.count(self.masks(activity))
-
-    def masks(self, activity: DataFrame) -> DataFrame:
-        """Per key, user and `block_start`, a mask for each window of the days the user counts."""
-        reach = max(self.windows.values()) - 1
-        needed = None if self.days is None else self.days.reaching_back(reach)
-        origin = _EPOCH if self.days is None else self.days.first
-        offset = F.datediff("event_day", F.lit(origin))
-        first, last = offset, offset + reach
-        if self.days is not None:
-            first, last = F.greatest(first, F.lit(0)), F.least(last, F.lit(len(self.days) - 1))
-        blocks = F.sequence(F.floor(first / BLOCK_DAYS), F.floor(last / BLOCK_DAYS))
-        block_start = F.date_add(F.lit(origin), (F.col("block") * BLOCK_DAYS).cast("int"))
-        return (
-            activity.where(F.col(self.user).isNotNull() & within(F.col("event_day"), needed))
-            .withColumn("block", F.explode(blocks))
-            .withColumn("block_start", block_start)
-            .withColumn("position", F.datediff("event_day", "block_start"))
-            .groupBy(*self.keys, self.user, "block_start")
-            .agg(*(F.bit_or(_run_of_bits(n)).alias(name) for name, n in self.windows.items()))
-        )
-
-    def count(self, masks: DataFrame) -> DataFrame:
-        """Add up the bits of `masks` per key and day."""
-        longest = max(self.windows, key=self.windows.get)
-        positions = BLOCK_DAYS if self.days is None else min(BLOCK_DAYS, len(self.days))
-        # Many users share a pattern of days, so each pattern is unpacked only once.
-        patterns = masks.groupBy(*self.keys, "block_start", *self.windows).count()
-        return (
-            patterns.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(positions - 1))))
-            .withColumn("event_day", F.date_add("block_start", F.col("position")))
-            .where((F.getbit(longest, "position") == 1) & within(F.col("event_day"), self.days))
-            .groupBy(*self.keys, "event_day")
-            .agg(
-                *(
-                    F.sum(F.getbit(name, "position") * F.col("count")).alias(name)
-                    for name in self.windows
-                )
-            )
-        )
-
-
-def _run_of_bits(length: int) -> Column:
-    """The bits from `position` on, `length` of them, as far as they lie in 0 to 63."""
-    return F.expr(
-        f"""
-        CASE WHEN position + {length} > 0
-             THEN shiftleft(-1L, greatest(position, 0))
-                  & shiftrightunsigned(-1L, greatest({BLOCK_DAYS - length} - position, 0))
-             ELSE 0L END
-        """
+
+def covered(masks: DataFrame, keys: Sequence[str], windows: Mapping[str, int]) -> DataFrame:
+    """Per `keys` and `block_start`, a mask per window of all days on which that key counts."""
+    own = ", ".join(map(_own_days, windows.values()))
+    carried = ", ".join(map(_carried_days, windows.values()))
+    both_blocks = f"stack(2, block_start, {own}, block_start + {MASK_DAYS}, {carried})"
+    return (
+        masks.selectExpr(*keys, f"{both_blocks} AS (block_start, {', '.join(windows)})")
+        .where(f"({' | '.join(windows)}) <> 0")
+        .groupBy(*keys, "block_start")
+        .agg(*(F.bit_or(name).alias(name) for name in windows))
+    )
+
+
+def count_days(
+    masks: DataFrame, keys: Sequence[str], names: Collection[str], days: DayRange | None = None
+) -> DataFrame:
+    """Add up the bits of the mask columns `names` per `keys` and `event_day`."""
+    first, last = F.lit(0), F.lit(MASK_DAYS - 1)
+    if days is not None:
+        first = F.greatest(first, F.datediff(F.lit(days.first), "block_start"))
+        last = F.least(last, F.datediff(F.lit(days.last), "block_start"))
+    return (
+        masks.where(first <= last)
+        .withColumn("position", F.explode(F.sequence(first, last)))
+        .where(f"getbit({' | '.join(names)}, position) = 1")
+        .groupBy(*keys, F.expr("block_start + position").alias("event_day"))
+        .agg(*(F.expr(f"sum(getbit({name}, position))").alias(name) for name in names))
     )
+
+
+def _own_days(length: int) -> str:
+    if not 1 <= length <= MASK_DAYS:
+        raise ValueError(f"a window has 1 to {MASK_DAYS} days, not {length}")
+    return " | ".join(f"shiftleft(days, {lag})" for lag in range(length))
+
+
+def _carried_days(length: int) -> str:
+    """The bits that `_own_days` pushes out at the top, which begin the next block."""
+    lags = range(1, length)
+    return " | ".join(f"shiftrightunsigned(days, {MASK_DAYS - lag})" for lag in lags) or "0L"

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import date_of, seconds_between, week_start
+from playtally.functions.dates import date_of, micros, micros_between, week_start
 from playtally.functions.ids import PLAYER, all_known
 from playtally.functions.money import money_sum, ratio
 from playtally.operators.ranking import exact_median
@@ -21,36 +21,25 @@ from playtally.periods import (
     DayRange,
     last_complete_day,
 )
-from playtally.sources.players import daily_spend, first_installs, install_days, player_activity
+from playtally.sources.players import daily_spend, days_played, first_installs
 from playtally.sources.tables import PAYMENTS
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.scratch import stage
 
 RETENTION_AGES = (1, 3, 7, 14, 30)
 VALUE_HORIZONS = (1, 7, 30, 60)
-_SECONDS_PER_HOUR = 3600
 
 
 def retention_by_age(warehouse: Warehouse, days: DayRange, ages: Sequence[int]) -> DataFrame:
     """(app, install_day, age_days, cohort_size, retained) for the ages reached within `days`."""
-    cohort = ["app", "install_day"]
-    players = install_days(warehouse, days)
-    retained = (
-        player_activity(warehouse, days)
-        .select(*PLAYER, "event_day")
-        .distinct()
-        .join(players, PLAYER)
-        .withColumn("age_days", F.datediff("event_day", "install_day"))
-        .where(F.col("age_days").isin(*ages))
-        .groupBy(*cohort, "age_days")
-        .agg(F.count("*").alias("retained"))
-    )
-    sizes = players.groupBy(*cohort).agg(F.count("*").alias("cohort_size"))
     return (
-        for_each(sizes, "age_days", ages)
+        for_each(days_played(warehouse, days), "age_days", ages)
         .where(F.date_add("install_day", F.col("age_days")) <= days.last)
-        .join(retained, [*cohort, "age_days"], "left")
-        .fillna(0, "retained")
+        .groupBy("app", "install_day", "age_days")
+        .agg(
+            F.count("*").alias("cohort_size"),
+            F.sum(F.getbit("played", "age_days")).alias("retained"),
+        )
     )
 
 
@@ -133,7 +122,7 @@ def install_purchase_funnel(
         .agg(F.min("paid_at").alias("first_purchase"), F.max("paid_at").alias("last_purchase"))
         .select(
             *funnel,
-            seconds_between(F.col("first_seen"), F.col("first_purchase")).alias("wait"),
+            micros_between(F.col("first_seen"), F.col("first_purchase")).alias("wait"),
             (date_of("last_purchase") > date_of("first_purchase")).alias("bought_again"),
         )
     )
@@ -147,6 +136,6 @@ def install_purchase_funnel(
         .fillna(0, ["buyers", "repeat_buyers"])
         .withColumn("conversion", ratio("buyers", "installs"))
         .join(exact_median(buyers, funnel, "wait"), funnel, "left")
-        .withColumn("median_hours", F.col("median") / _SECONDS_PER_HOUR)
+        .withColumn("median_hours", F.col("median") / micros(timedelta(hours=1)))
         .drop("median")
     )

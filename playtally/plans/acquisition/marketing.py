@@ -23,19 +23,19 @@ def bookings_by_install_channel(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     installs = (
         player_installs(warehouse)
-        .groupBy(*PLAYER, "first_seen")
+        .groupBy(*PLAYER, F.col("first_seen").alias("moment"))
         .agg(F.min("channel").alias("channel"))
     )
     payments = (
         warehouse.read(PAYMENTS)
         .where(all_known(*PLAYER, "paid_at", "amount_paid"))
-        .groupBy(*PLAYER, "paid_at")
+        .groupBy(*PLAYER, F.col("paid_at").alias("moment"))
         .agg(F.count("*").alias("payment_rows"), F.sum("amount_paid").alias("bookings"))
     )
     return (
-        asof_join(payments, installs, PLAYER, "paid_at", "first_seen")
+        asof_join(payments, installs, PLAYER, "moment")
         .fillna("unattributed", "channel")
-        .groupBy("app", month_start(date_of("paid_at")).alias("month_start"), "channel")
+        .groupBy("app", month_start(date_of("moment")).alias("month_start"), "channel")
         .agg(
             F.sum("payment_rows").alias("payment_rows"),
             F.count_distinct("synthetic_id").alias("payers"),

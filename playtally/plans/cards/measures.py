@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, within
 from playtally.operators.exclusion import mark_allowed
-from playtally.operators.trailing import TrailingCounts
+from playtally.operators.trailing import count_days, covered_within_block, trailing_counts
 from playtally.periods import DayRange
 from playtally.sources.activity import activity_events
 from playtally.sources.purchases import server_purchases
@@ -31,7 +31,11 @@ M = TypeVar("M", bound="Measure")
 
 @dataclass(frozen=True)
 class Inputs:
-    """What cards are computed from. Without staged `activity`, the feeds are read directly."""
+    """What cards are computed from.
+
+    Staged `activity` has one row per app and `user_id`, with the mask `days` of all their active
+    days from `block_start` on. Without it, the activity feeds are read directly.
+    """
 
     warehouse: Warehouse
     days: DayRange
@@ -89,10 +93,11 @@ class ActiveUsers(Measure):
         windows = {f"users_{cell.measure.window}": cell.measure.window for cell in cells}
         if inputs.activity is None:
             needed = inputs.days.reaching_back(max(windows.values()) - 1)
-            activity = activity_events(inputs.warehouse.read, needed, apps)
+            events = activity_events(inputs.warehouse.read, needed, apps)
+            counts = trailing_counts(events, ["app"], "user_id", windows, inputs.days)
         else:
-            activity = inputs.activity.where(F.col("app").isin(apps))
-        counts = TrailingCounts(["app"], "user_id", windows, inputs.days).of(activity)
+            masks = covered_within_block(inputs.activity, windows)
+            counts = count_days(masks, ["app"], windows, inputs.days)
         users = _pack(cells, lambda m: f"CASE WHEN app = '{m.app}' THEN users_{m.window} END")
         yield _unpack(counts.select("event_day", users))
 

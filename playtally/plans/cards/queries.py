@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.periods import DEFAULT_RUN_TIME, refresh_days
 from playtally.plans.cards import specs
 from playtally.plans.cards.build import build_cards
+from playtally.sources.tables import CARD_SOURCES
 from playtally.sources.warehouse import Warehouse
 
 
@@ -17,7 +18,7 @@ def kpi_cards(
     spark: SparkSession, source: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Every app's card for the three refresh days: the rows that a refresh would publish."""
-    return _run(spark, source, run_time, specs.ALL_CARDS)
+    return build_cards(Warehouse(spark, source).with_checked(CARD_SOURCES), refresh_days(run_time))
 
 
 def card_portal(

@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import day_mask, days_of_month, month_start
+from playtally.functions.dates import month_start
 from playtally.functions.ids import all_known, or_unknown
+from playtally.functions.masks import day_mask, mask_of
 from playtally.functions.money import ratio
 from playtally.operators.spines import for_each
-from playtally.operators.trailing import TrailingCounts
+from playtally.operators.trailing import block_masks, count_days, trailing_counts
 from playtally.periods import DEFAULT_RUN_TIME, MONTH_DAYS, WEEK_DAYS, DayRange, last_complete_day
 from playtally.sources.activity import ACTIVITY_APPS, activity_events
 from playtally.sources.players import player_activity
@@ -25,24 +26,22 @@ def dau_by_app_day(spark: SparkSession, source: str) -> DataFrame:
     Activity without an id counts nobody, but sets `has_unknown_user`.
     """
     activity = activity_events(Warehouse(spark, source).read)
-    return (
-        activity.select("app", "event_day", "user_id")
-        .distinct()
-        .groupBy("app", "event_day")
-        .agg(
-            F.count("user_id").alias("daily_active_users"),
-            F.bool_or(F.isnull("user_id")).alias("has_unknown_user"),
-        )
+    masks = block_masks(activity, ["app", "user_id"]).selectExpr(
+        "*", "if(user_id IS NULL, 0, days) AS named", "if(user_id IS NULL, days, 0) AS nameless"
+    )
+    return count_days(masks, ["app"], ["named", "nameless"]).selectExpr(
+        "app", "event_day", "named AS daily_active_users", "nameless > 0 AS has_unknown_user"
     )
 
 
 def mau_full_calendar(spark: SparkSession, source: str) -> DataFrame:
     """Users active in the 30 days ending on each calendar day, for every app, zeros included."""
     warehouse = Warehouse(spark, source)
-    counts = TrailingCounts(["app"], "user_id", {"monthly_active_users": MONTH_DAYS})
+    activity = activity_events(warehouse.read)
+    counts = trailing_counts(activity, ["app"], "user_id", {"monthly_active_users": MONTH_DAYS})
     return (
         for_each(warehouse.calendar(), "app", ACTIVITY_APPS)
-        .join(counts.of(activity_events(warehouse.read)), ["app", "event_day"], "left")
+        .join(counts, ["app", "event_day"], "left")
         .fillna(0, "monthly_active_users")
     )
 
@@ -56,8 +55,7 @@ def stickiness_by_platform(spark: SparkSession, source: str) -> DataFrame:
     activity = player_activity(warehouse).withColumn("platform", or_unknown("platform"))
     windows = {"daily_active": 1, "weekly_active": WEEK_DAYS, "monthly_active": MONTH_DAYS}
     return (
-        TrailingCounts(["app", "platform"], "synthetic_id", windows)
-        .of(activity)
+        trailing_counts(activity, ["app", "platform"], "synthetic_id", windows)
         .join(warehouse.calendar(), "event_day", "left_semi")
         .select("app", "platform", "event_day", *windows)
         .withColumn("stickiness", ratio("daily_active", "monthly_active"))
@@ -101,7 +99,7 @@ def active_users_subtotals(spark: SparkSession, source: str) -> DataFrame:
         .where(all_known("synthetic_id"))
         .withColumn("month_start", month_start("event_day"))
         .groupBy(*device_month, *map(or_unknown, dimensions))
-        .agg(days_of_month(F.col("event_day")).alias("days"))
+        .agg(mask_of(F.dayofmonth("event_day")).alias("days"))
         .repartition(*device_month)
     )
     in_subset = {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions.ids import USER_ID_LENGTH, cut_id, or_unknown
 from playtally.operators.spines import with_weekday_history
 from playtally.operators.stacking import stack
+from playtally.operators.trailing import daily_counts
 from playtally.periods import (
     DEFAULT_RUN_TIME,
     HISTORY_START,
@@ -67,11 +68,8 @@ def dau_anomaly_flags(
     days = DayRange(since, last_complete_day(run_time))
     first_flagged = since + timedelta(days=USUAL_WEEKS * WEEK_DAYS)
     flagged_days = warehouse.calendar(days).where(F.col("event_day") >= first_flagged)
-    daily = (
-        player_activity(warehouse, days)
-        .groupBy("app", or_unknown("country"), "event_day")
-        .agg(F.count_distinct("synthetic_id").alias("active_devices"))
-    )
+    activity = player_activity(warehouse).withColumn("country", or_unknown("country"))
+    daily = daily_counts(activity, ["app", "country"], "synthetic_id", "active_devices", days)
     history = F.sort_array("history")
     median = (history[(USUAL_WEEKS - 1) // 2] + history[USUAL_WEEKS // 2]) / 2
     active, expected = F.col("active_devices"), F.col("expected_devices")

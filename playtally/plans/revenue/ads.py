@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import week_start
 from playtally.functions.ids import UNKNOWN, all_known, or_unknown
 from playtally.functions.money import count_sum, money_sum, ratio
+from playtally.operators.trailing import daily_counts
 from playtally.plans.cards.measures import Total
 from playtally.plans.cards.specs import ALL_CARDS, BOOKED_VENDOR, CASINO, SOLITAIRE, Card
 from playtally.sources.players import player_activity
@@ -81,12 +82,12 @@ def ad_revenue_by_country(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("app", "event_day")
         .agg(F.sum("revenue").cast("double").alias("pot"))
     )
-    countries = (
+    activity = (
         player_activity(warehouse)
         .where(F.col("app").isin([card.name for card in _MOBILE_CARDS_WITH_ADS]))
-        .groupBy("app", "event_day", or_unknown("country"))
-        .agg(F.count_distinct("synthetic_id").alias("active_devices"))
+        .withColumn("country", or_unknown("country"))
     )
+    countries = daily_counts(activity, ["app", "country"], "synthetic_id", "active_devices")
     all_devices = F.sum("active_devices").over(Window.partitionBy("app", "event_day"))
     share = F.coalesce(ratio("active_devices", all_devices), F.lit(1.0))
     return (

@@ -13,6 +13,7 @@ from playtally.functions.money import count_sum, money, money_sum, ratio
 from playtally.operators.exclusion import mark_allowed
 from playtally.operators.spines import calendar_days_from
 from playtally.operators.stacking import stack
+from playtally.operators.trailing import daily_counts
 from playtally.periods import DEFAULT_RUN_TIME, WEEK_DAYS, last_complete_day
 from playtally.plans.cards.specs import BINGO_LABEL, CANVAS_PAYMENT, DEFAULT_PAYMENT_DEVICE
 from playtally.sources.players import player_activity
@@ -88,11 +89,8 @@ def monetization_ratios(spark: SparkSession, source: str) -> DataFrame:
     """Bookings per active device and per payer, and payers per active device, by app and day."""
     warehouse = Warehouse(spark, source)
     device = cut_id("synthetic_id")
-    actives = (
-        player_activity(warehouse)
-        .groupBy("app", "event_day")
-        .agg(F.count_distinct(device).alias("daily_active_users"))
-    )
+    activity = player_activity(warehouse).withColumn("device", device)
+    actives = daily_counts(activity, ["app"], "device", "daily_active_users")
     spend = (
         warehouse.dated(PAYMENTS)
         .groupBy("app", "event_day")

@@ -1,11 +1,18 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and running its jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_CONCURRENT_JOBS = 8
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs one more shuffle.
@@ -20,3 +27,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Create or join a session. Master, memory and partition counts are left to the cluster."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[Result]:
+    """Submit independent Spark jobs together, and yield their results in the order of `items`."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        # Wrapped once per item, because each thread needs its own copy of the job properties.
+        pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        for future in pending:
+            yield future.result()

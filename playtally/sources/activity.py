@@ -85,7 +85,8 @@ def _conform(
 ) -> DataFrame:
     def by_rule(value: Callable[[ActivityRule], str]) -> Column:
         branches = " ".join(f"WHEN {rule.where} THEN {value(rule)}" for rule in rules)
-        return F.expr(f"CASE {branches} END")
+        # No row reaches the ELSE. It lets the optimizer drop a CASE whose branches all agree.
+        return F.expr(f"CASE {branches} ELSE {value(rules[0])} END")
 
     # The filter is stated on the feed's own columns so that it reaches the scan.
     wanted = (F.expr(rule.where) & within(date_of(rule.day_column), days) for rule in rules)

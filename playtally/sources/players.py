@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, within
 from playtally.functions.ids import PLAYER, all_known, or_unknown
+from playtally.functions.masks import moved
+from playtally.operators.trailing import block_masks
 from playtally.periods import DayRange
 from playtally.sources.tables import APP_INSTALLS, MOBILE_ACTIVITY, PAYMENTS
 from playtally.sources.warehouse import Warehouse
@@ -38,6 +40,18 @@ def install_days(warehouse: Warehouse, days: DayRange | None = None) -> DataFram
     )
 
 
+def days_played(warehouse: Warehouse, days: DayRange) -> DataFrame:
+    """`install_days` with the mask `played`, whose bit n is activity n days after the install."""
+    activity = block_masks(player_activity(warehouse), PLAYER, days)
+    since_install = moved(F.col("days"), F.datediff("block_start", "install_day"))
+    return (
+        install_days(warehouse, days)
+        .join(activity, PLAYER, "left")
+        .groupBy(*PLAYER, "install_day")
+        .agg(F.coalesce(F.bit_or(since_install), F.lit(0)).alias("played"))
+    )
+
+
 def first_installs(warehouse: Warehouse) -> DataFrame:
     """Each player's earliest install; of simultaneous ones, that of the smallest channel."""
     return (

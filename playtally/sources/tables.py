@@ -194,4 +194,5 @@ DATED_FEEDS = (
     AD_REVENUE,
     STUDIO_REPORTS,
 )
-ALL_TABLES = (*DATED_FEEDS, BLOCKLIST, DIM_DATE, APP_DAILY_METRICS)
+CARD_SOURCES = (*DATED_FEEDS, BLOCKLIST, DIM_DATE)
+ALL_TABLES = (*CARD_SOURCES, APP_DAILY_METRICS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, wall_time, within
 from playtally.periods import DayRange
+from playtally.session import side_by_side
 from playtally.sources.tables import DIM_DATE, Table
 from playtally.storage.files import Location
 
@@ -28,6 +30,11 @@ class Warehouse:
     loaded_by: datetime | None = None
     _opened: dict[Table, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
+    def with_checked(self, tables: Iterable[Table]) -> Warehouse:
+        """List and check many tables at once, so that a job fails before it does any work."""
+        list(side_by_side(self.spark, self.read, tables))
+        return self
+
     def as_of(self, moment: datetime) -> Warehouse:
         """The warehouse as it stood at `moment`: without the rows that were loaded later."""
         return replace(self, loaded_by=moment)

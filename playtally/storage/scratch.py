@@ -33,7 +33,9 @@ def output_folder(spark: SparkSession, target: str | None) -> Location:
     return Location(spark, target)
 
 
-def stage(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, folder: Location | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute `rows` once, store them, and return them read back with their lineage cut.
 
     Unlike a checkpoint, the stored table has column pruning and a true size, from which Spark
@@ -41,7 +43,7 @@ def stage(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = ((folder or shared_folder(spark)) / f"stage-{uuid4().hex}").uri
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

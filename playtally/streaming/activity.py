@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import date_of
 from playtally.functions.ids import PLAYER, all_known
 from playtally.operators.stacking import stack
-from playtally.operators.trailing import TrailingCounts
+from playtally.operators.trailing import block_masks, count_days, covered
 from playtally.periods import DEFAULT_RUN_TIME, MONTH_DAYS, last_complete_day
+from playtally.sources.accounts import ACCOUNT
 from playtally.sources.activity import activity_events
 from playtally.sources.tables import MOBILE_ACTIVITY, PLAYER_LOGINS
 from playtally.sources.warehouse import Warehouse
@@ -55,7 +56,6 @@ def stream_trailing_mau(
     """
     folder = output_folder(spark, target)
     windows = {"daily_active_users": 1, "monthly_active_users": MONTH_DAYS}
-    counts = TrailingCounts(["app"], "user_id", windows)
     per_window = ", ".join(f"{name} bigint" for name in windows)
     ledger = Ledger(
         folder / "ledger",
@@ -65,21 +65,22 @@ def stream_trailing_mau(
     totals = VersionedTable(folder, f"app string, event_day date, {per_window}")
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        masks = counts.masks(batch).withColumn("stored", F.lit(False))
+        masks = covered(block_masks(batch, ACCOUNT), ACCOUNT, windows)
         uncounted = [
             F.expr(f"bit_or({name}) & ~bit_or(if(stored, {name}, 0))").alias(name)
             for name in windows
         ]
         fresh = (
             stack([masks, ledger.on_days_of(masks).withColumn("stored", F.lit(True))])
-            .groupBy("app", "user_id", "block_start")
+            .groupBy(*ACCOUNT, "block_start")
             .agg(*uncounted)
             .where(" OR ".join(f"{name} <> 0" for name in windows))
         )
-        return counts.count(ledger.append(fresh, batch_id))
+        return count_days(ledger.append(fresh, batch_id), ["app"], windows)
 
     logins = Warehouse(spark, source).stream(PLAYER_LOGINS, files_per_batch)
-    login_days = logins.select("app", "user_id", date_of("login_time").alias("event_day"))
+    day = date_of("login_time").alias("event_day")
+    login_days = logins.where(all_known("user_id", "login_time")).select(*ACCOUNT, day)
     run_sinks(folder, every, totals=totals_sink(login_days, totals, ["app", "event_day"], changes))
     return totals.read().where(F.col("event_day") <= last_complete_day(run_time))
 

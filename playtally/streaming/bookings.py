@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import date_of, seconds_between, time_slot
+from playtally.functions.dates import date_of, time_slot
 from playtally.functions.ids import PLACEHOLDER_DEVICE, PLAYER, all_known
 from playtally.functions.money import MONEY
 from playtally.operators.exclusion import mark_allowed
@@ -134,10 +134,12 @@ def stream_install_payments(
     matches = Ledger(folder / "matches", f"{both_sides}, seconds_to_pay bigint")
 
     def match(batch: DataFrame, batch_id: int) -> None:
+        shifts = range(-MATCH_WINDOW.days, MATCH_WINDOW.days + 1)
+        reach = for_each(batch.select("event_day").distinct(), "shift", shifts)
+        known = ledger.on_days_of(reach.selectExpr("event_day + shift AS event_day"))
         fresh = ledger.record(batch, batch_id)
-        reach = for_each(fresh, "shift", range(-MATCH_WINDOW.days, MATCH_WINDOW.days + 1))
-        nearby = ledger.on_days_of(reach.selectExpr("event_day + shift AS event_day"))
-        matches.record(_pair_up(nearby.join(fresh, PLAYER, "left_semi")), batch_id)
+        pairs = [_pair_up(fresh, stack([known, fresh])), _pair_up(known, fresh)]
+        matches.record(stack(pairs), batch_id)
 
     installs = warehouse.stream(APP_INSTALLS, files_per_batch).select(*PLAYER, "first_seen")
     payments = warehouse.stream(PAYMENTS, files_per_batch).where("amount_paid > 0")
@@ -150,21 +152,21 @@ def stream_install_payments(
     return matches.read().drop("event_day")
 
 
-def _pair_up(events: DataFrame) -> DataFrame:
+def _pair_up(install_side: DataFrame, payment_side: DataFrame) -> DataFrame:
     """Join within slots as long as the window: an install reaches its own slot and the next."""
     install_slot = time_slot(F.col("first_seen"), MATCH_WINDOW)
-    installs = events.where(all_known("first_seen")).select(
+    installs = install_side.where(all_known("first_seen")).select(
         *PLAYER, "first_seen", F.explode(F.array(install_slot, install_slot + 1)).alias("slot")
     )
     payments = (
-        events.where(all_known("paid_at"))
+        payment_side.where(all_known("paid_at"))
         .drop("first_seen")
         .withColumn("slot", time_slot(F.col("paid_at"), MATCH_WINDOW))
     )
-    wait = F.floor(seconds_between(F.col("first_seen"), F.col("paid_at"))).cast("bigint")
+    wait = F.col("paid_at") - F.col("first_seen")
     return (
         salted_join(payments, installs, [*PLAYER, "slot"], rows_per_task=_PAYMENTS_PER_TASK)
-        .withColumn("seconds_to_pay", wait)
-        .where(F.col("seconds_to_pay").between(0, int(MATCH_WINDOW.total_seconds()) - 1))
+        .where((wait >= timedelta(0)) & (wait < MATCH_WINDOW))
+        .withColumn("seconds_to_pay", wait.cast("bigint"))
         .drop("slot")
     )

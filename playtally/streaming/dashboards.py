@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import date_of, hour_start, seconds_between
+from playtally.functions.dates import date_of, hour_start
 from playtally.functions.ids import all_known, cut_id
 from playtally.functions.money import MONEY, money_sum
 from playtally.operators.stacking import stack
@@ -111,8 +111,8 @@ def stream_hourly_visitors(
 
     events = Warehouse(spark, source).stream(WEB_EVENTS, files_per_batch)
     page_views = events.where("event_name = 'pageview' AND attr1 IS NOT NULL")
-    delay = seconds_between(F.col("event_time"), F.col("loaded_at"))
-    is_timely = delay.between(0, int(TIMELY_WITHIN.total_seconds())).eqNullSafe(True)
+    delay = F.col("loaded_at") - F.col("event_time")
+    is_timely = delay.between(timedelta(0), TIMELY_WITHIN).eqNullSafe(True)
     timely = page_views.where(is_timely).select(
         F.col("attr1").alias("site"),
         hour_start("event_time").alias("hour_start"),
