@@ -31,22 +31,19 @@ def player_segments(
     """
     days = DayRange.ending(last_complete_day(run_time), MONTH_DAYS)
     players = stage(_behaviour(Warehouse(spark, source), days))
-    if players.isEmpty():
+    placed = players.withColumn("point", _standardized_point(players))
+    # Most players share their point with others, so k-means runs on weighted distinct points.
+    points = stage(placed.groupBy("point").count())
+    if points.count() < 2:
         return players.withColumn("segment", F.lit(0))
 
-    players = players.withColumn("point", _standardized_point(players))
     features = array_to_vector(F.col("point"))
-    # Most players share their point with others, so k-means runs on weighted distinct points.
-    points = stage(players.groupBy("point").count()).withColumn("features", features)
-    model = KMeans(k=SEGMENTS, weightCol="count", seed=_SEED, maxIter=100, tol=1e-2).fit(points)
-
+    k_means = KMeans(k=SEGMENTS, weightCol="count", seed=_SEED, maxIter=100, tol=1e-2)
+    model = k_means.fit(points.withColumn("features", features))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return (
-        model.transform(players.withColumn("features", features))
-        .withColumn("segment", F.get(numbers, "prediction"))
-        .drop("point", "features", "prediction")
-    )
+    assigned = model.transform(placed.withColumn("features", features))
+    return assigned.select(*players.columns, F.get(numbers, "prediction").alias("segment"))
 
 
 def _behaviour(warehouse: Warehouse, days: DayRange) -> DataFrame:

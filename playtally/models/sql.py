@@ -1,4 +1,4 @@
-"""The models that have one exact answer, in DuckDB SQL for the tests."""
+"""DuckDB SQL for the tests: models with one exact answer, and the observed columns of others."""
 
 from playtally.plans.acquisition.sql import NEW_PLAYERS_SQL
 
@@ -60,3 +60,46 @@ projected AS (
 )
 SELECT * FROM projected WHERE event_day > '2024-04-30'
 """
+
+OBSERVED_CHURN_SQL = """
+SELECT app, synthetic_id,
+       CAST(DATE '2024-04-16' - max(event_day) FILTER (event_day <= '2024-04-16') AS INT)
+           AS idle_days,
+       max(event_day) <= '2024-04-16' AS churned
+FROM mobile_activity
+WHERE app IS NOT NULL AND synthetic_id IS NOT NULL
+  AND event_day BETWEEN '2024-04-03' AND '2024-04-30'
+GROUP BY 1, 2 HAVING idle_days IS NOT NULL
+"""
+
+OBSERVED_INSTALL_VALUE_SQL = f"""
+SELECT app, synthetic_id, install_day,
+       CAST(coalesce(sum(amount_paid) FILTER (event_day - install_day BETWEEN 0 AND 6), 0)
+            AS DECIMAL(18, 2)) AS early_bookings,
+       CAST(coalesce(sum(amount_paid) FILTER (event_day - install_day BETWEEN 0 AND 29), 0)
+            AS DECIMAL(18, 2)) AS actual_bookings
+FROM ({NEW_PLAYERS_SQL}) LEFT JOIN payments USING (app, synthetic_id)
+WHERE install_day BETWEEN '2024-03-01' AND '2024-04-01' GROUP BY 1, 2, 3
+"""
+
+OBSERVED_DAILY_DEVICES_SQL = """
+WITH series AS (
+    SELECT app, platform, DATE '2024-04-17' + CAST(unnest(range(14)) AS INT) AS event_day
+    FROM mobile_activity a
+    WHERE app IS NOT NULL AND platform IS NOT NULL AND synthetic_id IS NOT NULL
+      AND a.event_day BETWEEN '2024-01-01' AND '2024-04-16'
+    GROUP BY 1, 2 HAVING count(DISTINCT a.event_day) >= 28
+)
+SELECT app, platform, event_day, count(DISTINCT synthetic_id) AS actual_devices
+FROM series LEFT JOIN mobile_activity USING (app, platform, event_day) GROUP BY 1, 2, 3
+"""
+
+OBSERVED_BEHAVIOUR_SQL = """
+SELECT app, synthetic_id, CAST(count(DISTINCT played) AS INT) AS active_days,
+       CAST(DATE '2024-04-30' - max(played) AS INT) AS idle_days,
+       CAST(coalesce(sum(amount_paid), 0) AS DECIMAL(18, 2)) AS bookings
+FROM (SELECT *, event_day AS played FROM mobile_activity UNION ALL BY NAME FROM payments)
+WHERE app IS NOT NULL AND synthetic_id IS NOT NULL
+  AND event_day BETWEEN '2024-04-01' AND '2024-04-30'
+GROUP BY 1, 2 HAVING active_days > 0
+"""

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.text import quoted
 from playtally.operators.stacking import stack
 from playtally.periods import DayRange
 from playtally.plans.cards.measures import Cell, Inputs, Measure
@@ -81,7 +82,7 @@ def _as_published(kpi: str, cards: Sequence[Card]) -> str:
 
 
 def _names(cards: Iterable[Card]) -> str:
-    names = ", ".join(f"'{card.name}'" for card in cards)
+    names = ", ".join(quoted(card.name) for card in cards)
     return f"CAST(array({names}) AS array<string>)"
 
 

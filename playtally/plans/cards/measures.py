@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, within
+from playtally.functions.text import quoted
 from playtally.operators.exclusion import mark_allowed
 from playtally.operators.trailing import count_days, covered_within_block, trailing_counts
 from playtally.periods import DayRange
@@ -98,7 +99,7 @@ class ActiveUsers(Measure):
         else:
             masks = covered_within_block(inputs.activity, windows)
             counts = count_days(masks, ["app"], windows, inputs.days)
-        users = _pack(cells, lambda m: f"CASE WHEN app = '{m.app}' THEN users_{m.window} END")
+        users = _pack(cells, lambda m: f"if(app = {quoted(m.app)}, users_{m.window}, NULL)")
         yield _unpack(counts.select("event_day", users))
 
 
@@ -177,7 +178,7 @@ class Zero(Measure):
 def _pack(cells: Sequence[Cell[M]], value: Callable[[M], str]) -> Column:
     """An array `cells` with one entry per cell, given the SQL that computes a cell's value."""
     entries = ", ".join(
-        f"struct('{cell.app_name}' AS app_name, '{cell.kpi}' AS kpi, "
+        f"struct({quoted(cell.app_name)} AS app_name, '{cell.kpi}' AS kpi, "
         f"{value(cell.measure)} AS value)"
         for cell in cells
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, within
 from playtally.functions.ids import cut_id
+from playtally.functions.text import quoted
 from playtally.operators.stacking import stack
 from playtally.periods import DayRange
 from playtally.sources.tables import MOBILE_ACTIVITY, PLAYER_LOGINS, WEB_EVENTS, Table
@@ -91,7 +92,7 @@ def _conform(
     # The filter is stated on the feed's own columns so that it reaches the scan.
     wanted = (F.expr(rule.where) & within(date_of(rule.day_column), days) for rule in rules)
     return feed.where(reduce(or_, wanted)).select(
-        by_rule(lambda rule: f"'{rule.app}'").alias("app"),
+        by_rule(lambda rule: quoted(rule.app)).alias("app"),
         by_rule(lambda rule: f"date({rule.day_column})").alias("event_day"),
         cut_id(user_column).alias("user_id"),
         "loaded_at",

@@ -61,3 +61,13 @@ FROM app_installs JOIN payments USING (app, synthetic_id)
 WHERE synthetic_id NOT IN ('', '00000000-0000-0000-0000-000000000000') AND amount_paid > 0
   AND paid_at >= first_seen AND paid_at < first_seen + INTERVAL 168 HOUR
 """
+
+UNTIMELY_PAGE_VIEWS_SQL = """
+SELECT * FROM web_events
+WHERE event_name = 'pageview' AND attr1 IS NOT NULL
+  AND (loaded_at BETWEEN event_time AND event_time + INTERVAL 72 HOUR) IS NOT TRUE
+"""
+
+REJECTED_PAYMENTS_SQL = """
+SELECT * FROM payments WHERE app IS NULL OR event_day IS NULL OR amount_paid IS NULL
+"""

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.session import build_session
 from tests.support.odd_rows import odd_tables
-from tests.support.warehouses import write_warehouse
+from tests.support.warehouses import ARROW_TYPES, write_warehouse
 
 pytest.register_assert_rewrite("tests.support.comparing")
 
@@ -22,7 +23,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "playtally-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -35,6 +35,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[[str, Sequence[tuple]], DataFrame]:
+    """Builds a frame from a schema such as 'id string, day date' and rows as tuples."""
+
+    def build(ddl: str, rows: Sequence[tuple]) -> DataFrame:
+        types = {name: ARROW_TYPES[kind] for name, kind in map(str.split, ddl.split(", "))}
+        named = [dict(zip(types, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(named, pa.schema(types)), ddl)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def typical_source() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
@@ -50,6 +62,11 @@ def empty_source(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def target(tmp_path: Path) -> str:
+    return str(tmp_path / "target")
+
+
 @pytest.fixture(params=["typical", "odd", "empty"])
 def source(request: pytest.FixtureRequest) -> str:
     """Each of the three warehouses in turn."""

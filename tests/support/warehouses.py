@@ -16,7 +16,7 @@ from playtally.sources.tables import ALL_TABLES, Table
 
 Row = Mapping[str, Any]
 
-_ARROW_TYPES = {
+ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -30,7 +30,7 @@ _CALENDAR = [{"thedate": day} for day in DayRange(date(2024, 1, 1), date(2024, 6
 
 def arrow_table(table: Table, rows: Sequence[Row]) -> pa.Table:
     """`rows` with the declared schema. Columns left out are null, except for `loaded_at`."""
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in table.columns.items()})
     return pa.Table.from_pylist([{**_LOADED_EARLY, **row} for row in rows], schema)
 
 
@@ -39,7 +39,8 @@ def write_warehouse(folder: Path, **rows: Sequence[Row]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     rows.setdefault("dim_date", _CALENDAR)
     for table in ALL_TABLES:
-        pq.write_table(arrow_table(table, rows.pop(table.name, [])), folder / f"{table.name}.parquet")
+        content = arrow_table(table, rows.pop(table.name, []))
+        pq.write_table(content, folder / f"{table.name}.parquet")
     assert not rows, f"unknown tables: {list(rows)}"
     return str(folder)
 
@@ -54,7 +55,6 @@ def run_sql(source: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             path = Path(source, f"{table.name}.parquet")
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(
-                table.name
-            )
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table.name)
         return connection.sql(sql).to_arrow_table()
