@@ -16,6 +16,7 @@ from playtally.jobs import (
 )
 from playtally.models import churn, forecast, install_value, lifecycle, retention_curve, segments
 from playtally.plans.acquisition import cohorts, installs, marketing
+from playtally.plans.cards import history
 from playtally.plans.cards import queries as cards
 from playtally.plans.engagement import accounts, actives, web
 from playtally.plans.estimates import distributions, reach
@@ -37,6 +38,7 @@ def read_published(spark: SparkSession, source: str, *, version: int | None = No
 COMMANDS = (
     read_published,
     refresh.daily_kpi_refresh,
+    refresh.kpi_refresh_preview,
     refresh.kpi_refresh_catch_up,
     refresh.kpi_backfill,
     upsert.kpi_upsert,
@@ -57,6 +59,8 @@ COMMANDS = (
     cards.card_reels,
     cards.card_duels,
     cards.card_spin_slots,
+    history.kpi_monthly_summary,
+    history.kpi_repeat_inflation,
     actives.dau_by_app_day,
     actives.mau_full_calendar,
     actives.stickiness_by_platform,
@@ -81,6 +85,7 @@ COMMANDS = (
     bookings.blocklist_impact,
     payers.top_payers,
     payers.spend_concentration,
+    payers.bookings_bridge,
     ads.ad_revenue_attribution,
     ads.ad_vendor_yield,
     ads.ad_revenue_by_country,

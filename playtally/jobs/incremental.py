@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import date_of, month_start
 from playtally.functions.ids import all_known
 from playtally.functions.money import MONEY
-from playtally.operators.merging import greatest_per_key
 from playtally.sources.accounts import ACCOUNT
+from playtally.sources.ad_reports import current_reports
 from playtally.sources.tables import AD_REVENUE, PLAYER_LOGINS
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.scratch import output_folder, shared_folder, stage
@@ -33,9 +33,6 @@ _REPORTS_SCHEMA = (
     "placement_id bigint, report_day date, vendor string, app string, platform string, "
     f"impressions bigint, revenue {MONEY}, loaded_at timestamp_ntz"
 )
-_REPORT_KEY = ["placement_id", "report_day"]
-# Of two reports for one placement and day, the greater by these columns is the current one.
-_REPORT_PRECEDENCE = ["loaded_at", "revenue", "impressions", "vendor", "app", "platform"]
 
 
 @dataclass(frozen=True)
@@ -93,8 +90,7 @@ def ad_report_merge(spark: SparkSession, source: str, *, target: str | None = No
         if None in months:
             quarantine.replace_parts(batch.rows.where("report_day IS NULL"), F.lit(batch.month))
         candidates = table.read(months).unionByName(batch.rows.where(all_known("report_day")))
-        current = greatest_per_key(candidates, _REPORT_KEY, _REPORT_PRECEDENCE)
-        table.replace_parts(current, report_month, batch.progress)
+        table.replace_parts(current_reports(candidates, "report_day"), report_month, batch.progress)
 
     _merge_pending(Warehouse(spark, source).read(AD_REVENUE), table, prepare, merge)
     return table.read()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import wall_time, within
 from playtally.functions.ids import all_known
 from playtally.functions.masks import day_mask
+from playtally.functions.money import MONEY
 from playtally.jobs.kpi_table import KpiTable
 from playtally.periods import (
     DEFAULT_RUN_TIME,
@@ -25,7 +26,7 @@ from playtally.periods import (
     refresh_days,
     scheduled_run,
 )
-from playtally.plans.cards.build import build_cards
+from playtally.plans.cards.build import KPI_KEY, build_cards
 from playtally.plans.cards.specs import POKER, REELS
 from playtally.session import side_by_side
 from playtally.sources.activity import activity_events
@@ -64,6 +65,42 @@ def daily_kpi_refresh(
     return table.metrics()
 
 
+def kpi_refresh_preview(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Show what a refresh would do to each day and app, without publishing anything.
+
+    The `change` is 'added', 'replaced', or 'dropped' for stored rows that no card would replace.
+    """
+    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
+    bookings = F.col("transactional_bookings")
+    removed = (
+        KpiTable(warehouse, target)
+        .rows()
+        .where(_removed_by_refresh(run_time))
+        .groupBy(*KPI_KEY)
+        .agg(
+            F.count("*").alias("rows_before"),
+            F.sum(bookings).cast(MONEY).alias("bookings_before"),
+        )
+    )
+    cards = build_cards(warehouse, refresh_days(run_time))
+    change = (
+        F.when(F.col("rows_before") == 0, "added")
+        .when(F.isnull("bookings_after"), "dropped")
+        .otherwise("replaced")
+    )
+    return (
+        removed.join(cards.select(*KPI_KEY, bookings.alias("bookings_after")), KPI_KEY, "full")
+        .fillna(0, "rows_before")
+        .withColumn("change", change)
+    )
+
+
 def kpi_refresh_catch_up(
     spark: SparkSession,
     source: str,
@@ -104,7 +141,7 @@ def kpi_backfill(
     return table.metrics()
 
 
-def removed_by_refresh(run_time: datetime) -> Column:
+def _removed_by_refresh(run_time: datetime) -> Column:
     """The condition on stored KPI rows under which the refresh at `run_time` deletes them."""
     recent = F.col("event_day") >= refresh_days(run_time).first
     return recent | F.col("app_name").isin(APPS_WITHOUT_HISTORY)
@@ -151,5 +188,5 @@ def _stage_activity(
 
 
 def _commit(table: KpiTable, run_time: datetime, cards: DataFrame) -> None:
-    table.replace_where(removed_by_refresh(run_time), cards, run_time.date())
+    table.replace_where(_removed_by_refresh(run_time), cards, run_time.date())
     log.info("committed the run of %s to %s", run_time, table.location.uri)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import within
-from playtally.functions.money import money
 from playtally.periods import DEFAULT_RUN_TIME, WEEK_DAYS, DayRange, refresh_days
-from playtally.plans.cards.build import build_cards
+from playtally.plans.cards.build import build_cards, total_revenue
 from playtally.sources.tables import CARD_SOURCES
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.files import Location
@@ -45,7 +44,7 @@ def _report_rows(warehouse: Warehouse, days: DayRange) -> DataFrame:
     )
     compared = build_cards(warehouse, days.reaching_back(WEEK_DAYS)).withColumns(
         {
-            "total_revenue": money(F.col("transactional_bookings") + money("advertising_revenue")),
+            "total_revenue": total_revenue(),
             "bookings_week_before": F.max("transactional_bookings").over(week_before),
             "dau_week_before": F.max("daily_active_users").over(week_before),
         }

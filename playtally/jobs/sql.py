@@ -42,6 +42,19 @@ DAILY_KPI_REFRESH_SQL = f"""
 {_kept("FROM app_daily_metrics", date(2024, 4, 28))} UNION ALL ({KPI_CARDS_SQL})
 """
 
+KPI_REFRESH_PREVIEW_SQL = f"""
+WITH removed AS (
+    FROM app_daily_metrics EXCEPT ALL ({_kept("FROM app_daily_metrics", date(2024, 4, 28))})
+)
+SELECT event_day, app_name, count(*) FILTER (NOT is_card) AS rows_before,
+       CAST(sum(transactional_bookings) FILTER (NOT is_card) AS DECIMAL(18, 2)) AS bookings_before,
+       max(transactional_bookings) FILTER (is_card) AS bookings_after,
+       CASE WHEN bool_and(is_card) THEN 'added' WHEN bool_or(is_card) THEN 'replaced'
+            ELSE 'dropped' END AS change
+FROM (SELECT *, false AS is_card FROM removed UNION ALL SELECT *, true FROM ({KPI_CARDS_SQL}))
+GROUP BY 1, 2
+"""
+
 KPI_REFRESH_CATCH_UP_SQL = reduce(
     _after_run,
     (date(2024, 4, 25) + timedelta(days=offset) for offset in range(7)),

@@ -17,6 +17,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Labels spread pass by pass until none improves. One edge per pass would make a long chain take
     as many passes as it has links, so labels also travel over shortcuts along chains, which
     double in length each pass. A chain node has two shortcuts, so the graph never grows.
+
+    Every pass is stored, which cuts the lineage and lets adaptive execution split a hub's join.
     """
     with shared_folder(edges.sparkSession).temporary_folder() as work:
         steps = stage(edges, work).selectExpr("stack(2, a, b, b, a) AS (node, far)", "1L AS length")
@@ -24,7 +26,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         # No chain is longer than the number of shortcuts, and a ring would double for ever.
         doublings_left = shortcuts.count().bit_length()
 
-        labels = origins.selectExpr("node", "0L AS distance", "origin")
+        labels = stage(origins.selectExpr("node", "0L AS distance", "origin"), work)
         while True:
             routes = steps.unionByName(shortcuts.select(*steps.columns))
             spread = stage(_spread(labels, routes), work)

@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import salted_join
+
 # Values are grouped into bands on a logarithmic scale, each about 0.4% wide.
 _BANDS_PER_LOG_UNIT = 256
 
@@ -111,7 +113,7 @@ def ranks_of(
         *keys, F.col(name).alias("sought_name"), F.col(value).alias("sought_value")
     )
     return (
-        rows.join(sought, list(keys))
+        salted_join(rows, sought, keys)
         .where(f"{value} > sought_value OR ({value} = sought_value AND {name} <= sought_name)")
         .groupBy(*keys, F.col("sought_name").alias(name))
         .agg(F.count("*").alias("rank"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.money import money
 from playtally.functions.text import quoted
 from playtally.operators.stacking import stack
 from playtally.periods import DayRange
@@ -64,6 +65,11 @@ def build_cards(
     )
 
 
+def total_revenue() -> Column:
+    """A card's bookings plus its ad revenue, if it has any."""
+    return money(F.col("transactional_bookings") + money("advertising_revenue"))
+
+
 def _cells_by_kind(cards: Sequence[Card]) -> dict[type[Measure], list[Cell]]:
     cells: dict[type[Measure], list[Cell]] = {}
     for card in cards:

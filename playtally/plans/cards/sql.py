@@ -168,3 +168,41 @@ CARD_POKER_SQL = _only("Poker")
 CARD_REELS_SQL = _only("Reels")
 CARD_DUELS_SQL = _only("Duels")
 CARD_SPIN_SLOTS_SQL = _only("SpinSlots")
+
+_CARD_HISTORY = f"""
+SELECT *, CAST(transactional_bookings + coalesce(advertising_revenue, 0) AS DECIMAL(18, 2)) AS total
+FROM ({cards_sql(first="2024-01-01")})
+"""
+
+KPI_MONTHLY_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('month', event_day) AS DATE) AS month_start, app_name, count(*) AS days,
+       CAST(sum(transactional_bookings) AS DECIMAL(18, 2)) AS transactional_bookings,
+       CAST(sum(advertising_revenue) AS DECIMAL(18, 2)) AS advertising_revenue,
+       CAST(sum(user_acquisition_spend) AS DECIMAL(18, 2)) AS user_acquisition_spend,
+       CAST(sum(installs) AS BIGINT) AS installs,
+       avg(daily_active_users) AS mean_daily_users, max(daily_active_users) AS peak_daily_users,
+       last(monthly_active_users ORDER BY event_day) AS closing_monthly_users,
+       CAST(sum(total) AS DOUBLE) / nullif(greatest(sum(daily_active_users), 0), 0)
+           AS revenue_per_active
+FROM ({_CARD_HISTORY}) GROUP BY 1, 2
+"""
+
+_SOURCES_WITHOUT_REPEATS = "".join(
+    f"{table} AS (SELECT DISTINCT * EXCLUDE (loaded_at) FROM main.{table}), "
+    for table in ("payments", "server_events", "tournament_entries", "studio_reports")
+)
+
+KPI_REPEAT_INFLATION_SQL = f"""
+SELECT event_day, app_name, card.total AS revenue_on_card, once.total AS revenue_once,
+       CAST(card.total - once.total AS DECIMAL(18, 2)) AS inflation
+FROM ({_CARD_HISTORY}) card
+JOIN (
+    WITH {_SOURCES_WITHOUT_REPEATS}
+    ad_revenue AS (
+        SELECT DISTINCT ON (placement_id, CAST(event_date AS DATE)) * FROM main.ad_revenue
+        ORDER BY loaded_at DESC, revenue DESC, impressions DESC, vendor DESC, app DESC,
+                 platform DESC
+    )
+    {_CARD_HISTORY}
+) once USING (event_day, app_name)
+"""

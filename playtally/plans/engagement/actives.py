@@ -126,6 +126,8 @@ def audience_overlap(spark: SparkSession, source: str) -> DataFrame:
         player_activity(Warehouse(spark, source))
         .select(month_start("event_day").alias("month_start"), "synthetic_id", "app")
         .distinct()
+        # Without this the optimizer drops the cheap `distinct` and builds sets from raw rows.
+        .repartition("month_start", "synthetic_id")
         .groupBy("month_start", "synthetic_id")
         .agg(F.sort_array(F.collect_set("app")).alias("apps"))
         .groupBy("month_start", "apps")

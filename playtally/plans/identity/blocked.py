@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.ids import all_known
 from playtally.operators.paths import nearest_origins
+from playtally.operators.stacking import stack
 from playtally.plans.identity.sign_ins import sign_ins
 from playtally.sources.tables import BLOCKLIST, MOBILE_ACTIVITY
 from playtally.sources.warehouse import Warehouse
@@ -20,29 +21,44 @@ def blocklist_link_distance(spark: SparkSession, source: str) -> DataFrame:
     on the sign-ins themselves, since pairing the devices of a shared account would be quadratic.
     """
     warehouse = Warehouse(spark, source)
-    links = stage(sign_ins(warehouse.read(MOBILE_ACTIVITY))).selectExpr(
-        "synthetic_id", "concat('u:', user_id) AS node"
-    )
-    entries = warehouse.read(BLOCKLIST).selectExpr("hold_back_id AS synthetic_id")
-    listed = links.join(entries, "synthetic_id", "left_semi")
-    signed_in = links.where(all_known("node"))
-
-    # A device with a single account leads nowhere further, so it stays out of the search.
-    bridges = stage(signed_in.groupBy("synthetic_id").count().where("count > 1"))
-    edges = signed_in.join(bridges, "synthetic_id", "left_semi").selectExpr(
-        "concat('d:', synthetic_id) AS a", "node AS b"
+    links = stage(sign_ins(warehouse.read(MOBILE_ACTIVITY)))
+    devices = stage(_bridging_or_listed(links, warehouse.read(BLOCKLIST)))
+
+    signed_in = links.where(all_known("user_id")).withColumn("node", F.expr("'u:' || user_id"))
+    searched = signed_in.join(devices, "synthetic_id")
+    accounts = nearest_origins(
+        searched.where(all_known("bridge")).selectExpr("bridge AS a", "node AS b").distinct(),
+        searched.where("listed").groupBy("node").agg(F.min("synthetic_id").alias("origin")),
     )
-    origins = listed.groupBy("node").agg(F.min("synthetic_id").alias("origin"))
-    accounts = nearest_origins(edges, origins.where(all_known("node")))
 
     # Accounts lie two edges apart, and the devices of an origin's account are one hop away.
     reached = signed_in.join(accounts, "node").selectExpr(
         "synthetic_id", "int(distance DIV 2 + 1) AS hops", "origin"
     )
     return (
-        listed.selectExpr("synthetic_id", "0 AS hops", "synthetic_id AS origin")
+        devices.where("listed")
+        .selectExpr("synthetic_id", "0 AS hops", "synthetic_id AS origin")
         .unionByName(reached)
         .groupBy("synthetic_id")
         .agg(F.min(F.struct("hops", F.col("origin").alias("nearest_blocked_id"))).alias("nearest"))
         .select("synthetic_id", "nearest.*")
     )
+
+
+def _bridging_or_listed(links: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """The only devices that the search needs: those `listed`, and those with several accounts.
+
+    `bridge` is such a device's node. All devices that join the same two accounts share one, so a
+    household with several phones remains a simple chain, which the search crosses quickly.
+    """
+    bridge = """
+        CASE WHEN count(user_id) = 2 THEN concat('p:', min(user_id), ',', max(user_id))
+             WHEN count(user_id) > 2 THEN concat('d:', synthetic_id) END
+    """
+    entries = blocklist.selectExpr("hold_back_id AS synthetic_id", "true AS on_list")
+    return (
+        stack([links.withColumn("seen", F.lit(True)), entries])
+        .groupBy("synthetic_id")
+        .agg(F.expr(bridge).alias("bridge"), F.expr("any(seen) AND any(on_list)").alias("listed"))
+        .where("bridge IS NOT NULL OR listed")
+    )

@@ -51,7 +51,8 @@ def identity_clusters(spark: SparkSession, source: str, *, target: str | None =
     links = stage(sign_ins(Warehouse(spark, source).read(MOBILE_ACTIVITY)))
     persons = _Persons.linked_by(links)
 
-    signed_in = persons.with_person(persons.homes.where(all_known("user_id"))).drop("user_id")
+    with_accounts = persons.homes.where(all_known("user_id"))
+    signed_in = stage(persons.with_person(with_accounts).drop("user_id"))
     accounts = persons.components.groupBy(F.col("component").alias("person")).count()
     sizes = (
         signed_in.groupBy("person")

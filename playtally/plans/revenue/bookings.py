@@ -27,6 +27,7 @@ from playtally.sources.tables import (
     TOURNAMENT_ENTRIES,
 )
 from playtally.sources.warehouse import Warehouse
+from playtally.storage.scratch import stage
 
 
 def bookings_by_app_day(spark: SparkSession, source: str) -> DataFrame:
@@ -59,13 +60,13 @@ def revenue_to_date(
     The trailing week, the month to date and the day a week before go by dates, not by rows.
     """
     warehouse = Warehouse(spark, source)
-    daily = (
+    daily = stage(
         warehouse.dated(PAYMENTS)
         .where(all_known("app", "amount_paid"))
         .groupBy("app", "event_day")
         .agg(F.sum("amount_paid").alias("paid"))
     )
-    starts = daily.where(all_known("paid")).groupBy("app").agg(F.min("event_day").alias("first_day"))
+    starts = daily.groupBy("app").agg(F.min("event_day").alias("first_day"))
     spine = calendar_days_from(starts, last_complete_day(run_time), warehouse.calendar())
 
     by_date = Window.partitionBy("app").orderBy(F.unix_date("event_day"))

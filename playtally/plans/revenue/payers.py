@@ -1,14 +1,17 @@
-"""Who pays most. Neither report sorts an app's payers in one task."""
+"""Who pays how much. No report sorts an app's payers in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_start
 from playtally.functions.ids import all_known, device_or_account
 from playtally.functions.money import money, money_sum, ratio
 from playtally.operators.ranking import leaders, ranks_of, values_at_ranks
+from playtally.periods import DEFAULT_RUN_TIME
 from playtally.sources.tables import PAYMENTS
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.scratch import stage
@@ -74,3 +77,41 @@ def spend_concentration(spark: SparkSession, source: str) -> DataFrame:
         F.col("value").alias("lowest_total"),
         ratio("sum_to_rank", "group_sum").alias("share"),
     )
+
+
+def bookings_bridge(
+    spark: SparkSession, source: str, *, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Explain the change in each app's bookings from one finished month to the next, by payer.
+
+    `bookings` equals `month_before` plus the money from `new` and `returned` payers and from those
+    who `grew`, minus that of payers who `shrank` or `lapsed`. Only positive monthly totals count.
+    """
+    totals = payer_totals(Warehouse(spark, source), APP_MONTH)
+    in_order = Window.partitionBy("app", "payer_id").orderBy("month_start")
+    payer_months = (
+        totals.withColumn("is_new", F.row_number().over(in_order) == 1)
+        .selectExpr(
+            "app",
+            "payer_id",
+            """stack(2, month_start, bookings, NULL, is_new,
+                        add_months(month_start, 1), NULL, bookings, false)
+               AS (month_start, paid, paid_before, is_new)""",
+        )
+        .groupBy(*APP_MONTH, "payer_id")
+        .agg(*(F.max(name).alias(name) for name in ("paid", "paid_before", "is_new")))
+    )
+    movements = {
+        "month_before": "paid_before",
+        "new": "if(is_new, paid, 0)",
+        "returned": "if(NOT is_new AND paid_before IS NULL, paid, 0)",
+        "grew": "greatest(paid - paid_before, 0)",
+        "shrank": "greatest(paid_before - paid, 0)",
+        "lapsed": "if(paid IS NULL, paid_before, 0)",
+        "bookings": "paid",
+    }
+    return (
+        payer_months.where(F.col("month_start") < run_time.date().replace(day=1))
+        .groupBy(*APP_MONTH)
+        .agg(*(money_sum(F.expr(amount)).alias(name) for name, amount in movements.items()))
+    )

@@ -121,6 +121,30 @@ FROM (SELECT *, unnest([1, 5, 10, 25, 50, 100]) AS top_percent FROM ranked)
 WHERE (place - 1) * 100 < everyone * top_percent GROUP BY 1, 2
 """
 
+BOOKINGS_BRIDGE_SQL = f"""
+WITH totals AS (
+    SELECT *, min(month_start) OVER (PARTITION BY app, payer_id) AS first_month
+    FROM ({MONTHLY_PAYER_TOTALS_SQL})
+),
+earlier AS (
+    SELECT app, payer_id, CAST(month_start + INTERVAL 1 MONTH AS DATE) AS month_start,
+           bookings AS previous
+    FROM totals
+),
+movements AS (
+    SELECT app, month_start, sum(previous) AS month_before,
+           sum(bookings) FILTER (first_month = month_start) AS new,
+           sum(bookings) FILTER (first_month < month_start AND previous IS NULL) AS returned,
+           sum(bookings - previous) FILTER (bookings > previous) AS grew,
+           sum(previous - bookings) FILTER (bookings < previous) AS shrank,
+           sum(previous) FILTER (bookings IS NULL) AS lapsed, sum(bookings) AS bookings
+    FROM totals FULL JOIN earlier USING (app, payer_id, month_start)
+    WHERE month_start < '2024-05-01' GROUP BY 1, 2
+)
+SELECT app, month_start, CAST(ifnull(COLUMNS(* EXCLUDE (app, month_start)), 0) AS DECIMAL(18, 2))
+FROM movements
+"""
+
 AD_REVENUE_ATTRIBUTION_SQL = """
 SELECT CAST(event_date AS DATE) AS event_day,
        CASE WHEN coalesce(vendor, 'OrvelAds') = 'OrvelAds' THEN 'excluded'

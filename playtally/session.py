@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes building large plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars of its own, so sessions can share a class loader and its generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -195,4 +195,3 @@ DATED_FEEDS = (
     STUDIO_REPORTS,
 )
 CARD_SOURCES = (*DATED_FEEDS, BLOCKLIST, DIM_DATE)
-ALL_TABLES = (*CARD_SOURCES, APP_DAILY_METRICS)

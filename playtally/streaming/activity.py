@@ -66,12 +66,14 @@ def stream_trailing_mau(
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
         masks = covered(block_masks(batch, ACCOUNT), ACCOUNT, windows)
+        blocks_reached = covered(block_masks(batch, []), [], windows)
+        counted = ledger.on_days_of(blocks_reached).withColumn("stored", F.lit(True))
         uncounted = [
             F.expr(f"bit_or({name}) & ~bit_or(if(stored, {name}, 0))").alias(name)
             for name in windows
         ]
         fresh = (
-            stack([masks, ledger.on_days_of(masks).withColumn("stored", F.lit(True))])
+            stack([masks, counted])
             .groupBy(*ACCOUNT, "block_start")
             .agg(*uncounted)
             .where(" OR ".join(f"{name} <> 0" for name in windows))

@@ -17,7 +17,7 @@ from playtally.operators.stacking import stack
 from playtally.sources.purchases import server_purchases
 from playtally.sources.tables import APP_INSTALLS, BLOCKLIST, PAYMENTS, SERVER_EVENTS
 from playtally.sources.warehouse import Warehouse
-from playtally.storage.scratch import output_folder
+from playtally.storage.scratch import cached, output_folder
 from playtally.storage.versioned import VersionedTable
 from playtally.streaming.ledger import Ledger
 from playtally.streaming.sinks import parquet_sink, run_sinks, totals_sink
@@ -138,8 +138,9 @@ def stream_install_payments(
         reach = for_each(batch.select("event_day").distinct(), "shift", shifts)
         known = ledger.on_days_of(reach.selectExpr("event_day + shift AS event_day"))
         fresh = ledger.record(batch, batch_id)
-        pairs = [_pair_up(fresh, stack([known, fresh])), _pair_up(known, fresh)]
-        matches.record(stack(pairs), batch_id)
+        pairs = stack([_pair_up(fresh, stack([known, fresh])), _pair_up(known, fresh)])
+        with cached(pairs):
+            matches.record(pairs, batch_id)
 
     installs = warehouse.stream(APP_INSTALLS, files_per_batch).select(*PLAYER, "first_seen")
     payments = warehouse.stream(PAYMENTS, files_per_batch).where("amount_paid > 0")

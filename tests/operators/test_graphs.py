@@ -17,9 +17,9 @@ EDGES = CHAIN + RING + STAR + TANGLE
 
 
 def test_components_of_chains_rings_and_hubs(frame):
-    noise = [(5, 5), (9000, 9000), (1, 0), (None, 3)]
+    edges = frame("a bigint, b bigint", [*EDGES, (5, 5), (9000, 9000), (1, 0), (None, 3)])
     found = defaultdict(list)
-    for node, component in rows_of(connected_components(frame("a bigint, b bigint", EDGES + noise))):
+    for node, component in rows_of(connected_components(edges)):
         found[component].append(node)
     assert sorted(found.values()) == sorted(map(sorted, groups(EDGES)))
     assert all(component in nodes for component, nodes in found.items())

@@ -12,10 +12,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from playtally.periods import DayRange
-from playtally.sources.tables import ALL_TABLES, Table
+from playtally.sources.tables import APP_DAILY_METRICS, CARD_SOURCES, Table
 
 Row = Mapping[str, Any]
 
+ALL_TABLES = (*CARD_SOURCES, APP_DAILY_METRICS)
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -39,6 +39,7 @@ QUERIES = {
     bookings.blocklist_impact: revenue.BLOCKLIST_IMPACT_SQL,
     payers.top_payers: revenue.TOP_PAYERS_SQL,
     payers.spend_concentration: revenue.SPEND_CONCENTRATION_SQL,
+    payers.bookings_bridge: revenue.BOOKINGS_BRIDGE_SQL,
     ads.ad_revenue_attribution: revenue.AD_REVENUE_ATTRIBUTION_SQL,
     ads.ad_vendor_yield: revenue.AD_VENDOR_YIELD_SQL,
     ads.ad_revenue_by_country: revenue.AD_REVENUE_BY_COUNTRY_SQL,

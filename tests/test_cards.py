@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from playtally.periods import DayRange
-from playtally.plans.cards import queries, specs, sql
+from playtally.plans.cards import history, queries, specs, sql
 from playtally.plans.cards.build import build_cards
 from playtally.sources.warehouse import Warehouse
 from tests.support.comparing import assert_matches_sql, rows_of
@@ -26,6 +26,10 @@ SINGLE_CARDS = {
     queries.card_duels: sql.CARD_DUELS_SQL,
     queries.card_spin_slots: sql.CARD_SPIN_SLOTS_SQL,
 }
+HISTORY_REPORTS = {
+    history.kpi_monthly_summary: sql.KPI_MONTHLY_SUMMARY_SQL,
+    history.kpi_repeat_inflation: sql.KPI_REPEAT_INFLATION_SQL,
+}
 
 
 def test_all_cards_match_sql(spark, source):
@@ -37,6 +41,11 @@ def test_each_card_alone_matches_sql(spark, odd_source, card):
     assert_matches_sql(card(spark, odd_source), odd_source, SINGLE_CARDS[card])
 
 
+@pytest.mark.parametrize("report", HISTORY_REPORTS)
+def test_reports_over_all_history_match_sql(spark, odd_source, report):
+    assert_matches_sql(report(spark, odd_source), odd_source, HISTORY_REPORTS[report])
+
+
 def test_the_days_move_with_the_run_time(spark, odd_source):
     cards = queries.kpi_cards(spark, odd_source, run_time=datetime(2024, 3, 12))
     assert_matches_sql(cards, odd_source, sql.cards_sql("2024-03-09", "2024-03-11"))

@@ -23,7 +23,8 @@ def test_a_refresh_can_be_run_and_its_table_exported(spark, odd_source, target,
     export = str(tmp_path / "export")
     assert main(refresh(odd_source, target)) == 0
     assert main(["read_published", "--source", target, "--output", export]) == 0
-    assert_matches_sql(spark.read.parquet(export).drop("run_day"), odd_source, DAILY_KPI_REFRESH_SQL)
+    exported = spark.read.parquet(export).drop("run_day")
+    assert_matches_sql(exported, odd_source, DAILY_KPI_REFRESH_SQL)
     assert main(["read_published", "--source", target, "--output", export]) == 1
 
 

@@ -5,7 +5,12 @@ import pytest
 
 from playtally.jobs import sql
 from playtally.jobs.kpi_table import KpiTable
-from playtally.jobs.refresh import daily_kpi_refresh, kpi_backfill, kpi_refresh_catch_up
+from playtally.jobs.refresh import (
+    daily_kpi_refresh,
+    kpi_backfill,
+    kpi_refresh_catch_up,
+    kpi_refresh_preview,
+)
 from playtally.jobs.report import daily_kpi_report
 from playtally.jobs.upsert import kpi_upsert
 from playtally.periods import DayRange
@@ -46,6 +51,12 @@ def test_a_stopped_refresh_changes_nothing_and_a_repeat_adds_nothing(
         assert_matches_sql(published, odd_source, sql.DAILY_KPI_REFRESH_SQL)
 
 
+def test_a_preview_lists_the_changes_and_makes_none(spark, odd_source, target, open_table):
+    preview = kpi_refresh_preview(spark, odd_source, target=target)
+    assert_matches_sql(preview, odd_source, sql.KPI_REFRESH_PREVIEW_SQL)
+    assert open_table().version == 0
+
+
 def test_a_stopped_catch_up_resumes_at_the_first_unfinished_run(
     spark, odd_source, target, open_table
 ):

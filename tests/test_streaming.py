@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from playtally.sources.tables import (
-    ALL_TABLES,
     APP_INSTALLS,
     BLOCKLIST,
     MOBILE_ACTIVITY,
@@ -20,7 +19,7 @@ from playtally.storage.versioned import VersionedTable
 from playtally.streaming import activity, bookings, dashboards, sql
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.failures import stopped_at
-from tests.support.warehouses import arrow_table, read_table
+from tests.support.warehouses import ALL_TABLES, arrow_table, read_table
 
 DAY = date(2024, 4, 10)
 PAYMENT = {"payment_id": 1, "app": "Casino", "event_day": DAY, "amount_paid": Decimal("2.00")}

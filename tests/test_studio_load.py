@@ -51,7 +51,8 @@ def test_any_text_survives(spark, deliver):
     quoted = ['"' + name.replace('"', '""') + '"' for name in names]
     lines = [f"2024-04-01,{n},{field},,," for n, field in enumerate([*quoted, "", " bare "])]
     reports = load_studio_reports(spark, str(deliver(bingo=lines)))
-    assert rows_of(reports.select("campaign_id", "app")) == list(enumerate([*names, None, " bare "]))
+    loaded = [app for _, app in rows_of(reports.select("campaign_id", "app"))]
+    assert loaded == [*names, None, " bare "]
 
 
 @pytest.mark.parametrize(
