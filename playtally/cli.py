@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from playtally.commands import COMMANDS
 from playtally.session import build_session
+from playtally.storage.files import Location
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +79,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
     try:
-        result = command(build_session(f"playtally {command.__name__}"), **arguments)
+        spark = build_session(f"playtally {command.__name__}")
+        if output is not None and Location(spark, output).exists():
+            raise FileExistsError(f"the output folder {output} is already there")
+        result = command(spark, **arguments)
         if output is None:
             result.show(_PREVIEW_ROWS)
         else:

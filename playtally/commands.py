@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.jobs import (
     activity_stage,
     incremental,
+    preview,
     profiles,
     purchase_validation,
     refresh,
@@ -38,7 +39,7 @@ def read_published(spark: SparkSession, source: str, *, version: int | None = No
 COMMANDS = (
     read_published,
     refresh.daily_kpi_refresh,
-    refresh.kpi_refresh_preview,
+    preview.kpi_refresh_preview,
     refresh.kpi_refresh_catch_up,
     refresh.kpi_backfill,
     upsert.kpi_upsert,

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 USER_ID_LENGTH = 80
 # What a device sends instead of its id when tracking is switched off.
 PLACEHOLDER_DEVICE = "00000000-0000-0000-0000-000000000000"
-UNKNOWN = "unknown"
 
 # The columns that identify a player of a mobile app.
 PLAYER = ["app", "synthetic_id"]
@@ -29,13 +28,3 @@ def device_or_account() -> Column:
         F.concat(F.lit("d:"), F.col("synthetic_id")),
         F.concat(F.lit("u:"), F.col("user_id").cast("string")),
     )
-
-
-def or_unknown(name: str) -> Column:
-    """A text column under its own name, with 'unknown' in place of null."""
-    return F.coalesce(F.col(name), F.lit(UNKNOWN)).alias(name)
-
-
-def all_known(*names: str) -> Column:
-    """Whether none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))

@@ -1,4 +1,4 @@
-"""Exact money arithmetic. Amounts stay decimal, so sums do not depend on the order of rows."""
+"""Sums and ratios. Money stays decimal, so a sum does not depend on the order of its rows."""
 
 from __future__ import annotations
 

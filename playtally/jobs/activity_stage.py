@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playtally.periods import DEFAULT_RUN_TIME, activity_window
+from playtally.functions.masks import day_mask
+from playtally.functions.nulls import all_known
+from playtally.periods import DEFAULT_RUN_TIME, DayRange, activity_window
 from playtally.sources.activity import activity_events
 from playtally.sources.warehouse import Warehouse
-from playtally.storage.scratch import output_folder
+from playtally.storage.files import Location
+from playtally.storage.scratch import output_folder, stage
 from playtally.storage.versioned import VersionedTable
 
 
@@ -28,3 +33,28 @@ def activity_union(
     table = VersionedTable(output_folder(spark, target))
     table.replace(events.select("app", "event_day", "user_id").distinct())
     return table.read()
+
+
+def stage_for_runs(
+    warehouse: Warehouse, visible: Mapping[datetime, Column], folder: Location
+) -> dict[datetime, DataFrame]:
+    """Store the activity for all cards of one or more runs, as one row per app and user.
+
+    `visible` says for each run time which rows that run sees. The feeds are scanned once, and
+    each run gets its own column with the mask of a user's days in its activity window.
+    """
+    windows = {run_time: activity_window(run_time) for run_time in visible}
+    names = {run_time: f"days_for_{run_time:%Y%m%d}" for run_time in visible}
+    masks = [
+        day_mask(F.when(seen, F.col("event_day")), windows[run_time]).alias(names[run_time])
+        for run_time, seen in visible.items()
+    ]
+    days = DayRange(windows[min(windows)].first, windows[max(windows)].last)
+    events = activity_events(warehouse.read, days).where(all_known("user_id"))
+    staged = stage(events.groupBy("app", "user_id").agg(*masks), folder)
+    return {
+        run_time: staged.selectExpr(
+            "app", "user_id", f"DATE '{window.first}' AS block_start", f"{names[run_time]} AS days"
+        )
+        for run_time, window in windows.items()
+    }

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, month_start
-from playtally.functions.ids import all_known
 from playtally.functions.money import MONEY
+from playtally.functions.nulls import all_known
 from playtally.sources.accounts import ACCOUNT
 from playtally.sources.ad_reports import current_reports
 from playtally.sources.tables import AD_REVENUE, PLAYER_LOGINS

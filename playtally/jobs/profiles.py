@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, month_start
-from playtally.functions.ids import PLAYER, all_known
+from playtally.functions.ids import PLAYER
 from playtally.functions.masks import mask_of
 from playtally.functions.money import money
+from playtally.functions.nulls import all_known
 from playtally.sources.tables import APP_INSTALLS, BLOCKLIST, MOBILE_ACTIVITY, PAYMENTS, Table
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.scratch import output_folder

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import closing
 from datetime import date, datetime, timedelta
 from itertools import dropwhile
@@ -12,27 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import wall_time, within
-from playtally.functions.ids import all_known
-from playtally.functions.masks import day_mask
-from playtally.functions.money import MONEY
-from playtally.jobs.kpi_table import KpiTable
+from playtally.jobs.activity_stage import stage_for_runs
+from playtally.kpi_table import KpiTable
 from playtally.periods import (
     DEFAULT_RUN_TIME,
     HISTORY_START,
     WEEK_DAYS,
     DayRange,
-    activity_window,
     last_complete_day,
     refresh_days,
     scheduled_run,
 )
-from playtally.plans.cards.build import KPI_KEY, build_cards
+from playtally.plans.cards.build import build_cards
 from playtally.plans.cards.specs import POKER, REELS
 from playtally.session import side_by_side
-from playtally.sources.activity import activity_events
 from playtally.sources.tables import CARD_SOURCES
 from playtally.sources.warehouse import Warehouse
-from playtally.storage.files import Location
 from playtally.storage.scratch import shared_folder, stage
 
 log = logging.getLogger(__name__)
@@ -60,47 +55,11 @@ def daily_kpi_refresh(
     warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
     table = KpiTable(warehouse, target)
     with shared_folder(spark).temporary_folder() as work:
-        activity = _stage_activity(warehouse, {run_time: F.lit(True)}, work)[run_time]
+        activity = stage_for_runs(warehouse, {run_time: F.lit(True)}, work)[run_time]
         _commit(table, run_time, build_cards(warehouse, refresh_days(run_time), activity=activity))
     return table.metrics()
 
 
-def kpi_refresh_preview(
-    spark: SparkSession,
-    source: str,
-    *,
-    target: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-) -> DataFrame:
-    """Show what a refresh would do to each day and app, without publishing anything.
-
-    The `change` is 'added', 'replaced', or 'dropped' for stored rows that no card would replace.
-    """
-    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
-    bookings = F.col("transactional_bookings")
-    removed = (
-        KpiTable(warehouse, target)
-        .rows()
-        .where(_removed_by_refresh(run_time))
-        .groupBy(*KPI_KEY)
-        .agg(
-            F.count("*").alias("rows_before"),
-            F.sum(bookings).cast(MONEY).alias("bookings_before"),
-        )
-    )
-    cards = build_cards(warehouse, refresh_days(run_time))
-    change = (
-        F.when(F.col("rows_before") == 0, "added")
-        .when(F.isnull("bookings_after"), "dropped")
-        .otherwise("replaced")
-    )
-    return (
-        removed.join(cards.select(*KPI_KEY, bookings.alias("bookings_after")), KPI_KEY, "full")
-        .fillna(0, "rows_before")
-        .withColumn("change", change)
-    )
-
-
 def kpi_refresh_catch_up(
     spark: SparkSession,
     source: str,
@@ -141,7 +100,7 @@ def kpi_backfill(
     return table.metrics()
 
 
-def _removed_by_refresh(run_time: datetime) -> Column:
+def removed_by_refresh(run_time: datetime) -> Column:
     """The condition on stored KPI rows under which the refresh at `run_time` deletes them."""
     recent = F.col("event_day") >= refresh_days(run_time).first
     return recent | F.col("app_name").isin(APPS_WITHOUT_HISTORY)
@@ -151,7 +110,7 @@ def _replay(table: KpiTable, warehouse: Warehouse, run_times: Sequence[datetime]
     """A run's cards do not depend on earlier runs, so only the commits have to wait their turn."""
     with shared_folder(warehouse.spark).temporary_folder() as work:
         arrived = {time: F.col("loaded_at") <= wall_time(time) for time in run_times}
-        activity = _stage_activity(warehouse, arrived, work)
+        activity = stage_for_runs(warehouse, arrived, work)
 
         def cards_at(time: datetime) -> DataFrame:
             cards = build_cards(warehouse.as_of(time), refresh_days(time), activity=activity[time])
@@ -163,30 +122,6 @@ def _replay(table: KpiTable, warehouse: Warehouse, run_times: Sequence[datetime]
                 _commit(table, run_time, cards)
 
 
-def _stage_activity(
-    warehouse: Warehouse, visible: Mapping[datetime, Column], folder: Location
-) -> dict[datetime, DataFrame]:
-    """Store each user's active days for several runs in one scan of the feeds.
-
-    `visible` says for each run time which rows that run sees. Each run gets its own mask column.
-    """
-    windows = {run_time: activity_window(run_time) for run_time in visible}
-    names = {run_time: f"days_for_{run_time:%Y%m%d}" for run_time in visible}
-    masks = [
-        day_mask(F.when(seen, F.col("event_day")), windows[run_time]).alias(names[run_time])
-        for run_time, seen in visible.items()
-    ]
-    days = DayRange(windows[min(windows)].first, windows[max(windows)].last)
-    events = activity_events(warehouse.read, days).where(all_known("user_id"))
-    staged = stage(events.groupBy("app", "user_id").agg(*masks), folder)
-    return {
-        run_time: staged.selectExpr(
-            "app", "user_id", f"DATE '{window.first}' AS block_start", f"{names[run_time]} AS days"
-        )
-        for run_time, window in windows.items()
-    }
-
-
 def _commit(table: KpiTable, run_time: datetime, cards: DataFrame) -> None:
-    table.replace_where(_removed_by_refresh(run_time), cards, run_time.date())
+    table.replace_where(removed_by_refresh(run_time), cards, run_time.date())
     log.info("committed the run of %s to %s", run_time, table.location.uri)

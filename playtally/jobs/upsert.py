@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.ids import all_known
-from playtally.jobs.kpi_table import KpiTable, written_by
+from playtally.functions.nulls import all_known
+from playtally.kpi_table import KpiTable, written_by
 from playtally.operators.merging import greatest_per_key, require_unique, upsert
 from playtally.periods import DEFAULT_RUN_TIME, refresh_days
 from playtally.plans.cards.build import KPI_KEY, KPIS, build_cards

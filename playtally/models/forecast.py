@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.ids import all_known
+from playtally.functions.nulls import all_known
 from playtally.functions.regression import weighted_line
 from playtally.operators.trailing import daily_counts
 from playtally.periods import DEFAULT_RUN_TIME, HISTORY_START, DayRange, last_complete_day

@@ -31,19 +31,16 @@ def player_segments(
     """
     days = DayRange.ending(last_complete_day(run_time), MONTH_DAYS)
     players = stage(_behaviour(Warehouse(spark, source), days))
-    placed = players.withColumn("point", _standardized_point(players))
-    # Most players share their point with others, so k-means runs on weighted distinct points.
-    points = stage(placed.groupBy("point").count())
-    if points.count() < 2:
+    coordinates = _standardized_coordinates(players)
+    if not coordinates:
         return players.withColumn("segment", F.lit(0))
 
-    features = array_to_vector(F.col("point"))
-    k_means = KMeans(k=SEGMENTS, weightCol="count", seed=_SEED, maxIter=100, tol=1e-2)
-    model = k_means.fit(points.withColumn("features", features))
+    points = players.withColumn("features", array_to_vector(F.array(*coordinates)))
+    model = KMeans(k=SEGMENTS, seed=_SEED, maxIter=100, tol=1e-2).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    assigned = model.transform(placed.withColumn("features", features))
-    return assigned.select(*players.columns, F.get(numbers, "prediction").alias("segment"))
+    segment = F.get(numbers, "prediction").alias("segment")
+    return model.transform(points).select(*players.columns, segment)
 
 
 def _behaviour(warehouse: Warehouse, days: DayRange) -> DataFrame:
@@ -62,13 +59,12 @@ def _behaviour(warehouse: Warehouse, days: DayRange) -> DataFrame:
     )
 
 
-def _standardized_point(players: DataFrame) -> Column:
-    """The coordinates with mean 0 and deviation 1; one that never varies is 0 throughout."""
+def _standardized_coordinates(players: DataFrame) -> list[Column]:
+    """The coordinates with mean 0 and deviation 1, without any in which all players are alike."""
     values = [F.expr(coordinate) for coordinate in _COORDINATES]
     moments = players.agg(*(F.struct(F.avg(v), F.stddev_pop(v)) for v in values)).first()
-    return F.array(
-        *(
-            (value - mean) / deviation if deviation else F.lit(0.0)
-            for value, (mean, deviation) in zip(values, moments, strict=True)
-        )
-    )
+    return [
+        (value - mean) / deviation
+        for value, (mean, deviation) in zip(values, moments, strict=True)
+        if deviation
+    ]

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, micros, micros_between, week_start
-from playtally.functions.ids import PLAYER, all_known
+from playtally.functions.ids import PLAYER
 from playtally.functions.money import money_sum, ratio
+from playtally.functions.nulls import all_known
 from playtally.operators.ranking import exact_median
 from playtally.operators.skew import salted_join
 from playtally.operators.spines import for_each

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.ids import all_known, device_or_account, or_unknown
+from playtally.functions.ids import device_or_account
+from playtally.functions.nulls import all_known, or_unknown
 from playtally.sources.tables import APP_INSTALLS, PLAYER_LOGINS
 from playtally.sources.warehouse import Warehouse
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, month_start, week_start
-from playtally.functions.ids import PLAYER, all_known
+from playtally.functions.ids import PLAYER
 from playtally.functions.money import count_sum, money, money_sum, ratio
+from playtally.functions.nulls import all_known
 from playtally.operators.asof import asof_join
 from playtally.operators.spines import for_each
 from playtally.sources.players import player_installs

@@ -141,13 +141,10 @@ class FirstLogins(Measure):
             & F.col("user_id").isNotNull()
             & (date_of("login_time") <= inputs.days.last)
         )
-        login_day = _pack(cells, lambda m: f"CASE WHEN {m.where} THEN date(login_time) END")
-        first_days = (
-            _unpack(logins.select("user_id", login_day))
-            .groupBy("app_name", "kpi", "user_id")
-            .agg(F.min("value").alias("event_day"))
-        )
-        yield _count_rows(first_days.where(within(F.col("event_day"), inputs.days)))
+        first_day = _pack(cells, lambda m: f"date(min(login_time) FILTER (WHERE {m.where}))")
+        accounts = _unpack(logins.groupBy("user_id").agg(first_day))
+        newcomers = accounts.where(within(F.col("value"), inputs.days))
+        yield _count_rows(newcomers.withColumnRenamed("value", "event_day"))
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_start
-from playtally.functions.ids import all_known, or_unknown
 from playtally.functions.masks import day_mask, mask_of
 from playtally.functions.money import ratio
+from playtally.functions.nulls import all_known, or_unknown
 from playtally.operators.spines import for_each
 from playtally.operators.trailing import block_masks, count_days, trailing_counts
 from playtally.periods import DEFAULT_RUN_TIME, MONTH_DAYS, WEEK_DAYS, DayRange, last_complete_day

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.ids import all_known
+from playtally.functions.nulls import all_known
 from playtally.operators.sessions import sessionize
 from playtally.sources.tables import WEB_EVENTS
 from playtally.sources.warehouse import Warehouse

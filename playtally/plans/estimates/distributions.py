@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.ids import all_known
+from playtally.functions.nulls import all_known
 from playtally.operators.stacking import stack
 from playtally.plans.revenue.payers import APP_MONTH, payer_totals
 from playtally.sources.activity import USER_COLUMNS

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import week_start
-from playtally.functions.ids import all_known, cut_id
+from playtally.functions.ids import cut_id
+from playtally.functions.nulls import all_known
 from playtally.operators.spines import for_each
 from playtally.periods import MONTH_DAYS, WEEK_DAYS
 from playtally.sources.activity import ACTIVITY_APPS, activity_events

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_start
-from playtally.functions.ids import all_known
+from playtally.functions.nulls import all_known
 from playtally.operators.components import connected_components
 from playtally.operators.skew import salted_join
 from playtally.operators.stacking import stack

@@ -7,8 +7,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.ids import all_known, cut_id
+from playtally.functions.ids import cut_id
 from playtally.functions.money import money_sum
+from playtally.functions.nulls import all_known
+from playtally.kpi_table import KpiTable
 from playtally.operators.spines import calendar_days_from
 from playtally.periods import (
     DEFAULT_RUN_TIME,
@@ -21,24 +23,24 @@ from playtally.periods import (
 from playtally.plans.cards.build import KPI_KEY, KPIS
 from playtally.plans.quality.feeds import days_until_seen
 from playtally.sources.players import player_activity
-from playtally.sources.tables import APP_DAILY_METRICS, PAYMENTS
+from playtally.sources.tables import PAYMENTS
 from playtally.sources.warehouse import Warehouse
 
 
 def kpi_table_audit(
-    spark: SparkSession, source: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """List what failed or repeated runs have left in the warehouse's KPI table before a run."""
-    warehouse = Warehouse(spark, source)
-    return audit_kpis(warehouse.read(APP_DAILY_METRICS), warehouse.calendar(), run_time)
-
-
-def audit_kpis(stored: DataFrame, calendar: DataFrame, run_time: datetime) -> DataFrame:
-    """One row per defective key of a KPI table that the run at `run_time` is about to refresh.
+    """List the defective keys that failed or repeated runs have left in the KPI table.
 
     The `finding` is 'no_key', 'future', 'conflict' (rows that disagree), 'repeated' (rows that
     agree) or 'missing': a calendar day since the app's first that earlier runs should have filled.
     """
+    warehouse = Warehouse(spark, source)
+    stored, calendar = KpiTable(warehouse, target).metrics(), warehouse.calendar()
     finding = (
         F.when(~all_known(*KPI_KEY), "no_key")
         .when(F.col("event_day") >= run_time.date(), "future")

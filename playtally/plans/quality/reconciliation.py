@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_start
-from playtally.functions.ids import PLAYER, all_known
+from playtally.functions.ids import PLAYER
 from playtally.functions.money import count_sum, money_sum
+from playtally.functions.nulls import all_known
 from playtally.sources.players import install_days, player_activity
 from playtally.sources.purchases import SERVER_APP, server_purchases
 from playtally.sources.tables import PAYMENTS, PLAYER_LOGINS, SERVER_EVENTS, STUDIO_REPORTS

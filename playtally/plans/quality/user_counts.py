@@ -7,7 +7,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.ids import USER_ID_LENGTH, cut_id, or_unknown
+from playtally.functions.ids import USER_ID_LENGTH, cut_id
+from playtally.functions.nulls import or_unknown
 from playtally.operators.spines import with_weekday_history
 from playtally.operators.stacking import stack
 from playtally.operators.trailing import daily_counts

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import week_start
-from playtally.functions.ids import UNKNOWN, all_known, or_unknown
 from playtally.functions.money import count_sum, money_sum, ratio
+from playtally.functions.nulls import UNKNOWN, all_known, or_unknown
 from playtally.operators.trailing import daily_counts
 from playtally.plans.cards.measures import Total
 from playtally.plans.cards.specs import ALL_CARDS, BOOKED_VENDOR, CASINO, SOLITAIRE, Card

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_start
-from playtally.functions.ids import all_known, cut_id
+from playtally.functions.ids import cut_id
 from playtally.functions.money import count_sum, money, money_sum, ratio
+from playtally.functions.nulls import all_known
 from playtally.operators.exclusion import mark_allowed
 from playtally.operators.spines import calendar_days_from
 from playtally.operators.stacking import stack

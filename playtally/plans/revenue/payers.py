@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_start
-from playtally.functions.ids import all_known, device_or_account
+from playtally.functions.ids import device_or_account
 from playtally.functions.money import money, money_sum, ratio
+from playtally.functions.nulls import all_known
 from playtally.operators.ranking import leaders, ranks_of, values_at_ranks
 from playtally.periods import DEFAULT_RUN_TIME
 from playtally.sources.tables import PAYMENTS

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.ids import all_known
+from playtally.functions.nulls import all_known
 from playtally.sources.tables import PLAYER_LOGINS
 from playtally.sources.warehouse import Warehouse
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, within
-from playtally.functions.ids import PLAYER, all_known, or_unknown
+from playtally.functions.ids import PLAYER
 from playtally.functions.masks import moved
+from playtally.functions.nulls import all_known, or_unknown
 from playtally.operators.trailing import block_masks
 from playtally.periods import DayRange
 from playtally.sources.tables import APP_INSTALLS, MOBILE_ACTIVITY, PAYMENTS

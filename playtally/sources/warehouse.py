@@ -71,7 +71,8 @@ class Warehouse:
         if Location(self.spark, path).is_file():
             # The file source takes a single file only in the form of a pattern.
             path = f"{self.location}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(table.ddl)
+        # By default Spark ignores a file that was modified a week before the newest it has seen.
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of
-from playtally.functions.ids import PLAYER, all_known
+from playtally.functions.ids import PLAYER
+from playtally.functions.nulls import all_known
 from playtally.operators.stacking import stack
 from playtally.operators.trailing import block_masks, count_days, covered
 from playtally.periods import DEFAULT_RUN_TIME, MONTH_DAYS, last_complete_day
@@ -66,8 +67,7 @@ def stream_trailing_mau(
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
         masks = covered(block_masks(batch, ACCOUNT), ACCOUNT, windows)
-        blocks_reached = covered(block_masks(batch, []), [], windows)
-        counted = ledger.on_days_of(blocks_reached).withColumn("stored", F.lit(True))
+        counted = ledger.candidates(masks, ACCOUNT).withColumn("stored", F.lit(True))
         uncounted = [
             F.expr(f"bit_or({name}) & ~bit_or(if(stored, {name}, 0))").alias(name)
             for name in windows
@@ -109,15 +109,11 @@ def stream_first_seen_installs(
     totals = VersionedTable(folder, "app string, first_day date, installs bigint")
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        earliest = batch.groupBy(*PLAYER).agg(F.min("event_day").alias("first_day"))
-        counted = (
-            ledger.read()
-            .join(earliest, PLAYER, "left_semi")
+        moves = (
+            stack([batch, ledger.candidates_of_any_day(batch, PLAYER)])
             .groupBy(*PLAYER)
-            .agg(F.min("first_day").alias("counted_on"))
-        )
-        moves = earliest.join(counted, PLAYER, "left").where(
-            "counted_on IS NULL OR first_day < counted_on"
+            .agg(F.min("event_day").alias("first_day"), F.min("first_day").alias("counted_on"))
+            .where("counted_on IS NULL OR first_day < counted_on")
         )
         return (
             ledger.append(moves, batch_id)

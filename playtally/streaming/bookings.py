@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, time_slot
-from playtally.functions.ids import PLACEHOLDER_DEVICE, PLAYER, all_known
+from playtally.functions.ids import PLACEHOLDER_DEVICE, PLAYER
 from playtally.functions.money import MONEY
+from playtally.functions.nulls import all_known
 from playtally.operators.exclusion import mark_allowed
 from playtally.operators.skew import salted_join
 from playtally.operators.spines import for_each
@@ -135,8 +136,8 @@ def stream_install_payments(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         shifts = range(-MATCH_WINDOW.days, MATCH_WINDOW.days + 1)
-        reach = for_each(batch.select("event_day").distinct(), "shift", shifts)
-        known = ledger.on_days_of(reach.selectExpr("event_day + shift AS event_day"))
+        reach = for_each(batch, "days", shifts).withColumn("event_day", F.expr("event_day + days"))
+        known = ledger.candidates(reach, PLAYER)
         fresh = ledger.record(batch, batch_id)
         pairs = stack([_pair_up(fresh, stack([known, fresh])), _pair_up(known, fresh)])
         with cached(pairs):

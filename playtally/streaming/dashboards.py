@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, hour_start
-from playtally.functions.ids import all_known, cut_id
+from playtally.functions.ids import cut_id
 from playtally.functions.money import MONEY, money_sum
+from playtally.functions.nulls import all_known
 from playtally.operators.stacking import stack
 from playtally.plans.cards.specs import MOBILE_APPS
 from playtally.sources.tables import APP_INSTALLS, MOBILE_ACTIVITY, PAYMENTS, WEB_EVENTS, Table

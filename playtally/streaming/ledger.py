@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,9 @@ from playtally.functions.dates import month_start
 from playtally.operators.stacking import stack
 from playtally.storage.files import Location
 
+# At most this many rows of a batch are broadcast, as one 8-byte hash each.
+MOST_BROADCAST_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -28,13 +34,26 @@ class Ledger:
         """All rows."""
         return self.location.read_parquet(self._months(), self.schema)
 
-    def on_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that occur in `rows`. Other months are not even listed."""
-        stored = self._months()
-        days = [row[0] for row in rows.select(self.day).distinct().collect()] if stored else []
-        touched = {f"month={day.replace(day=1)}" for day in days}.intersection(stored)
-        months = self.location.read_parquet(sorted(touched), self.schema)
-        return months.where(F.col(self.day).isin(days))
+    def candidates(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Stored rows that include all those sharing their day and `keys` with one of `rows`.
+
+        Only the days in `rows` are read. Late rows touch many days with a few rows each, so such
+        sparse days are sifted in the scan, and just the busy days are returned whole.
+        """
+        if not self._months():
+            return self.read()
+        sizes = dict(rows.groupBy(self.day).count().collect())
+        days = sorted(sizes, key=sizes.get)
+        fitting = sum(total <= MOST_BROADCAST_ROWS for total in accumulate(map(sizes.get, days)))
+        sparse, busy = days[:fitting], days[fitting:]
+        sifted = _sifted(self._on(sparse), rows.where(F.col(self.day).isin(sparse)), keys)
+        return stack([sifted, self._on(busy)])
+
+    def candidates_of_any_day(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Stored rows that include all those sharing their `keys` with one of `rows`."""
+        if self._months() and rows.count() <= MOST_BROADCAST_ROWS:
+            return _sifted(self.read(), rows, keys)
+        return self.read()
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add rows that are not stored yet. Returns what all attempts at the batch have added."""
@@ -54,7 +73,7 @@ class Ledger:
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store each distinct row once, and return those that this batch was the first to bring."""
         unseen = (
-            stack([rows, self.on_days_of(rows).withColumn("stored", F.lit(True))])
+            stack([rows, self.candidates(rows, rows.columns).withColumn("stored", F.lit(True))])
             .groupBy(*rows.columns)
             .agg(F.count("stored").alias("stored"))
             .where("stored = 0")
@@ -62,5 +81,16 @@ class Ledger:
         )
         return self.append(unseen, batch_id)
 
+    def _on(self, days: Collection[date]) -> DataFrame:
+        months = {f"month={day.replace(day=1)}" for day in days}.intersection(self._months())
+        stored = self.location.read_parquet(sorted(months), self.schema)
+        return stored.where(F.col(self.day).isin(days))
+
     def _months(self) -> list[str]:
         return self.location.names("month=*")
+
+
+def _sifted(stored: DataFrame, few_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys hash like those of `few_rows`, found without a shuffle."""
+    hashes = F.broadcast(few_rows.select(F.xxhash64(*keys).alias("key_hash")).distinct())
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")

@@ -17,7 +17,7 @@ from tests.support.warehouses import Row
 
 _LONG_ID = "é" * 79 + "😀"
 _ODD_IDS = [
-    *(None, "", " ", "D1", "d1 ", "￮", "😀", "7", "u:7"),
+    *(None, "", " ", "D1", "d1\u00a0", "\uffee", "😀", "7", "u:7"),
     *(_LONG_ID[:-1], _LONG_ID, _LONG_ID + "a", _LONG_ID + "b"),
     *(PLACEHOLDER_DEVICE, PLACEHOLDER_DEVICE, f"ios:{PLACEHOLDER_DEVICE}"),
 ]

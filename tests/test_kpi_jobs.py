@@ -4,16 +4,13 @@ from datetime import date, datetime
 import pytest
 
 from playtally.jobs import sql
-from playtally.jobs.kpi_table import KpiTable
-from playtally.jobs.refresh import (
-    daily_kpi_refresh,
-    kpi_backfill,
-    kpi_refresh_catch_up,
-    kpi_refresh_preview,
-)
+from playtally.jobs.preview import kpi_refresh_preview
+from playtally.jobs.refresh import daily_kpi_refresh, kpi_backfill, kpi_refresh_catch_up
 from playtally.jobs.report import daily_kpi_report
 from playtally.jobs.upsert import kpi_upsert
+from playtally.kpi_table import KpiTable
 from playtally.periods import DayRange
+from playtally.plans.quality.published import kpi_table_audit
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.files import Location
 from playtally.storage.versioned import VersionedTable
@@ -83,7 +80,7 @@ def test_a_backfill_may_be_done_in_overlapping_pieces_in_any_order(spark, odd_so
     assert_matches_sql(published, odd_source, sql.KPI_BACKFILL_SQL)
 
 
-def test_an_upsert_quarantines_keyless_rows_once(spark, odd_source, target, open_table):
+def test_an_upsert_repairs_keys_and_quarantines_once(spark, odd_source, target, open_table):
     with stopped_at(KpiTable, "publish"):
         kpi_upsert(spark, odd_source, target=target)
     merged = kpi_upsert(spark, odd_source, target=target)
@@ -92,6 +89,9 @@ def test_an_upsert_quarantines_keyless_rows_once(spark, odd_source, target, open
     again = kpi_upsert(spark, odd_source, target=target)
     assert again.where("action = 'inserted'").isEmpty()
     assert rows_of(open_table().metrics()) == rows_of(merged.drop("action"))
+    findings = kpi_table_audit(spark, odd_source, target=target).select("finding").distinct()
+    assert rows_of(findings) == [("future",), ("missing",)]
+
     quarantine = VersionedTable(Location(spark, target) / "quarantine").read().drop("run_day")
     keyless = "FROM app_daily_metrics WHERE event_day IS NULL OR app_name IS NULL"
     assert_matches_sql(quarantine, odd_source, keyless)

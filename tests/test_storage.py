@@ -106,8 +106,20 @@ def test_a_replayed_batch_completes_a_half_written_one(frame, location):
     assert rows_of(ledger.read()) == batch
 
 
-def test_a_ledger_lookup_opens_only_the_months_in_question(frame, location):
+@pytest.mark.parametrize(
+    ("most_broadcast", "found"),
+    [(3, ["a", "c"]), (2, ["a", "c", "d"]), (0, ["a", "b", "c", "d"])],
+    ids=["all days sifted", "busy day whole", "all days whole"],
+)
+def test_a_ledger_lookup_reads_only_the_days_in_question(
+    frame, location, monkeypatch, most_broadcast, found
+):
+    monkeypatch.setattr("playtally.streaming.ledger.MOST_BROADCAST_ROWS", most_broadcast)
+    sparse, busy, other = (FEBRUARY.replace(day=day) for day in (1, 2, 3))
     ledger = Ledger(location, ENTRY)
-    ledger.record(frame(ENTRY, [("a", JANUARY), ("a", FEBRUARY)]), 0)
-    [file] = ledger.on_days_of(frame(ENTRY, [("b", FEBRUARY)])).inputFiles()
-    assert "month=2024-02-01" in file
+    stored = [("a", sparse), ("b", sparse), ("c", busy), ("d", busy), ("a", other), ("a", JANUARY)]
+    ledger.record(frame(ENTRY, stored), 0)
+
+    candidates = ledger.candidates(frame(ENTRY, [("a", sparse), ("c", busy), ("x", busy)]), ["id"])
+    assert [id for id, _ in rows_of(candidates)] == found
+    assert all("month=2024-02-01" in file for file in candidates.inputFiles())

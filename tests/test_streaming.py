@@ -1,3 +1,4 @@
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
@@ -54,7 +55,9 @@ class Arrivals:
 
     def deliver(self, table, rows):
         content = arrow_table(table, rows) if isinstance(rows, list) else rows
-        pq.write_table(content, f"{self.source}/{table.name}.parquet/{next(self._numbers)}.parquet")
+        file = f"{self.source}/{table.name}.parquet/{next(self._numbers)}.parquet"
+        pq.write_table(content, file)
+        return file
 
 
 @pytest.fixture
@@ -124,6 +127,14 @@ def test_an_install_finds_payments_that_came_before_it(spark, arrivals, target):
     assert rows_of(matches.select("seconds_to_pay")) == [(0,), (7 * 24 * 3600 - 1,)]
 
 
+def test_a_file_written_long_before_it_arrives_is_read(spark, arrivals, target):
+    arrivals.deliver(PAYMENTS, [PAYMENT])
+    bookings.stream_bookings_once(spark, arrivals.source, target=target)
+    os.utime(arrivals.deliver(PAYMENTS, [PAYMENT, {**PAYMENT, "payment_id": 2}]), (1, 1))
+    totals = bookings.stream_bookings_once(spark, arrivals.source, target=target)
+    assert rows_of(totals) == [("Casino", DAY, 2, 0, 4)]
+
+
 def test_a_new_blocklist_entry_holds_back_later_purchases(spark, arrivals, target):
     purchase = {"event_day": DAY, "event_type_id": 10, "attr9": "3", "attr24": "a"}
     for listed in ("someone else", "a"):
