@@ -53,18 +53,17 @@ def first_seen_merge(spark: SparkSession, source: str, *, target: str | None = N
     table = VersionedTable(output_folder(spark, target), _ACCOUNTS_SCHEMA)
 
     def prepare(logins: DataFrame) -> DataFrame:
-        sightings = logins.where(all_known("user_id", "login_time")).selectExpr(
-            "load_month",
-            *ACCOUNT,
-            "login_time AS first_login",
-            "date(login_time) AS last_day",
-            "platform AS first_platform",
+        return (
+            logins.where(all_known("user_id", "login_time"))
+            .groupBy("load_month", *ACCOUNT, F.col("platform").alias("first_platform"))
+            .agg(
+                F.min("login_time").alias("first_login"),
+                F.max("login_time").cast("date").alias("last_day"),
+            )
         )
-        return _first_and_last(sightings, "load_month", *ACCOUNT)
 
     def merge(batch: _Batch) -> None:
-        sightings = table.read().unionByName(batch.rows)
-        table.replace(_first_and_last(sightings, *ACCOUNT), batch.progress)
+        table.replace(_first_and_last(table.read().unionByName(batch.rows)), batch.progress)
 
     _merge_pending(Warehouse(spark, source).read(PLAYER_LOGINS), table, prepare, merge)
     return table.read().select(
@@ -124,11 +123,11 @@ def _merge_pending(
             log.info("merged %d rows loaded in the month of %s", size, month)
 
 
-def _first_and_last(sightings: DataFrame, *keys: str) -> DataFrame:
+def _first_and_last(sightings: DataFrame) -> DataFrame:
     # Among simultaneous logins, one that names its platform comes first.
     earliest = F.struct("first_login", F.isnull("first_platform"), "first_platform")
     return (
-        sightings.groupBy(*keys)
+        sightings.groupBy(*ACCOUNT)
         .agg(F.min(earliest).alias("first"), F.max("last_day").alias("last_day"))
-        .select(*keys, "first.first_login", "last_day", "first.first_platform")
+        .select(*ACCOUNT, "first.first_login", "last_day", "first.first_platform")
     )

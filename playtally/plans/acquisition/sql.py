@@ -75,14 +75,12 @@ FROM journeys GROUP BY 1, 2
 """
 
 BOOKINGS_BY_INSTALL_CHANNEL_SQL = """
-WITH credited AS (
-    SELECT *, (
-        SELECT first(coalesce(channel, 'unknown')
-                     ORDER BY first_seen DESC, coalesce(channel, 'unknown'))
-        FROM app_installs i
-        WHERE i.app = p.app AND i.synthetic_id = p.synthetic_id AND first_seen <= paid_at
-    ) AS credit
-    FROM payments p
+WITH channels AS (
+    SELECT app, synthetic_id, first_seen AS paid_at, min(coalesce(channel, 'unknown')) AS credit
+    FROM app_installs WHERE first_seen IS NOT NULL GROUP BY ALL
+),
+credited AS (
+    FROM payments ASOF LEFT JOIN channels USING (app, synthetic_id, paid_at)
     WHERE app IS NOT NULL AND synthetic_id IS NOT NULL
       AND paid_at IS NOT NULL AND amount_paid IS NOT NULL
 )

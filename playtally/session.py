@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The large aggregations are by user, and overflow the small first-level hash map at once.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column makes building large plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds jars of its own, so sessions can share a class loader and its generated code.
