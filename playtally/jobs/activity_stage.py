@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.masks import day_mask
 from playtally.functions.nulls import all_known
 from playtally.periods import DEFAULT_RUN_TIME, DayRange, activity_window
+from playtally.plans.cards.measures import StagedActivity
 from playtally.sources.activity import activity_events
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.files import Location
@@ -37,7 +38,7 @@ def activity_union(
 
 def stage_for_runs(
     warehouse: Warehouse, visible: Mapping[datetime, Column], folder: Location
-) -> dict[datetime, DataFrame]:
+) -> dict[datetime, StagedActivity]:
     """Store the activity for all cards of one or more runs, as one row per app and user.
 
     `visible` says for each run time which rows that run sees. The feeds are scanned once, and
@@ -53,8 +54,8 @@ def stage_for_runs(
     events = activity_events(warehouse.read, days).where(all_known("user_id"))
     staged = stage(events.groupBy("app", "user_id").agg(*masks), folder)
     return {
-        run_time: staged.selectExpr(
-            "app", "user_id", f"DATE '{window.first}' AS block_start", f"{names[run_time]} AS days"
+        run_time: StagedActivity(
+            staged.select("app", "user_id", F.col(names[run_time]).alias("days")), window
         )
         for run_time, window in windows.items()
     }

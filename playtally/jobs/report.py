@@ -60,5 +60,5 @@ def _write_csv(report: DataFrame, folder: Location, name: str) -> Location:
         draft = work / "report"
         report.coalesce(1).sortWithinPartitions("position").write.csv(draft.uri, header=True)
         [written] = draft.names("part-*.csv")
-        (draft / written).rename(folder / name, replace=True)
+        (draft / written).rename_over(folder / name)
     return folder / name

@@ -11,7 +11,7 @@ from playtally.functions.money import money
 from playtally.functions.text import quoted
 from playtally.operators.stacking import stack
 from playtally.periods import DayRange
-from playtally.plans.cards.measures import Cell, Inputs, Measure
+from playtally.plans.cards.measures import Cell, Inputs, Measure, StagedActivity
 from playtally.plans.cards.specs import ALL_CARDS, Card, Rows
 from playtally.sources.tables import APP_DAILY_METRICS
 from playtally.sources.warehouse import Warehouse
@@ -30,13 +30,12 @@ def build_cards(
     warehouse: Warehouse,
     days: DayRange,
     cards: Sequence[Card] = ALL_CARDS,
-    activity: DataFrame | None = None,
+    activity: StagedActivity | None = None,
 ) -> DataFrame:
     """The rows of `cards` for `days`, at most one per day and card.
 
     Every source is scanned once and reduced to daily figures. The figures and the calendar are
-    then stacked and pivoted in one small aggregation, so nothing is joined on the day. Staged
-    `activity`, if given, must begin at least 29 days before `days`.
+    then stacked and pivoted in one small aggregation, so nothing is joined on the day.
     """
     inputs = Inputs(warehouse, days, activity)
     figures = [

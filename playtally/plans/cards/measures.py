@@ -31,16 +31,26 @@ M = TypeVar("M", bound="Measure")
 
 
 @dataclass(frozen=True)
-class Inputs:
-    """What cards are computed from.
+class StagedActivity:
+    """One row per `app` and `user_id`, with the mask `days` of their active days in `window`."""
 
-    Staged `activity` has one row per app and `user_id`, with the mask `days` of all their active
-    days from `block_start` on. Without it, the activity feeds are read directly.
-    """
+    rows: DataFrame
+    window: DayRange
+
+    def masks_covering(self, days: DayRange) -> DataFrame:
+        """The rows as a single block of masks. Too short a window would undercount unnoticed."""
+        if days.first < self.window.first or days.last > self.window.last:
+            raise ValueError(f"the cards need activity in {days}, but {self.window} is staged")
+        return self.rows.withColumn("block_start", F.lit(self.window.first))
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """What cards are computed from. Without staged `activity`, the feeds are read directly."""
 
     warehouse: Warehouse
     days: DayRange
-    activity: DataFrame | None = None
+    activity: StagedActivity | None = None
 
 
 @dataclass(frozen=True)
@@ -90,14 +100,14 @@ class ActiveUsers(Measure):
 
     @classmethod
     def figures(cls, inputs: Inputs, cells: Sequence[Cell[ActiveUsers]]) -> Iterator[DataFrame]:
-        apps = sorted({cell.measure.app for cell in cells})
         windows = {f"users_{cell.measure.window}": cell.measure.window for cell in cells}
+        needed = inputs.days.reaching_back(max(windows.values()) - 1)
         if inputs.activity is None:
-            needed = inputs.days.reaching_back(max(windows.values()) - 1)
+            apps = {cell.measure.app for cell in cells}
             events = activity_events(inputs.warehouse.read, needed, apps)
             counts = trailing_counts(events, ["app"], "user_id", windows, inputs.days)
         else:
-            masks = covered_within_block(inputs.activity, windows)
+            masks = covered_within_block(inputs.activity.masks_covering(needed), windows)
             counts = count_days(masks, ["app"], windows, inputs.days)
         users = _pack(cells, lambda m: f"if(app = {quoted(m.app)}, users_{m.window}, NULL)")
         yield _unpack(counts.select("event_day", users))

@@ -62,10 +62,15 @@ class Location:
             stream.close()
         draft.rename(self)
 
-    def rename(self, destination: Location, *, replace: bool = False) -> None:
-        """Give this file another name in one step."""
+    def rename(self, destination: Location) -> None:
+        """Give this file a name that is not in use yet."""
+        if destination.exists() or not self._file_system.rename(self._path, destination._path):
+            raise FileExistsError(f"{destination.uri} already exists")
+
+    def rename_over(self, destination: Location) -> None:
+        """Make this file the content of `destination` in one step, whether or not that exists."""
         options = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.valueOf("OVERWRITE" if replace else "NONE")
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(
             self._file_system.getUri(), self._file_system.getConf()
         )

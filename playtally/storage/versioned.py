@@ -95,10 +95,10 @@ class VersionedTable:
         self, schema: StructType, folders: dict[str, str], progress: Mapping[str, Any] | None
     ) -> None:
         commit = _Commit(schema.jsonValue(), folders, {**self.progress, **(progress or {})})
-        file = self._commit_file(self.version + 1)
-        if file.exists():
-            raise ConcurrentCommit(f"{self.location.uri} has moved past version {self.version}")
-        file.create_text(json.dumps(asdict(commit)))
+        try:
+            self._commit_file(self.version + 1).create_text(json.dumps(asdict(commit)))
+        except FileExistsError as error:
+            raise ConcurrentCommit(f"{self.location.uri} is past version {self.version}") from error
         self.version += 1
         self._commit = commit
 

@@ -31,7 +31,10 @@ def stream_activity_union(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a table of who was active in which app on which day, from the three activity feeds."""
+    """Keep a table of who was active in which app on which day, from the three activity feeds.
+
+    The table is the Parquet folder `<target>/activity`, and holds each app, day and user once.
+    """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, target)
     ledger = Ledger(folder / "activity", "app string, event_day date, user_id string")
     events = activity_events(lambda table: warehouse.stream(table, files_per_batch))

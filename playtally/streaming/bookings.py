@@ -123,8 +123,9 @@ def stream_install_payments(
 ) -> DataFrame:
     """Keep a table of the payments made within seven days of an install on the same device.
 
-    Installs and payments wait in one ledger, so either may arrive first and any time late. A
-    micro-batch looks only at the week before and after the days that it brings.
+    The table is the Parquet folder `<target>/matches`. Installs and payments wait in one ledger,
+    so either may arrive first and any time late. A micro-batch looks only at the week before and
+    after the days that it brings.
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, target)
     both_sides = (

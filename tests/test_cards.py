@@ -7,6 +7,7 @@ import pytest
 from playtally.periods import DayRange
 from playtally.plans.cards import history, queries, specs, sql
 from playtally.plans.cards.build import build_cards
+from playtally.plans.cards.measures import StagedActivity
 from playtally.sources.warehouse import Warehouse
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.warehouses import write_warehouse
@@ -108,6 +109,13 @@ def test_cards_differ_in_the_days_on_which_they_have_rows(spark, tmp_path):
     ]
 
 
+def test_staged_activity_must_reach_back_a_whole_month(spark, frame, empty_source):
+    masks = frame("app string, user_id string, days bigint", [("Poker", "1", 1)])
+    too_short = StagedActivity(masks, DayRange.ending(DAY, 29))
+    with pytest.raises(ValueError, match="need activity"):
+        build_cards(Warehouse(spark, empty_source), DayRange(DAY, DAY), [specs.POKER], too_short)
+
+
 def test_a_new_card_needs_only_a_specification(spark, tmp_path):
     payments = [{"app": "Trivia", "event_day": DAY, "amount_paid": ONE}]
     bookings = replace(specs.PALACE.transactional_bookings, where="app = 'Trivia'")

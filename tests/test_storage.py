@@ -2,7 +2,6 @@ from datetime import date
 from unittest.mock import Mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from playtally.storage.files import Location
@@ -57,7 +56,7 @@ def test_the_slower_of_two_writers_fails(spark, location):
 
 def test_a_file_is_never_created_twice(location):
     (location / "note").create_text("first")
-    with pytest.raises(Py4JJavaError, match="already exists"):
+    with pytest.raises(FileExistsError):
         (location / "note").create_text("second")
     assert (location / "note").read_text() == "first"
 

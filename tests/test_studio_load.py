@@ -55,6 +55,7 @@ def test_any_text_survives(spark, deliver):
     assert loaded == [*names, None, " bare "]
 
 
+# Faulty files, made up for the test.
 @pytest.mark.parametrize(
     "content",
     [
