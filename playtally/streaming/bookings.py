@@ -54,11 +54,14 @@ def stream_bookings_once(
     )
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        return ledger.record(batch, batch_id).selectExpr(
-            *key,
-            "1 AS payment_count",
-            "int(amount_paid < 0) AS refund_count",
-            "amount_paid AS bookings",
+        return (
+            ledger.record(batch, batch_id)
+            .groupBy(*key)
+            .agg(
+                F.count("*").alias("payment_count"),
+                F.count_if(F.col("amount_paid") < 0).alias("refund_count"),
+                F.sum("amount_paid").alias("bookings"),
+            )
         )
 
     payments = Warehouse(spark, source).stream(PAYMENTS, files_per_batch)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, hour_start
 from playtally.functions.ids import cut_id
-from playtally.functions.money import MONEY, money_sum
+from playtally.functions.money import MONEY
 from playtally.functions.nulls import all_known
 from playtally.operators.stacking import stack
 from playtally.plans.cards.specs import MOBILE_APPS
@@ -38,15 +38,11 @@ def stream_mobile_kpis(
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, target)
     key = ["event_day", "app_name"]
-    ledger = Ledger(
-        folder / "ledger",
-        "event_day date, app_name string, active_id string, install_id string, "
-        f"paid_in_batch bigint, amount {MONEY}",
-    )
+    key_schema = "event_day date, app_name string"
+    ledger = Ledger(folder / "ledger", f"{key_schema}, active_id string, install_id string")
     totals = VersionedTable(
         folder,
-        f"event_day date, app_name string, transactional_bookings {MONEY}, "
-        "daily_active_users bigint, installs bigint",
+        f"{key_schema}, transactional_bookings {MONEY}, daily_active_users bigint, installs bigint",
     )
 
     def feed(table: Table, value: Column) -> DataFrame:
@@ -55,24 +51,20 @@ def stream_mobile_kpis(
         return rows.where(all_known(*key))
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        # A user counts once ever, but the payments of each batch add to those of other batches.
-        paid_in_batch = F.when(F.isnotnull("amount"), F.lit(batch_id).cast("bigint"))
-        entries = (
-            batch.withColumn("paid_in_batch", paid_in_batch)
-            .groupBy(*key, "active_id", "install_id", "paid_in_batch")
-            .agg(money_sum("amount").alias("amount"))
-        )
-        return ledger.record(entries, batch_id).selectExpr(
-            *key,
-            "amount AS transactional_bookings",
-            "int(active_id IS NOT NULL) AS daily_active_users",
-            "int(install_id IS NOT NULL) AS installs",
+        new_users = (
+            ledger.record(batch.drop("transactional_bookings"), batch_id)
+            .groupBy(*key)
+            .agg(
+                F.count("active_id").alias("daily_active_users"),
+                F.count("install_id").alias("installs"),
+            )
         )
+        return stack([new_users, batch.where(all_known("transactional_bookings"))])
 
     feeds = [
         feed(MOBILE_ACTIVITY, cut_id("synthetic_id").alias("active_id")),
         feed(APP_INSTALLS, F.col("synthetic_id").alias("install_id")),
-        feed(PAYMENTS, F.col("amount_paid").alias("amount")),
+        feed(PAYMENTS, F.col("amount_paid").alias("transactional_bookings")),
     ]
     run_sinks(folder, every, totals=totals_sink(stack(feeds), totals, key, changes))
     return totals.read()
@@ -106,8 +98,10 @@ def stream_hourly_visitors(
             "date(hour_start) AS event_day",
             "stack(2, event_id, NULL, NULL, visitor) AS (event_id, visitor)",
         )
-        return ledger.record(entries, batch_id).selectExpr(
-            *key, "int(event_id IS NOT NULL) AS pageviews", "int(visitor IS NOT NULL) AS visitors"
+        return (
+            ledger.record(entries, batch_id)
+            .groupBy(*key)
+            .agg(F.count("event_id").alias("pageviews"), F.count("visitor").alias("visitors"))
         )
 
     events = Warehouse(spark, source).stream(WEB_EVENTS, files_per_batch)
