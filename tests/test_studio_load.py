@@ -47,7 +47,10 @@ def test_layouts_are_conformed_and_a_second_load_doubles_nothing(spark, deliver,
 
 def test_any_text_survives(spark, deliver):
     # Awkward app names, made up for the test.
-    names = ["", " ", " pad ", "\u00a0x", "null", "\\N", '"', '""', "a,b", "a\nb\r\nc", "\\", "#é😀"]
+    names = [
+        *("", " ", " pad ", "\u00a0x", "#é😀", "null", "\\N"),
+        *('"', '""', "\\", "a,b", "a\nb\r\nc", '"\0'),
+    ]
     quoted = ['"' + name.replace('"', '""') + '"' for name in names]
     lines = [f"2024-04-01,{n},{field},,," for n, field in enumerate([*quoted, "", " bare "])]
     reports = load_studio_reports(spark, str(deliver(bingo=lines)))
