@@ -52,7 +52,8 @@ def daily_kpi_refresh(
     The commit removes all rows from the first refresh day on and all rows of the apps that keep
     no history. A run that fails publishes nothing, and a repeated run changes nothing.
     """
-    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
+    warehouse = Warehouse(spark, source)
+    warehouse.check(CARD_SOURCES)
     table = KpiTable(warehouse, target)
     with shared_folder(spark).temporary_folder() as work:
         activity = stage_for_runs(warehouse, {run_time: F.lit(True)}, work)[run_time]
@@ -73,7 +74,8 @@ def kpi_refresh_catch_up(
     Every run is its own commit, and a catch-up that was stopped resumes at the first run that is
     not on record. The result includes `run_day`, the day of the run that wrote a row.
     """
-    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
+    warehouse = Warehouse(spark, source)
+    warehouse.check(CARD_SOURCES)
     table = KpiTable(warehouse, target)
     finished = set(table.finished_runs)
     pending = dropwhile(lambda day: day in finished, DayRange(first_run, last_run))
@@ -93,7 +95,7 @@ def kpi_backfill(
 ) -> DataFrame:
     """Recompute every card for a range of days of any length and replace exactly that range."""
     days = DayRange(first_day, last_day)
-    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
+    warehouse = Warehouse(spark, source)
     table = KpiTable(warehouse, target)
     table.replace_where(within(F.col("event_day"), days), build_cards(warehouse, days))
     log.info("backfilled %s to %s in %s", days.first, days.last, table.location.uri)

@@ -88,8 +88,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     def middle(size: Column) -> dict[str, Column]:
         return {"lower": F.shiftright(size + 1, 1), "upper": F.shiftright(size, 1) + 1}
 
-    found = values_at_ranks(rows, keys, value, middle)
-    return found.groupBy(*keys).agg(F.avg(F.col("value").cast("double")).alias("median"))
+    found = values_at_ranks(rows.withColumn(value, F.expr(f"double({value})")), keys, value, middle)
+    return found.groupBy(*keys).agg(F.avg("value").alias("median"))
 
 
 def leaders(rows: DataFrame, keys: Sequence[str], value: str, name: str, count: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from playtally.functions.money import money
 from playtally.functions.text import quoted
 from playtally.operators.stacking import stack
 from playtally.periods import DayRange
-from playtally.plans.cards.measures import Cell, Inputs, Measure, StagedActivity
+from playtally.plans.cards.measures import Cell, Inputs, StagedActivity
 from playtally.plans.cards.specs import ALL_CARDS, Card, Rows
-from playtally.sources.tables import APP_DAILY_METRICS
+from playtally.sources.tables import APP_DAILY_METRICS, DIM_DATE
 from playtally.sources.warehouse import Warehouse
 
 KPI_KEY = ["event_day", "app_name"]
@@ -37,12 +37,7 @@ def build_cards(
     Every source is scanned once and reduced to daily figures. The figures and the calendar are
     then stacked and pivoted in one small aggregation, so nothing is joined on the day.
     """
-    inputs = Inputs(warehouse, days, activity)
-    figures = [
-        frame
-        for kind, cells in _cells_by_kind(cards).items()
-        for frame in kind.figures(inputs, cells)
-    ]
+    figures = _figures(Inputs(warehouse, days, activity), cards)
     calendar = warehouse.calendar(days).selectExpr(
         "event_day", f"explode({_names(cards)}) AS app_name", "true AS on_calendar"
     )
@@ -69,14 +64,17 @@ def total_revenue() -> Column:
     return money(F.col("transactional_bookings") + money("advertising_revenue"))
 
 
-def _cells_by_kind(cards: Sequence[Card]) -> dict[type[Measure], list[Cell]]:
-    cells: dict[type[Measure], list[Cell]] = {}
-    for card in cards:
-        for kpi in KPIS:
-            measure = getattr(card, kpi)
-            if measure is not None:
-                cells.setdefault(type(measure), []).append(Cell(card.name, kpi, measure))
-    return cells
+def _figures(inputs: Inputs, cards: Sequence[Card]) -> Iterator[DataFrame]:
+    """Hand each kind of measure all of its cells, so that it can compute them together."""
+    cells = [
+        Cell(card.name, kpi, measure)
+        for card in cards
+        for kpi in KPIS
+        if (measure := getattr(card, kpi)) is not None
+    ]
+    inputs.warehouse.check({DIM_DATE}.union(*(cell.measure.tables() for cell in cells)))
+    for kind in dict.fromkeys(type(cell.measure) for cell in cells):
+        yield from kind.figures(inputs, [cell for cell in cells if type(cell.measure) is kind])
 
 
 def _as_published(kpi: str, cards: Sequence[Card]) -> str:

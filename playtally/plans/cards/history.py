@@ -15,7 +15,7 @@ from playtally.plans.cards.build import KPI_KEY, build_cards, total_revenue
 from playtally.plans.cards.measures import Zero
 from playtally.plans.cards.specs import ALL_CARDS
 from playtally.sources.ad_reports import current_reports
-from playtally.sources.tables import AD_REVENUE, CARD_SOURCES, Table
+from playtally.sources.tables import AD_REVENUE, Table
 from playtally.sources.warehouse import Warehouse
 
 _REVENUE_CARDS = [
@@ -46,7 +46,7 @@ def kpi_monthly_summary(
     Money and installs add up. Users do not, so the month has their daily mean and peak, and the
     monthly users of its last day. `days` are those on which the card has a row.
     """
-    warehouse = Warehouse(spark, source).with_checked(CARD_SOURCES)
+    warehouse = Warehouse(spark, source)
     amounts = ("transactional_bookings", "advertising_revenue", "user_acquisition_spend")
     return (
         build_cards(warehouse, DayRange(since, last_complete_day(run_time)))

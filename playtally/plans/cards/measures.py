@@ -19,7 +19,7 @@ from playtally.functions.text import quoted
 from playtally.operators.exclusion import mark_allowed
 from playtally.operators.trailing import count_days, covered_within_block, trailing_counts
 from playtally.periods import DayRange
-from playtally.sources.activity import activity_events
+from playtally.sources.activity import ACTIVITY_RULES, activity_events
 from playtally.sources.purchases import server_purchases
 from playtally.sources.tables import APP_INSTALLS, BLOCKLIST, PLAYER_LOGINS, SERVER_EVENTS, Table
 from playtally.sources.warehouse import Warehouse
@@ -65,6 +65,10 @@ class Cell(Generic[M]):
 class Measure(ABC):
     """A rule that yields one number per day."""
 
+    @abstractmethod
+    def tables(self) -> Sequence[Table]:
+        """The warehouse tables that the rule reads."""
+
     @classmethod
     @abstractmethod
     def figures(cls, inputs: Inputs, cells: Sequence[Cell]) -> Iterator[DataFrame]:
@@ -79,6 +83,9 @@ class Total(Measure):
     value: str
     where: str
 
+    def tables(self) -> Sequence[Table]:
+        return [self.table]
+
     @classmethod
     def figures(cls, inputs: Inputs, cells: Sequence[Cell[Total]]) -> Iterator[DataFrame]:
         def total(measure: Total) -> str:
@@ -98,6 +105,9 @@ class ActiveUsers(Measure):
     app: str
     window: int
 
+    def tables(self) -> Sequence[Table]:
+        return [rule.table for rule in ACTIVITY_RULES if rule.app == self.app]
+
     @classmethod
     def figures(cls, inputs: Inputs, cells: Sequence[Cell[ActiveUsers]]) -> Iterator[DataFrame]:
         windows = {f"users_{cell.measure.window}": cell.measure.window for cell in cells}
@@ -124,6 +134,9 @@ class Installs(Measure):
     where: str
     screened: bool = False
 
+    def tables(self) -> Sequence[Table]:
+        return [APP_INSTALLS, BLOCKLIST] if self.screened else [APP_INSTALLS]
+
     @classmethod
     def figures(cls, inputs: Inputs, cells: Sequence[Cell[Installs]]) -> Iterator[DataFrame]:
         records = inputs.warehouse.dated(APP_INSTALLS, inputs.days).where(_any_matches(cells))
@@ -143,6 +156,9 @@ class FirstLogins(Measure):
 
     where: str
 
+    def tables(self) -> Sequence[Table]:
+        return [PLAYER_LOGINS]
+
     @classmethod
     def figures(cls, inputs: Inputs, cells: Sequence[Cell[FirstLogins]]) -> Iterator[DataFrame]:
         # Any earlier login disqualifies an account, so only later ones can be left unread.
@@ -161,6 +177,9 @@ class FirstLogins(Measure):
 class ServerBookings(Measure):
     """The day's well-formed purchases on the game server by devices that the blocklist allows."""
 
+    def tables(self) -> Sequence[Table]:
+        return [SERVER_EVENTS, BLOCKLIST]
+
     @classmethod
     def figures(cls, inputs: Inputs, cells: Sequence[Cell]) -> Iterator[DataFrame]:
         by_device = (
@@ -177,6 +196,9 @@ class ServerBookings(Measure):
 class Zero(Measure):
     """A figure that the card reports although nothing ever adds to it."""
 
+    def tables(self) -> Sequence[Table]:
+        return []
+
     @classmethod
     def figures(cls, inputs: Inputs, cells: Sequence[Cell]) -> Iterator[DataFrame]:
         yield from ()

@@ -42,7 +42,8 @@ def source_readiness_check(
 
     A day is compared with the mean of the same weekday in the four weeks before it.
     """
-    warehouse = Warehouse(spark, source).with_checked(DATED_FEEDS).as_of(run_time)
+    warehouse = Warehouse(spark, source).as_of(run_time)
+    warehouse.check(DATED_FEEDS)
     days = refresh_days(run_time)
     compared_days = days.reaching_back(USUAL_WEEKS * WEEK_DAYS)
     rows = stack(
@@ -71,7 +72,8 @@ def source_quality_profile(spark: SparkSession, source: str) -> DataFrame:
     `repeated_rows` are exact copies; `resent_rows` differ from another only in `loaded_at`.
     `future_rows` are dated after the day on which they were loaded.
     """
-    warehouse = Warehouse(spark, source).with_checked(DATED_FEEDS)
+    warehouse = Warehouse(spark, source)
+    warehouse.check(DATED_FEEDS)
     calendar = warehouse.calendar().withColumn("on_calendar", F.lit(True))
     days = stack(_profile_by_day(warehouse, table) for table in DATED_FEEDS)
     # A feed without any rows is reported too.
@@ -98,7 +100,8 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
 
     Rows that are `missed_by_refresh` came after the last run that recomputes their day.
     """
-    warehouse = Warehouse(spark, source).with_checked(DATED_FEEDS)
+    warehouse = Warehouse(spark, source)
+    warehouse.check(DATED_FEEDS)
     # No day is computed before the day after it, however early its rows came.
     lag = F.greatest(days_until_seen(), F.lit(1)).alias("lag_days")
     rows = stack(

@@ -30,10 +30,9 @@ class Warehouse:
     loaded_by: datetime | None = None
     _opened: dict[Table, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
-    def with_checked(self, tables: Iterable[Table]) -> Warehouse:
+    def check(self, tables: Iterable[Table]) -> None:
         """List and check many tables at once, so that a job fails before it does any work."""
         list(side_by_side(self.spark, self.read, tables))
-        return self
 
     def as_of(self, moment: datetime) -> Warehouse:
         """The warehouse as it stood at `moment`: without the rows that were loaded later."""

@@ -29,6 +29,11 @@ def test_medians_are_exact_and_skip_nulls(frame, values):
     assert rows_of(medians) == [(key, median(group)) for key, group in GROUPS.items()]
 
 
+def test_a_median_does_not_overflow_where_the_sum_would(frame):
+    huge = frame("key string, amount bigint", [("a", 2**62)] * 5)
+    assert rows_of(exact_median(huge, ["key"], "amount")) == [("a", 2**62)]
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_ranks_cut_through_ties(values, descending):
     def ranks(size):
