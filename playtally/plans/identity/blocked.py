@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.nulls import all_known
 from playtally.operators.paths import nearest_origins
+from playtally.operators.skew import salted_join
 from playtally.operators.stacking import stack
 from playtally.plans.identity.sign_ins import sign_ins
 from playtally.sources.tables import BLOCKLIST, MOBILE_ACTIVITY
@@ -25,14 +26,14 @@ def blocklist_link_distance(spark: SparkSession, source: str) -> DataFrame:
     devices = stage(_bridging_or_listed(links, warehouse.read(BLOCKLIST)))
 
     signed_in = links.where(all_known("user_id")).withColumn("node", F.expr("'u:' || user_id"))
-    searched = signed_in.join(devices, "synthetic_id")
+    searched = salted_join(signed_in, devices, ["synthetic_id"])
     accounts = nearest_origins(
         searched.where(all_known("bridge")).selectExpr("bridge AS a", "node AS b").distinct(),
         searched.where("listed").groupBy("node").agg(F.min("synthetic_id").alias("origin")),
     )
 
     # Accounts lie two edges apart, and the devices of an origin's account are one hop away.
-    reached = signed_in.join(accounts, "node").selectExpr(
+    reached = salted_join(signed_in, accounts, ["node"]).selectExpr(
         "synthetic_id", "int(distance DIV 2 + 1) AS hops", "origin"
     )
     return (

@@ -33,14 +33,13 @@ class _Persons:
     @classmethod
     def linked_by(cls, links: DataFrame) -> _Persons:
         homes = stage(links.groupBy("synthetic_id").agg(F.min("user_id").alias("user_id")))
-        edges = links.join(homes.withColumnRenamed("user_id", "home"), "synthetic_id")
+        edges = salted_join(links, homes.withColumnRenamed("user_id", "home"), ["synthetic_id"])
         return cls(homes, connected_components(edges.selectExpr("home AS a", "user_id AS b")))
 
     def with_person(self, rows: DataFrame) -> DataFrame:
         """Add `person`: the account that stands for all those connected to `user_id`."""
-        return rows.join(self.components.toDF("user_id", "person"), "user_id", "left").withColumn(
-            "person", F.coalesce("person", "user_id")
-        )
+        joined = salted_join(rows, self.components.toDF("user_id", "person"), ["user_id"], "left")
+        return joined.withColumn("person", F.coalesce("person", "user_id"))
 
 
 def identity_clusters(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
@@ -48,8 +47,7 @@ def identity_clusters(spark: SparkSession, source: str, *, target: str | None =
 
     A device that never signed in is a person of its own.
     """
-    links = stage(sign_ins(Warehouse(spark, source).read(MOBILE_ACTIVITY)))
-    persons = _Persons.linked_by(links)
+    persons = _Persons.linked_by(stage(sign_ins(Warehouse(spark, source).read(MOBILE_ACTIVITY))))
 
     with_accounts = persons.homes.where(all_known("user_id"))
     signed_in = stage(persons.with_person(with_accounts).drop("user_id"))

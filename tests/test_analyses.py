@@ -69,6 +69,13 @@ def test_blocklist_impact_at_the_extremes(spark, tmp_path, listed):
     assert_matches_sql(impact, source, revenue.BLOCKLIST_IMPACT_SQL)
 
 
+def test_the_bookings_bridge_adds_up(spark, odd_source):
+    bridge = rows_of(payers.bookings_bridge(spark, odd_source))
+    assert bridge
+    for _, _, before, new, returned, grew, shrank, lapsed, after in bridge:
+        assert before + new + returned + grew - shrank - lapsed == after
+
+
 def test_a_row_loaded_as_the_last_refresh_starts_is_still_in_time(spark, tmp_path):
     last_refresh = datetime(2024, 3, 11, 9)
     payments = [

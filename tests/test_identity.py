@@ -5,7 +5,7 @@ from playtally.plans.identity.blocked import blocklist_link_distance
 from playtally.plans.identity.persons import identity_clusters, person_level_actives
 from tests.support.comparing import rows_of
 from tests.support.graphs import groups, search
-from tests.support.warehouses import run_sql
+from tests.support.warehouses import run_sql, write_warehouse
 
 
 def sightings(source):
@@ -61,3 +61,22 @@ def test_hops_to_the_blocklist_equal_a_plain_search(spark, source):
     labels = search(edges, {device: device for device, _ in edges if device in entries})
     expected = [(d, labels[d][0] // 2, labels[d][1]) for d in devices_among(labels)]
     assert rows_of(blocklist_link_distance(spark, source)) == expected
+
+
+def test_shared_devices_and_accounts_link_everyone_but_placeholders_link_nobody(spark, tmp_path):
+    sign_ins = [
+        *(("kiosk", account) for account in range(40)),
+        *((f"phone-{account:02}", account) for account in range(40)),
+        *((f"demo-{n:02}", 39) for n in range(40)),
+        *((PLACEHOLDER_DEVICE, account) for account in (0, 99)),
+        ("stranger", 99),
+    ]
+    source = write_warehouse(
+        tmp_path,
+        mobile_activity=[{"synthetic_id": device, "user_id": user} for device, user in sign_ins],
+        blocklist=[{"hold_back_id": id} for id in ("phone-00", PLACEHOLDER_DEVICE, None)],
+    )
+    persons = identity_clusters(spark, source).drop("synthetic_id").distinct()
+    assert rows_of(persons) == [("demo-00", 81, 40), ("stranger", 1, 1)]
+    by_hops = blocklist_link_distance(spark, source).groupBy("hops", "nearest_blocked_id").count()
+    assert rows_of(by_hops) == [(0, "phone-00", 1), (1, "phone-00", 1), (2, "phone-00", 79)]
