@@ -14,9 +14,9 @@ from playtally.functions.nulls import all_known, or_unknown
 from playtally.operators.spines import for_each
 from playtally.operators.trailing import block_masks, count_days, trailing_counts
 from playtally.periods import DEFAULT_RUN_TIME, MONTH_DAYS, WEEK_DAYS, DayRange, last_complete_day
-from playtally.sources.activity import ACTIVITY_APPS, activity_events
+from playtally.sources.activity import ACTIVITY_APPS, USER_COLUMNS, activity_events
 from playtally.sources.players import player_activity
-from playtally.sources.tables import MOBILE_ACTIVITY
+from playtally.sources.tables import DIM_DATE, MOBILE_ACTIVITY
 from playtally.sources.warehouse import Warehouse
 
 
@@ -37,6 +37,7 @@ def dau_by_app_day(spark: SparkSession, source: str) -> DataFrame:
 def mau_full_calendar(spark: SparkSession, source: str) -> DataFrame:
     """Users active in the 30 days ending on each calendar day, for every app, zeros included."""
     warehouse = Warehouse(spark, source)
+    warehouse.check([*USER_COLUMNS, DIM_DATE])
     activity = activity_events(warehouse.read)
     counts = trailing_counts(activity, ["app"], "user_id", {"monthly_active_users": MONTH_DAYS})
     return (

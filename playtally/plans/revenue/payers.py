@@ -90,17 +90,12 @@ def bookings_bridge(
     """
     totals = payer_totals(Warehouse(spark, source), APP_MONTH)
     in_order = Window.partitionBy("app", "payer_id").orderBy("month_start")
-    payer_months = (
-        totals.withColumn("is_new", F.row_number().over(in_order) == 1)
-        .selectExpr(
-            "app",
-            "payer_id",
-            """stack(2, month_start, bookings, NULL, is_new,
-                        add_months(month_start, 1), NULL, bookings, false)
-               AS (month_start, paid, paid_before, is_new)""",
-        )
-        .groupBy(*APP_MONTH, "payer_id")
-        .agg(*(F.max(name).alias(name) for name in ("paid", "paid_before", "is_new")))
+    paid = totals.withColumn("is_new", F.row_number().over(in_order) == 1)
+    paid_before = totals.selectExpr(
+        "app", "payer_id", "add_months(month_start, 1) AS month_start", "bookings AS paid_before"
+    )
+    payer_months = paid.withColumnRenamed("bookings", "paid").join(
+        paid_before, [*APP_MONTH, "payer_id"], "full"
     )
     movements = {
         "month_before": "paid_before",

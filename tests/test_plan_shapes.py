@@ -38,7 +38,7 @@ def test_no_query_needs_nested_loops_python_or_an_unbounded_broadcast(
     plan = plan_of(query(large_tables, empty_source))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     tree = plan.split("\n\n")[0].splitlines()
-    for line, below in zip(tree, range(1, len(tree)), strict=False):
+    for below, line in enumerate(tree, start=1):
         if "BroadcastExchange" in line:
             assert "TakeOrderedAndProject" in "".join(tree[below : below + 3])
 
