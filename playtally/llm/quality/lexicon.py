@@ -14,7 +14,7 @@ from playtally.llm.common.staging import store, workspace
 from playtally.llm.quality.labellers import bare_words
 
 # Everyday English insults that have hardly any other meaning.
-INSULTS = "cretin dimwit dumbass halfwit idiot idiots imbecile loser losers moron morons scum stupid"
+INSULTS = "cretin dimwit dumbass halfwit idiot idiots imbecile loser moron morons scum stupid"
 
 _MOST_LEARNED = 20_000
 _FEWEST_TOXIC_TEXTS = 3

@@ -20,6 +20,8 @@ FEATURES = 1 << 18
 
 # A measure sets a feature for each of these multiples of its faulty value that it reaches.
 _MEASURE_STEPS = np.array([0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0])
+# Word counts are scaled as if a text had so many more words, since a few words prove little.
+_UNSEEN_WORDS = 100
 _STEPS = 400
 _TEXTS_PER_STEP = 64
 _LEARNING_RATE = 0.4
@@ -50,8 +52,8 @@ def hashed_features(reading: Reading) -> Features:
     hashes = [reading.terms, mix(mix(shapes)), mix(step_numbers + 1)]
     owners = np.concatenate([owners_of(reading.n_terms), owners_of(n_shapes), step_owners])
     values = [
-        _unit_length(reading.term_counts, reading.n_terms),
-        _unit_length(shape_counts, n_shapes),
+        _root_shares(reading.term_counts, reading.n_terms),
+        _root_shares(shape_counts, n_shapes),
         np.ones(len(step_owners)),
     ]
     by_text = np.argsort(owners, kind="stable")
@@ -81,5 +83,5 @@ def fit_weights(features: Features, targets: np.ndarray, seed: int) -> np.ndarra
     return weights
 
 
-def _unit_length(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.sqrt(counts / np.repeat(list_sums(counts, sizes), sizes))
+def _root_shares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.sqrt(counts / np.repeat(list_sums(counts, sizes) + _UNSEEN_WORDS, sizes))
