@@ -92,9 +92,10 @@ def mix_sources(
     """Take `budget` words of `text` (by default as many as there are), by weight of `source`.
 
     A source's target is its share of the budget, but at most `max_epochs` times its size; what
-    it cannot give is shared out among the others by weight. Documents are taken whole, and the
-    last is the one whose middle still lies within the budget. The same rows and `seed` give the
-    same mix however they are partitioned; ties in finish time go by a hash of the source.
+    it cannot give is shared out among the others by weight. Documents are taken whole. A source
+    starts none once its target is met, and the mix ends with the last whose middle lies within the
+    budget. The same rows and `seed` give the same mix however they are partitioned; ties in finish
+    time go by a hash of the source.
 
     Null is a source like any other, and a source without a positive weight gives nothing. Null
     and blank texts have size 0 and are not taken, and a text of any length is counted whole. Ids
@@ -165,6 +166,7 @@ def _schedule(queues: DataFrame, budget: int, max_epochs: int, ranges: int) -> D
     turns = (
         queues.where("size > 0 AND target > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+        .where("epoch * source_size + sent_before < target")
         .withColumn("finish", F.expr("(epoch * source_size + sent_before + size) / target"))
         .withColumn("range", F.floor(F.expr("1 - 1 / (1 + finish)") * 2 * ranges))
         .drop("draw", "source_size", "target")
