@@ -122,7 +122,7 @@ def train_class_model(
 
     Up to `clustered_words` words are clustered one by one, in at most `passes` passes; words of
     equal count are ranked by their hash. No more than `broadcast_words` words, or than are
-    clustered, ever reach the driver. Repeated rows count each time.
+    clustered, are ever collected. Repeated rows count each time.
     """
     if n_classes < 2:
         raise ValueError("the end of a text takes one class, and the words need another")

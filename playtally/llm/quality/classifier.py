@@ -79,7 +79,7 @@ def train_quality_classifier(
 ) -> QualityClassifier:
     """Train on the `doc_id` and `text` of `documents`. No text needs a grade.
 
-    The scorers are fitted on the driver, on whole documents chosen by hash that hold about
+    The scorers are fitted in memory, on whole documents chosen by hash that hold about
     `sample_words` words. Up to `reviewed_sample` optional `reviews` (`doc_id`, `toxic`) teach the
     abuse labellers the insults of the corpus's own languages; see `insult_lexicon`.
     """

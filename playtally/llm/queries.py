@@ -99,7 +99,7 @@ def export_tokens(
     """Write token files to `target`, by default a new shared folder, and read them back.
 
     Returns per document `doc_id`, `start`, `n_tokens` and `ids_crc32`. `tokenizer_dir` is a
-    folder on the driver's machine, by default the one that TOKENIZER_DIR names.
+    folder on the calling machine, by default the one that TOKENIZER_DIR names.
     """
     spark = documents.sparkSession
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).resolve()
