@@ -21,6 +21,11 @@ def wall_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """`day` as a literal. `lit` fails on the years before 1000."""
+    return F.expr(f"DATE '{day}'")
+
+
 def date_of(name: str) -> Column:
     """The date of a timestamp column."""
     return F.col(name).cast("date")
@@ -28,7 +33,9 @@ def date_of(name: str) -> Column:
 
 def within(day: Column, days: DayRange | None) -> Column:
     """Whether `day` lies in `days`. Without a range every known day does."""
-    return day.isNotNull() if days is None else day.between(days.first, days.last)
+    if days is None:
+        return day.isNotNull()
+    return day.between(date_literal(days.first), date_literal(days.last))
 
 
 def week_start(day: Column | str) -> Column:

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import within
+from playtally.functions.dates import date_literal, within
 from playtally.functions.masks import MASK_DAYS, mask_of
 from playtally.periods import DayRange
 
@@ -84,8 +84,8 @@ def count_days(
     """Add up the bits of the mask columns `names` per `keys` and `event_day`."""
     first, last = F.lit(0), F.lit(MASK_DAYS - 1)
     if days is not None:
-        first = F.greatest(first, F.datediff(F.lit(days.first), "block_start"))
-        last = F.least(last, F.datediff(F.lit(days.last), "block_start"))
+        first = F.greatest(first, F.datediff(date_literal(days.first), "block_start"))
+        last = F.least(last, F.datediff(date_literal(days.last), "block_start"))
     return (
         masks.where(first <= last)
         .withColumn("position", F.explode(F.sequence(first, last)))

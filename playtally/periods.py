@@ -48,8 +48,8 @@ class DayRange:
         return cls.ending(day + timedelta(days=length), length)
 
     def reaching_back(self, days: int) -> DayRange:
-        """This range together with the given number of days before it."""
-        return DayRange(self.first - timedelta(days=days), self.last)
+        """This range together with the given number of days before it, if there are so many."""
+        return DayRange(date.fromordinal(max(self.first.toordinal() - days, 1)), self.last)
 
 
 def last_complete_day(run_time: datetime) -> date:

@@ -1,4 +1,4 @@
-"""Reports over the cards of all history, computed from the sources."""
+"""Reports over the cards of all complete days, or those `since` a given one, from the sources."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_start
 from playtally.functions.money import MONEY, money, ratio
-from playtally.periods import DEFAULT_RUN_TIME, HISTORY_START, DayRange, last_complete_day
+from playtally.periods import DEFAULT_RUN_TIME, DayRange, last_complete_day
 from playtally.plans.cards.build import KPI_KEY, build_cards, total_revenue
 from playtally.plans.cards.measures import Zero
 from playtally.plans.cards.specs import ALL_CARDS
@@ -39,7 +39,7 @@ def kpi_monthly_summary(
     source: str,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
-    since: date = HISTORY_START,
+    since: date = date.min,
 ) -> DataFrame:
     """Each card by calendar month, with every KPI rolled up in the way that suits it.
 
@@ -68,7 +68,7 @@ def kpi_repeat_inflation(
     source: str,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
-    since: date = HISTORY_START,
+    since: date = date.min,
 ) -> DataFrame:
     """How much of each card's daily revenue exists only because rows were delivered again.
 

@@ -171,7 +171,7 @@ CARD_SPIN_SLOTS_SQL = _only("SpinSlots")
 
 _CARD_HISTORY = f"""
 SELECT *, CAST(transactional_bookings + coalesce(advertising_revenue, 0) AS DECIMAL(18, 2)) AS total
-FROM ({cards_sql(first="2024-01-01")})
+FROM ({cards_sql(first="0001-01-01")})
 """
 
 KPI_MONTHLY_SUMMARY_SQL = f"""
