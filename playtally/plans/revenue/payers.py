@@ -23,14 +23,7 @@ TOP_PERCENTS = (1, 5, 10, 25, 50, 100)
 
 def payer_totals(warehouse: Warehouse, keys: list[str]) -> DataFrame:
     """Each `payer_id`'s net `bookings`, where positive, per app or per app and `month_start`."""
-    return (
-        warehouse.read(PAYMENTS)
-        .withColumns({"payer_id": device_or_account(), "month_start": month_start("event_day")})
-        .where(all_known(*keys, "payer_id", "amount_paid"))
-        .groupBy(*keys, "payer_id")
-        .agg(money_sum("amount_paid").alias("bookings"))
-        .where("bookings > 0")
-    )
+    return _net_totals(warehouse, keys).where("payer_id IS NOT NULL AND bookings > 0")
 
 
 def top_payers(spark: SparkSession, source: str, *, count: int = 25) -> DataFrame:
@@ -83,31 +76,55 @@ def spend_concentration(spark: SparkSession, source: str) -> DataFrame:
 def bookings_bridge(
     spark: SparkSession, source: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Explain the change in each app's bookings from one finished month to the next, by payer.
+    """Explain the change in each app's net bookings from one month to the next, by payer.
 
     `bookings` equals `month_before` plus the money from `new` and `returned` payers and from those
-    who `grew`, minus that of payers who `shrank` or `lapsed`. Only positive monthly totals count.
+    who `grew`, minus that of payers who `shrank` or `lapsed`, plus two changes of either sign: in
+    the totals of those who got back more than they paid (`net_refunds`), and in the payments that
+    name no payer (`without_payer`). `finished` says whether the month had ended at `run_time`.
     """
-    totals = payer_totals(Warehouse(spark, source), APP_MONTH)
-    in_order = Window.partitionBy("app", "payer_id").orderBy("month_start")
-    paid = totals.withColumn("is_new", F.row_number().over(in_order) == 1)
-    paid_before = totals.selectExpr(
-        "app", "payer_id", "add_months(month_start, 1) AS month_start", "bookings AS paid_before"
-    )
-    payer_months = paid.withColumnRenamed("bookings", "paid").join(
-        paid_before, [*APP_MONTH, "payer_id"], "full"
+    totals = _net_totals(Warehouse(spark, source), APP_MONTH)
+    in_both_months = """
+        stack(2, month_start, bookings, NULL, add_months(month_start, 1), NULL, bookings)
+        AS (month_start, amount, before)
+    """
+    first_paid = F.min(F.expr("if(paid > 0, month_start, NULL)"))
+    payer_months = (
+        totals.selectExpr("app", "payer_id", in_both_months)
+        .repartition("app", "payer_id")
+        .groupBy(*APP_MONTH, "payer_id")
+        .agg(money_sum("amount").alias("amount"), money_sum("before").alias("before"))
+        .selectExpr(
+            "*",
+            "if(payer_id IS NULL, 0, greatest(amount, 0)) AS paid",
+            "if(payer_id IS NULL, 0, greatest(before, 0)) AS paid_before",
+        )
+        .withColumn("first_month", first_paid.over(Window.partitionBy("app", "payer_id")))
     )
     movements = {
-        "month_before": "paid_before",
-        "new": "if(is_new, paid, 0)",
-        "returned": "if(NOT is_new AND paid_before IS NULL, paid, 0)",
-        "grew": "greatest(paid - paid_before, 0)",
-        "shrank": "greatest(paid_before - paid, 0)",
-        "lapsed": "if(paid IS NULL, paid_before, 0)",
-        "bookings": "paid",
+        "month_before": "before",
+        "new": "if(month_start = first_month, paid, 0)",
+        "returned": "if(month_start > first_month AND paid_before = 0, paid, 0)",
+        "grew": "if(paid_before > 0, greatest(paid - paid_before, 0), 0)",
+        "shrank": "if(paid > 0, greatest(paid_before - paid, 0), 0)",
+        "lapsed": "if(paid = 0, paid_before, 0)",
+        "net_refunds": "if(payer_id IS NULL, 0, least(amount, 0) - least(before, 0))",
+        "without_payer": "if(payer_id IS NULL, amount - before, 0)",
+        "bookings": "amount",
     }
     return (
-        payer_months.where(F.col("month_start") < run_time.date().replace(day=1))
-        .groupBy(*APP_MONTH)
+        payer_months.groupBy(*APP_MONTH)
         .agg(*(money_sum(F.expr(amount)).alias(name) for name, amount in movements.items()))
+        .withColumn("finished", F.col("month_start") < run_time.date().replace(day=1))
+    )
+
+
+def _net_totals(warehouse: Warehouse, keys: list[str]) -> DataFrame:
+    """The net `bookings` of each `payer_id`. Payments that name no payer share a null one."""
+    return (
+        warehouse.read(PAYMENTS)
+        .withColumns({"payer_id": device_or_account(), "month_start": month_start("event_day")})
+        .where(all_known(*keys, "amount_paid"))
+        .groupBy(*keys, "payer_id")
+        .agg(money_sum("amount_paid").alias("bookings"))
     )

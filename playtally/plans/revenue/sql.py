@@ -132,17 +132,37 @@ earlier AS (
     FROM totals
 ),
 movements AS (
-    SELECT app, month_start, sum(previous) AS month_before,
-           sum(bookings) FILTER (first_month = month_start) AS new,
+    SELECT app, month_start, sum(bookings) FILTER (first_month = month_start) AS new,
            sum(bookings) FILTER (first_month < month_start AND previous IS NULL) AS returned,
            sum(bookings - previous) FILTER (bookings > previous) AS grew,
            sum(previous - bookings) FILTER (bookings < previous) AS shrank,
-           sum(previous) FILTER (bookings IS NULL) AS lapsed, sum(bookings) AS bookings
-    FROM totals FULL JOIN earlier USING (app, payer_id, month_start)
-    WHERE month_start < '2024-05-01' GROUP BY 1, 2
+           sum(previous) FILTER (bookings IS NULL) AS lapsed
+    FROM totals FULL JOIN earlier USING (app, payer_id, month_start) GROUP BY 1, 2
+),
+months AS (
+    SELECT app, month_start, sum(net) AS total,
+           sum(net) FILTER (payer_id IS NOT NULL AND net < 0) AS refunded,
+           sum(net) FILTER (payer_id IS NULL) AS unnamed
+    FROM (
+        SELECT app, CAST(date_trunc('month', event_day) AS DATE) AS month_start,
+               coalesce('d:' || synthetic_id, 'u:' || user_id) AS payer_id, sum(amount_paid) AS net
+        FROM payments WHERE app IS NOT NULL AND event_day IS NOT NULL AND amount_paid IS NOT NULL
+        GROUP BY 1, 2, 3
+    ) GROUP BY 1, 2
+),
+bridge AS (
+    SELECT app, month_start, b.total AS month_before, new, returned, grew, shrank, lapsed,
+           ifnull(m.refunded, 0) - ifnull(b.refunded, 0) AS net_refunds,
+           ifnull(m.unnamed, 0) - ifnull(b.unnamed, 0) AS without_payer, m.total AS bookings
+    FROM months m
+    FULL JOIN (
+        SELECT * REPLACE (CAST(month_start + INTERVAL 1 MONTH AS DATE) AS month_start) FROM months
+    ) b USING (app, month_start)
+    LEFT JOIN movements USING (app, month_start)
 )
-SELECT app, month_start, CAST(ifnull(COLUMNS(* EXCLUDE (app, month_start)), 0) AS DECIMAL(18, 2))
-FROM movements
+SELECT app, month_start, CAST(ifnull(COLUMNS(* EXCLUDE (app, month_start)), 0) AS DECIMAL(18, 2)),
+       month_start < '2024-05-01' AS finished
+FROM bridge
 """
 
 AD_REVENUE_ATTRIBUTION_SQL = """

@@ -52,6 +52,8 @@ def frame(spark: SparkSession) -> Callable[[str, Sequence[tuple]], DataFrame]:
 
 @pytest.fixture(scope="session")
 def typical_source() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -69,11 +70,16 @@ def test_blocklist_impact_at_the_extremes(spark, tmp_path, listed):
     assert_matches_sql(impact, source, revenue.BLOCKLIST_IMPACT_SQL)
 
 
-def test_the_bookings_bridge_adds_up(spark, odd_source):
-    bridge = rows_of(payers.bookings_bridge(spark, odd_source))
+def test_the_bookings_bridge_adds_up_to_the_net_bookings(spark, odd_source):
+    bridge = rows_of(payers.bookings_bridge(spark, odd_source).drop("finished"))
     assert bridge
-    for _, _, before, new, returned, grew, shrank, lapsed, after in bridge:
-        assert before + new + returned + grew - shrank - lapsed == after
+    for _, _, before, new, returned, grew, shrank, lapsed, refunds, unnamed, after in bridge:
+        assert before + new + returned + grew - shrank - lapsed + refunds + unnamed == after
+
+    net = Counter()
+    for row in bookings.bookings_by_app_day(spark, odd_source).collect():
+        net[row.app, row.event_day.replace(day=1)] += row.net_bookings
+    assert Counter({row[:2]: row[-1] for row in bridge}) == net
 
 
 def test_a_row_loaded_as_the_last_refresh_starts_is_still_in_time(spark, tmp_path):
