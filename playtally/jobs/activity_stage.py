@@ -12,7 +12,7 @@ from playtally.functions.masks import day_mask
 from playtally.functions.nulls import all_known
 from playtally.periods import DEFAULT_RUN_TIME, DayRange, activity_window
 from playtally.plans.cards.measures import StagedActivity
-from playtally.sources.activity import activity_events
+from playtally.sources.activity import recent_activity
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.files import Location
 from playtally.storage.scratch import output_folder, stage
@@ -30,7 +30,7 @@ def activity_union(
 
     Activity without an id stays as one row per app and day with a null `user_id`.
     """
-    events = activity_events(Warehouse(spark, source).read, activity_window(run_time))
+    events = recent_activity(Warehouse(spark, source), activity_window(run_time))
     table = VersionedTable(output_folder(spark, target))
     table.replace(events.select("app", "event_day", "user_id").distinct())
     return table.read()
@@ -51,7 +51,7 @@ def stage_for_runs(
         for run_time, seen in visible.items()
     ]
     days = DayRange(windows[min(windows)].first, windows[max(windows)].last)
-    events = activity_events(warehouse.read, days).where(all_known("user_id"))
+    events = recent_activity(warehouse, days).where(all_known("user_id"))
     staged = stage(events.groupBy("app", "user_id").agg(*masks), folder)
     return {
         run_time: StagedActivity(

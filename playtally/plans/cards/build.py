@@ -31,13 +31,14 @@ def build_cards(
     days: DayRange,
     cards: Sequence[Card] = ALL_CARDS,
     activity: StagedActivity | None = None,
+    first_logins: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `cards` for `days`, at most one per day and card.
 
     Every source is scanned once and reduced to daily figures. The figures and the calendar are
     then stacked and pivoted in one small aggregation, so nothing is joined on the day.
     """
-    figures = _figures(Inputs(warehouse, days, activity), cards)
+    figures = _figures(Inputs(warehouse, days, activity, first_logins), cards)
     calendar = warehouse.calendar(days).selectExpr(
         "event_day", f"explode({_names(cards)}) AS app_name", "true AS on_calendar"
     )

@@ -19,7 +19,7 @@ from playtally.functions.text import quoted
 from playtally.operators.exclusion import mark_allowed
 from playtally.operators.trailing import count_days, covered_within_block, trailing_counts
 from playtally.periods import DayRange
-from playtally.sources.activity import ACTIVITY_RULES, activity_events
+from playtally.sources.activity import ACTIVITY_RULES, recent_activity
 from playtally.sources.purchases import server_purchases
 from playtally.sources.tables import APP_INSTALLS, BLOCKLIST, PLAYER_LOGINS, SERVER_EVENTS, Table
 from playtally.sources.warehouse import Warehouse
@@ -46,11 +46,15 @@ class StagedActivity:
 
 @dataclass(frozen=True)
 class Inputs:
-    """What cards are computed from. Without staged `activity`, the feeds are read directly."""
+    """What cards are computed from. The feeds are read directly for whatever is not given.
+
+    `first_logins` may be any logins that include each account's first per app and platform.
+    """
 
     warehouse: Warehouse
     days: DayRange
     activity: StagedActivity | None = None
+    first_logins: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -114,7 +118,7 @@ class ActiveUsers(Measure):
         needed = inputs.days.reaching_back(max(windows.values()) - 1)
         if inputs.activity is None:
             apps = {cell.measure.app for cell in cells}
-            events = activity_events(inputs.warehouse.read, needed, apps)
+            events = recent_activity(inputs.warehouse, needed, apps)
             counts = trailing_counts(events, ["app"], "user_id", windows, inputs.days)
         else:
             masks = covered_within_block(inputs.activity.masks_covering(needed), windows)
@@ -162,7 +166,7 @@ class FirstLogins(Measure):
     @classmethod
     def figures(cls, inputs: Inputs, cells: Sequence[Cell[FirstLogins]]) -> Iterator[DataFrame]:
         # Any earlier login disqualifies an account, so only later ones can be left unread.
-        logins = inputs.warehouse.read(PLAYER_LOGINS).where(
+        logins = (inputs.first_logins or inputs.warehouse.read(PLAYER_LOGINS)).where(
             _any_matches(cells)
             & F.col("user_id").isNotNull()
             & (date_of("login_time") <= inputs.days.last)

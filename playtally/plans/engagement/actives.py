@@ -14,7 +14,7 @@ from playtally.functions.nulls import all_known, or_unknown
 from playtally.operators.spines import for_each
 from playtally.operators.trailing import block_masks, count_days, trailing_counts
 from playtally.periods import DEFAULT_RUN_TIME, MONTH_DAYS, WEEK_DAYS, DayRange, last_complete_day
-from playtally.sources.activity import ACTIVITY_APPS, USER_COLUMNS, activity_events
+from playtally.sources.activity import ACTIVITY_APPS, USER_COLUMNS, activity_events, recent_activity
 from playtally.sources.players import player_activity
 from playtally.sources.tables import DIM_DATE, MOBILE_ACTIVITY
 from playtally.sources.warehouse import Warehouse
@@ -70,7 +70,7 @@ def active_days_histogram(
     days = DayRange.ending(last_complete_day(run_time), MONTH_DAYS)
     of_app = Window.partitionBy("app")
     return (
-        activity_events(Warehouse(spark, source).read, days)
+        recent_activity(Warehouse(spark, source), days)
         .where(all_known("user_id"))
         .groupBy("app", "user_id")
         .agg(F.bit_count(day_mask(F.col("event_day"), days)).alias("active_days"))

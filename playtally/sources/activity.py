@@ -16,6 +16,7 @@ from playtally.functions.text import quoted
 from playtally.operators.stacking import stack
 from playtally.periods import DayRange
 from playtally.sources.tables import MOBILE_ACTIVITY, PLAYER_LOGINS, WEB_EVENTS, Table
+from playtally.sources.warehouse import Warehouse
 
 # The column that identifies the user in each activity feed.
 USER_COLUMNS = {MOBILE_ACTIVITY: "synthetic_id", WEB_EVENTS: "attr4", PLAYER_LOGINS: "user_id"}
@@ -81,6 +82,13 @@ def activity_events(
     )
 
 
+def recent_activity(
+    warehouse: Warehouse, days: DayRange, apps: Collection[str] = ACTIVITY_APPS
+) -> DataFrame:
+    """The `activity_events` of `days`. Every rule dates its rows as they are stored by day."""
+    return activity_events(lambda table: warehouse.read(table, days), days, apps)
+
+
 def _conform(
     feed: DataFrame, user_column: str, rules: Sequence[ActivityRule], days: DayRange | None
 ) -> DataFrame:

@@ -6,14 +6,26 @@ from dataclasses import dataclass, field
 
 from playtally.functions.money import MONEY
 
+# The partition column of a table that is stored by day.
+SOURCE_DAY = "source_day"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and the column that dates a row."""
+    """A table's name, its columns with their SQL types, and the column that dates a row.
+
+    If the table is stored by day, a row lies under that date, unless `stored_under` says otherwise.
+    """
 
     name: str
     columns: dict[str, str] = field(compare=False)
     day_column: str | None = None
+    stored_under: str | None = None
+
+    @property
+    def source_day(self) -> str:
+        """SQL for the day under which a row is stored."""
+        return self.stored_under or f"date({self.day_column})"
 
     @property
     def ddl(self) -> str:
@@ -49,6 +61,7 @@ WEB_EVENTS = Table(
         "loaded_at": "timestamp_ntz",
     },
     day_column="event_day",
+    stored_under="if(attr1 = 'cash.example', date(event_time), event_day)",
 )
 
 PLAYER_LOGINS = Table(
@@ -194,4 +207,5 @@ DATED_FEEDS = (
     AD_REVENUE,
     STUDIO_REPORTS,
 )
+TIMESTAMP_FEEDS = (WEB_EVENTS, PLAYER_LOGINS, APP_INSTALLS, TOURNAMENT_ENTRIES, AD_REVENUE)
 CARD_SOURCES = (*DATED_FEEDS, BLOCKLIST, DIM_DATE)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -13,46 +14,74 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import date_of, wall_time, within
 from playtally.periods import DayRange
 from playtally.session import side_by_side
-from playtally.sources.tables import DIM_DATE, Table
+from playtally.sources.schemas import check_columns, check_files, guarded_columns, guarded_schema
+from playtally.sources.tables import DIM_DATE, SOURCE_DAY, Table
 from playtally.storage.files import Location
+from playtally.storage.scratch import stage
 
 
-class SchemaMismatch(ValueError):
-    """A stored table lacks a declared column or holds it with another type."""
+@dataclass
+class _Opened:
+    """A table with all its stored columns, and those of its files that are not checked yet."""
+
+    rows: DataFrame
+    unchecked: frozenset[str] = frozenset()
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under `location`, each a Parquet file or folder named `<table>.parquet`."""
+    """The tables at `location`.
+
+    That is a folder with a Parquet file or folder `<table>.parquet` for each, several such folders
+    separated by commas, of which the first that has a table provides it, or a mapping from tables
+    to their names in the session's catalog.
+    """
 
     spark: SparkSession
-    location: str
+    location: str | Mapping[str, str]
     loaded_by: datetime | None = None
-    _opened: dict[Table, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _opened: dict[Table, _Opened] = field(default_factory=dict, repr=False, compare=False)
 
     def check(self, tables: Iterable[Table]) -> None:
-        """List and check many tables at once, so that a job fails before it does any work."""
-        list(side_by_side(self.spark, self.read, tables))
+        """List and open many tables at once, so that a job fails before it does any work."""
+        list(side_by_side(self.spark, self._open, tables))
 
     def as_of(self, moment: datetime) -> Warehouse:
         """The warehouse as it stood at `moment`: without the rows that were loaded later."""
         return replace(self, loaded_by=moment)
 
-    def read(self, table: Table) -> DataFrame:
-        """The declared columns of `table`. Its files are listed and checked only once."""
-        if table not in self._opened:
-            stored = self.spark.read.parquet(self._path(table))
-            _check_schema(table, stored)
-            self._opened[table] = stored.selectExpr(*table.columns)
-        rows = self._opened[table]
+    def staged(self, tables: Iterable[Table], days: DayRange, folder: Location) -> Warehouse:
+        """A warehouse that holds only `days` of `tables`, copied to `folder` for repeated use."""
+
+        def copy(table: Table) -> tuple[Table, _Opened]:
+            rows = self.dated(table, days) if table.day_column else self.read(table)
+            return table, _Opened(stage(rows.select(*table.columns), folder))
+
+        return replace(self, _opened=self._opened | dict(side_by_side(self.spark, copy, tables)))
+
+    def read(self, table: Table, source_days: DayRange | None = None) -> DataFrame:
+        """The declared columns of `table`, after a check of every file that will be read.
+
+        Given `source_days`, a table that is stored by day leaves the other days unread. Any other
+        table is returned whole, so the caller still has to state its own condition on the day.
+        """
+        opened = self._open(table)
+        files = [file for file in opened.unchecked if _may_hold(file, table, source_days)]
+        check_files(self.spark, table, files)
+        opened.unchecked = opened.unchecked.difference(files)
+
+        rows = opened.rows
+        if source_days is not None and SOURCE_DAY in rows.columns:
+            rows = rows.where(within(date_of(SOURCE_DAY), source_days))
         if self.loaded_by is not None and "loaded_at" in table.columns:
-            return rows.where(F.col("loaded_at") <= wall_time(self.loaded_by))
-        return rows
+            rows = rows.where(F.col("loaded_at") <= wall_time(self.loaded_by))
+        return rows.selectExpr(*table.columns)
 
     def dated(self, table: Table, days: DayRange | None = None) -> DataFrame:
         """The rows of `days`, or of any known day, with that day in the column `event_day`."""
         day = date_of(table.day_column)
-        return self.read(table).where(within(day, days)).withColumn("event_day", day)
+        rows = self.read(table, days if table.stored_under is None else None)
+        return rows.where(within(day, days)).withColumn("event_day", day)
 
     def calendar(self, days: DayRange | None = None) -> DataFrame:
         """The reporting calendar, or its part in `days`, as one `event_day` per row."""
@@ -61,32 +90,53 @@ class Warehouse:
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """`table` as a stream of the files that arrive in its folder."""
         try:
-            self.read(table)
+            self._open(table)
         except AnalysisException as error:
             # A feed that has delivered nothing yet has no schema to check.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        path = self._path(table)
+        path = self.path(table)
         if Location(self.spark, path).is_file():
             # The file source takes a single file only in the form of a pattern.
-            path = f"{self.location}/{{{table.name}.parquet}}"
+            path = f"{path.rpartition('/')[0]}/{{{table.name}.parquet}}"
         # By default Spark ignores a file that was modified a week before the newest it has seen.
-        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(guarded_schema(table)).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
-
-    def _path(self, table: Table) -> str:
-        return f"{self.location}/{table.name}.parquet"
-
-
-def _check_schema(table: Table, stored: DataFrame) -> None:
-    """Fail early: a reader that is merely given a schema fills a missing column with nulls."""
-    found = dict(stored.dtypes)
-    problems = [
-        f"{name} is {found.get(name, 'missing')}, expected {kind}"
-        for name, kind in table.columns.items()
-        if found.get(name) != kind
-    ]
-    if problems:
-        raise SchemaMismatch(f"table {table.name}: {'; '.join(problems)}")
+        return reader.parquet(path).select(*guarded_columns(table))
+
+    def path(self, table: Table) -> str:
+        """The file or folder of a table in a warehouse of folders."""
+        *preferred, last = (f"{folder}/{table.name}.parquet" for folder in self.location.split(","))
+        return next((path for path in preferred if Location(self.spark, path).exists()), last)
+
+    def _open(self, table: Table) -> _Opened:
+        if table not in self._opened:
+            in_folder = isinstance(self.location, str)
+            place = self.path(table) if in_folder else self.location[table.name]
+            opened = self._from_folder(place) if in_folder else self._from_catalog(place)
+            check_columns(table, opened.rows, place)
+            self._opened[table] = opened
+        return self._opened[table]
+
+    def _from_folder(self, path: str) -> _Opened:
+        rows = self.spark.read.parquet(path)
+        files = rows.inputFiles()
+        # A schema that was just inferred from the only file needs no second look.
+        return _Opened(rows, frozenset(files if len(files) > 1 else ()))
+
+    def _from_catalog(self, name: str) -> _Opened:
+        if self.spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY"):
+            # A view may rename and convert columns, so its files say nothing about them.
+            return _Opened(self.spark.table(name))
+        # The session may remember a table's files from before the latest delivery.
+        self.spark.catalog.refreshTable(name)
+        rows = self.spark.table(name)
+        return _Opened(rows, frozenset(f for f in rows.inputFiles() if f.endswith(".parquet")))
+
+
+def _may_hold(file: str, table: Table, days: DayRange | None) -> bool:
+    """False if the file's folder is named after a day outside `days`."""
+    columns = SOURCE_DAY if table.stored_under else f"{SOURCE_DAY}|{table.day_column}"
+    day = re.search(rf"/(?:{columns})=([^/]+)/", file)
+    return days is None or day is None or str(days.first) <= day[1] <= str(days.last)

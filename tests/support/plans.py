@@ -13,3 +13,21 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def files_read(result: DataFrame) -> list[tuple[str, int]]:
+    """Run `result`, and return the table and the number of files of each of its scans."""
+    result.collect()
+    found, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        waiting += [children.apply(n) for n in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "FileSourceScanExec":
+            table = node.relation().location().rootPaths().head().getName().removesuffix(".parquet")
+            found.append((table, node.metrics().apply("numFiles").value()))
+    return sorted(found)

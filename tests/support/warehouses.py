@@ -46,6 +46,15 @@ def write_warehouse(folder: Path, **rows: Sequence[Row]) -> str:
     return str(folder)
 
 
+def split_into_files(source: str, name: str, parts: Sequence[pa.Table]) -> None:
+    """Replace the file of a table that `write_warehouse` made by a folder with a file per part."""
+    folder = Path(source, f"{name}.parquet")
+    folder.unlink()
+    folder.mkdir()
+    for number, part in enumerate(parts):
+        pq.write_table(part, folder / f"part {number}.parquet")
+
+
 def read_table(source: str, name: str) -> pa.Table:
     """One table of a warehouse."""
     return pq.read_table(f"{source}/{name}.parquet")

@@ -9,7 +9,7 @@ from playtally.cli import build_parser, main
 from playtally.commands import COMMANDS
 from playtally.jobs.sql import DAILY_KPI_REFRESH_SQL
 from tests.support.comparing import assert_matches_sql
-from tests.support.warehouses import read_table, write_warehouse
+from tests.support.warehouses import read_table, split_into_files, write_warehouse
 
 PROJECT = Path(__file__).parents[1]
 
@@ -39,6 +39,22 @@ def test_a_faulty_source_ends_the_process_with_an_error_and_no_table(tmp_path, t
     assert not Path(target).exists()
 
 
+@pytest.mark.parametrize("position", range(3))
+@pytest.mark.parametrize("fault", ["missing", "double"])
+def test_a_faulty_file_in_any_position_publishes_nothing(
+    spark, tmp_path, target, caplog, position, fault
+):
+    source = write_warehouse(tmp_path / "warehouse", payments=[{"payment_id": 1}])
+    parts = [read_table(source, "payments")] * 3
+    parts[position] = parts[position].drop_columns("amount_paid")
+    if fault == "double":
+        parts[position] = parts[position].append_column("amount_paid", [[5.0]])
+    split_into_files(source, "payments", parts)
+    assert main(refresh(source, target)) == 1
+    assert f"amount_paid is {fault}" in caplog.text
+    assert not Path(target).exists()
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

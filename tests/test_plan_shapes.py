@@ -56,5 +56,5 @@ def test_days_and_columns_are_pushed_into_the_scans(spark, empty_source):
     assert "GreaterThanOrEqual(event_day,2024-03-30)" in details["mobile_activity"]
     assert "struct<synthetic_id:string,app:string,event_day:date>" in details["mobile_activity"]
     assert "GreaterThanOrEqual(event_day,2024-04-28)" in details["payments"]
-    assert "GreaterThanOrEqual(first_seen,2024-04-28T00:00)" in details["app_installs"]
+    assert "struct<synthetic_id:string,app:string,first_seen:" in details["app_installs"]
     assert "blocklist" not in details
