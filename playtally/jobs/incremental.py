@@ -1,4 +1,4 @@
-"""Tables that are kept current by merging in one month of loads at a time.
+"""Tables that are kept current by merging in a feed's new files, one month of loads at a time.
 
 Both merges keep a minimum or maximum per key. So the order of batches does not matter, merging
 one twice is harmless, and the result always equals a single pass over the whole source.
@@ -19,63 +19,77 @@ from playtally.functions.money import MONEY
 from playtally.functions.nulls import all_known
 from playtally.sources.accounts import ACCOUNT
 from playtally.sources.ad_reports import current_reports
-from playtally.sources.tables import AD_REVENUE, PLAYER_LOGINS
+from playtally.sources.deliveries import Deliveries
+from playtally.sources.tables import AD_REVENUE, PLAYER_LOGINS, Table
 from playtally.sources.warehouse import Warehouse
+from playtally.storage.files import Location
 from playtally.storage.scratch import output_folder, shared_folder, stage
 from playtally.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-_ACCOUNTS_SCHEMA = (
-    "app string, user_id bigint, first_login timestamp_ntz, last_day date, first_platform string"
+_FIRST_LOGINS_SCHEMA = (
+    "app string, user_id bigint, platform string, login_time timestamp_ntz, last_day date"
 )
 _REPORTS_SCHEMA = (
     "placement_id bigint, report_day date, vendor string, app string, platform string, "
     f"impressions bigint, revenue {MONEY}, loaded_at timestamp_ntz"
 )
+# So many batches of logins are appended before one of them folds all into a single part.
+_MOST_LOGIN_PARTS = 16
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """The rows loaded in one month, and the note to commit with them."""
+    """The new rows that were loaded in one month, and the note to commit with them."""
 
     month: date
     rows: DataFrame
-    progress: dict[str, int]
+    progress: dict[str, str]
 
 
 def first_seen_merge(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Keep each account's first and last login day per app, and the platform it began on.
 
-    With this table, counting new accounts needs no scan of all logins. It stores the exact time
-    of the first login, because a late row of the same day may still precede it.
+    With this table, the daily refresh counts new accounts without a scan of all logins.
     """
-    table = VersionedTable(output_folder(spark, target), _ACCOUNTS_SCHEMA)
+    logins = current_first_logins(Warehouse(spark, source), output_folder(spark, target))
+    # Among simultaneous logins, one that names its platform comes first.
+    first = F.min(F.struct("login_time", F.isnull("platform"), "platform"))
+    return logins.groupBy(*ACCOUNT).agg(
+        first["login_time"].cast("date").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        first["platform"].alias("first_platform"),
+    )
+
+
+def current_first_logins(warehouse: Warehouse, folder: Location) -> DataFrame:
+    """Merge new logins into `folder`, and return rows that hold every first one per platform.
+
+    A batch appends a row for each of its own accounts and platforms, with the exact `login_time`
+    of the first login and the `last_day`, and leaves the other accounts' rows where they are.
+    """
+    table = VersionedTable(folder, _FIRST_LOGINS_SCHEMA)
 
     def prepare(logins: DataFrame) -> DataFrame:
-        return (
-            logins.where(all_known("user_id", "login_time"))
-            .groupBy("load_month", *ACCOUNT, F.col("platform").alias("first_platform"))
-            .agg(
-                F.min("login_time").alias("first_login"),
-                F.max("login_time").cast("date").alias("last_day"),
-            )
-        )
+        known = logins.where(all_known("user_id", "login_time"))
+        return _first_and_last(known.withColumn("last_day", date_of("login_time")), "load_month")
 
     def merge(batch: _Batch) -> None:
-        table.replace(_first_and_last(table.read().unionByName(batch.rows)), batch.progress)
+        if table.part_count < _MOST_LOGIN_PARTS:
+            table.append(batch.rows, batch.progress)
+        else:
+            table.replace(_first_and_last(table.read().unionByName(batch.rows)), batch.progress)
 
-    _merge_pending(Warehouse(spark, source).read(PLAYER_LOGINS), table, prepare, merge)
-    return table.read().select(
-        *ACCOUNT, date_of("first_login").alias("first_day"), "last_day", "first_platform"
-    )
+    _merge_pending(warehouse, PLAYER_LOGINS, table, prepare, merge)
+    return table.read()
 
 
 def ad_report_merge(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Keep the current figures of each ad placement and day, as networks restate their reports.
 
     The table is stored by month of `report_day`, and a batch rewrites only the months it reports
-    on. Reports without a day go to the table `<target>/quarantine`.
+    on. Reports without a day go to the table `<target>/quarantine`, with the file they came in.
     """
     table = VersionedTable(output_folder(spark, target), _REPORTS_SCHEMA)
     quarantine = VersionedTable(table.location / "quarantine")
@@ -87,47 +101,44 @@ def ad_report_merge(spark: SparkSession, source: str, *, target: str | None = No
     def merge(batch: _Batch) -> None:
         months = {row[0] for row in batch.rows.select(report_month).distinct().collect()}
         if None in months:
-            quarantine.replace_parts(batch.rows.where("report_day IS NULL"), F.lit(batch.month))
-        candidates = table.read(months).unionByName(batch.rows.where(all_known("report_day")))
+            origin = F.xxhash64("file", F.lit(batch.month))
+            quarantine.replace_parts(batch.rows.where("report_day IS NULL"), origin)
+        dated = batch.rows.where(all_known("report_day")).drop("file")
+        candidates = table.read(months).unionByName(dated)
         table.replace_parts(current_reports(candidates, "report_day"), report_month, batch.progress)
 
-    _merge_pending(Warehouse(spark, source).read(AD_REVENUE), table, prepare, merge)
+    _merge_pending(Warehouse(spark, source), AD_REVENUE, table, prepare, merge)
     return table.read()
 
 
 def _merge_pending(
-    feed: DataFrame,
+    warehouse: Warehouse,
+    feed: Table,
     table: VersionedTable,
     prepare: Callable[[DataFrame], DataFrame],
     merge: Callable[[_Batch], None],
 ) -> None:
-    """Call `merge` for each month of `loaded_at` that `table` lacks, oldest first.
+    """Call `merge` for each month of `loaded_at` in the files that `table` lacks, oldest first.
 
-    A commit records how many rows its month had, so a month that has grown since is due again.
-    The due rows pass through `prepare` and are stored by `load_month`, all in one scan, so that
-    each merge reads nothing but its own batch.
+    Their rows pass through `prepare` and are stored by `load_month`, all in one scan, so that each
+    merge reads nothing but its own batch. A commit records which files its month came from, so a
+    stopped run goes on with the next month. Without new files, no row of the feed is read.
     """
-    load_day = date_of("loaded_at")
-    feed = feed.withColumn("load_month", month_start(load_day))
-    sizes = sorted(feed.groupBy("load_month").count().collect())
-    due = {month: size for month, size in sizes if table.progress.get(str(month)) != size}
-    if not due:
+    deliveries = Deliveries(warehouse, feed, table.location / "merged_files")
+    if not deliveries.new_files:
         return
-
-    pending = feed.where((load_day >= min(due)) & F.col("load_month").isin(*due))
-    with shared_folder(feed.sparkSession).temporary_folder() as work:
-        batches = stage(prepare(pending), work, partition_by="load_month")
-        for month, size in due.items():
-            rows = batches.where(F.col("load_month") == month).drop("load_month")
-            merge(_Batch(month, rows, {str(month): size}))
-            log.info("merged %d rows loaded in the month of %s", size, month)
-
-
-def _first_and_last(sightings: DataFrame) -> DataFrame:
-    # Among simultaneous logins, one that names its platform comes first.
-    earliest = F.struct("first_login", F.isnull("first_platform"), "first_platform")
-    return (
-        sightings.groupBy(*ACCOUNT)
-        .agg(F.min(earliest).alias("first"), F.max("last_day").alias("last_day"))
-        .select(*ACCOUNT, "first.first_login", "last_day", "first.first_platform")
+    rows = deliveries.new_rows().withColumn("load_month", month_start(date_of("loaded_at")))
+    with shared_folder(warehouse.spark).temporary_folder() as work:
+        batches = stage(prepare(rows), work, partition_by="load_month")
+        for (month,) in sorted(batches.select("load_month").distinct().collect()):
+            if table.progress.get(str(month)) != deliveries.fingerprint:
+                rows = batches.where(F.col("load_month") == month).drop("load_month")
+                merge(_Batch(month, rows, {str(month): deliveries.fingerprint}))
+                log.info("merged the new rows of %s loaded in the month of %s", feed.name, month)
+    deliveries.acknowledge()
+
+
+def _first_and_last(logins: DataFrame, *keys: str) -> DataFrame:
+    return logins.groupBy(*keys, *ACCOUNT, "platform").agg(
+        F.min("login_time").alias("login_time"), F.max("last_day").alias("last_day")
     )

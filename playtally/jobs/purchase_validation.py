@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.sources.purchases import server_purchases
 from playtally.sources.tables import SERVER_EVENTS
 from playtally.sources.warehouse import Warehouse
-from playtally.storage.scratch import output_folder
+from playtally.storage.scratch import cached, output_folder
 from playtally.storage.versioned import VersionedTable
 
 
@@ -23,8 +23,9 @@ def purchase_event_validation(
     classified = _classify(server_purchases(Warehouse(spark, source).read(SERVER_EVENTS)))
     purchases = VersionedTable(output_folder(spark, target))
     quarantine = VersionedTable(purchases.location / "quarantine")
-    quarantine.replace(classified.where("status <> 'valid'"))
-    purchases.replace(classified.where("status = 'valid'"))
+    with cached(classified):
+        quarantine.replace(classified.where("status <> 'valid'"))
+        purchases.replace(classified.where("status = 'valid'"))
     return purchases.read().unionByName(quarantine.read())
 
 

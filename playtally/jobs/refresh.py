@@ -8,11 +8,12 @@ from contextlib import closing
 from datetime import date, datetime, timedelta
 from itertools import dropwhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import wall_time, within
+from playtally.functions.dates import date_of, wall_time, within
 from playtally.jobs.activity_stage import stage_for_runs
+from playtally.jobs.incremental import current_first_logins
 from playtally.kpi_table import KpiTable
 from playtally.periods import (
     DEFAULT_RUN_TIME,
@@ -26,8 +27,10 @@ from playtally.periods import (
 from playtally.plans.cards.build import build_cards
 from playtally.plans.cards.specs import POKER, REELS
 from playtally.session import side_by_side
-from playtally.sources.tables import CARD_SOURCES
+from playtally.sources.activity import USER_COLUMNS
+from playtally.sources.tables import CARD_SOURCES, PLAYER_LOGINS
 from playtally.sources.warehouse import Warehouse
+from playtally.storage.files import Location
 from playtally.storage.scratch import shared_folder, stage
 
 log = logging.getLogger(__name__)
@@ -46,18 +49,22 @@ def daily_kpi_refresh(
     *,
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    first_seen: str | None = None,
 ) -> DataFrame:
     """Recompute every card for the last three days and publish them in one commit.
 
     The commit removes all rows from the first refresh day on and all rows of the apps that keep
     no history. A run that fails publishes nothing, and a repeated run changes nothing.
+
+    `first_seen` names the target of `first_seen_merge`. The run then merges the new logins into
+    that table and takes first logins from it, rather than from the logins of all history.
     """
     warehouse = Warehouse(spark, source)
     warehouse.check(CARD_SOURCES)
     table = KpiTable(warehouse, target)
+    logins = current_first_logins(warehouse, Location(spark, first_seen)) if first_seen else None
     with shared_folder(spark).temporary_folder() as work:
-        activity = stage_for_runs(warehouse, {run_time: F.lit(True)}, work)[run_time]
-        _commit(table, run_time, build_cards(warehouse, refresh_days(run_time), activity=activity))
+        _commit(table, run_time, cards_of_run(warehouse, run_time, work, logins))
     return table.metrics()
 
 
@@ -102,6 +109,15 @@ def kpi_backfill(
     return table.metrics()
 
 
+def cards_of_run(
+    warehouse: Warehouse, run_time: datetime, work: Location, first_logins: DataFrame | None = None
+) -> DataFrame:
+    """The cards that the refresh at `run_time` inserts, from activity that it stages in `work`."""
+    activity = stage_for_runs(warehouse, {run_time: F.lit(True)}, work)[run_time]
+    days = refresh_days(run_time)
+    return build_cards(warehouse, days, activity=activity, first_logins=first_logins)
+
+
 def removed_by_refresh(run_time: datetime) -> Column:
     """The condition on stored KPI rows under which the refresh at `run_time` deletes them."""
     recent = F.col("event_day") >= refresh_days(run_time).first
@@ -109,14 +125,20 @@ def removed_by_refresh(run_time: datetime) -> Column:
 
 
 def _replay(table: KpiTable, warehouse: Warehouse, run_times: Sequence[datetime]) -> None:
-    """A run's cards do not depend on earlier runs, so only the commits have to wait their turn."""
+    """Read the sources once for all runs, each of which then sees what had arrived by its time.
+
+    A run's cards do not depend on earlier runs, so only the commits have to wait their turn.
+    """
+    days = DayRange(refresh_days(run_times[0]).first, refresh_days(run_times[-1]).last)
     with shared_folder(warehouse.spark).temporary_folder() as work:
         arrived = {time: F.col("loaded_at") <= wall_time(time) for time in run_times}
         activity = stage_for_runs(warehouse, arrived, work)
+        logins = stage(_possible_first_logins(warehouse, days, list(arrived.values())), work)
+        recent = warehouse.staged(set(CARD_SOURCES) - set(USER_COLUMNS), days, work)
 
         def cards_at(time: datetime) -> DataFrame:
-            cards = build_cards(warehouse.as_of(time), refresh_days(time), activity=activity[time])
-            return stage(cards, work)
+            given = {"activity": activity[time], "first_logins": logins.where(arrived[time])}
+            return stage(build_cards(recent.as_of(time), refresh_days(time), **given), work)
 
         computed = side_by_side(warehouse.spark, cards_at, run_times)
         with closing(computed):
@@ -124,6 +146,20 @@ def _replay(table: KpiTable, warehouse: Warehouse, run_times: Sequence[datetime]
                 _commit(table, run_time, cards)
 
 
+def _possible_first_logins(
+    warehouse: Warehouse, days: DayRange, arrived: Sequence[Column]
+) -> DataFrame:
+    """The first logins as each run sees them, of the accounts that any run may find new."""
+    return (
+        warehouse.read(PLAYER_LOGINS)
+        .groupBy("app", "user_id", "platform", sum(seen.cast("int") for seen in arrived))
+        .agg(F.min("login_time").alias("login_time"), F.max("loaded_at").alias("loaded_at"))
+        .withColumn("latest", F.max(date_of("login_time")).over(Window.partitionBy("user_id")))
+        .where(F.col("latest") >= days.first)
+        .select("app", "user_id", "platform", "login_time", "loaded_at")
+    )
+
+
 def _commit(table: KpiTable, run_time: datetime, cards: DataFrame) -> None:
     table.replace_where(removed_by_refresh(run_time), cards, run_time.date())
     log.info("committed the run of %s to %s", run_time, table.location.uri)

@@ -20,6 +20,11 @@ def written_by(rows: DataFrame, run_day: date | None) -> DataFrame:
     return rows.withColumn("run_day", F.lit(run_day).cast("date"))
 
 
+def rows_left_by(deletion: Column, rows: DataFrame) -> DataFrame:
+    """As in SQL's DELETE, a row for which the condition is null stays."""
+    return rows.where(~deletion.eqNullSafe(True))
+
+
 class KpiTable:
     """A working copy of the warehouse's `app_daily_metrics`, with `run_day` on every row.
 
@@ -63,9 +68,6 @@ class KpiTable:
         self._table.replace(rows.hint("rebalance"), progress)
 
     def replace_where(self, stale: Column, cards: DataFrame, run_day: date | None = None) -> None:
-        """Delete the `stale` rows and insert `cards` in one commit.
-
-        As in SQL's DELETE, a row for which the condition is null stays.
-        """
-        kept = self.rows().where(~stale.eqNullSafe(True))
+        """Delete the `stale` rows and insert `cards` in one commit."""
+        kept = rows_left_by(stale, self.rows())
         self.publish(kept.unionByName(written_by(cards, run_day)), run_day)

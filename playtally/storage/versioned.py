@@ -60,6 +60,11 @@ class VersionedTable:
         """The notes of all commits so far; a later note replaces one of the same name."""
         return self._commit.progress if self._commit else {}
 
+    @property
+    def part_count(self) -> int:
+        """In how many folders the current rows lie."""
+        return len(self._commit.folders) if self._commit else 0
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the named parts."""
         if self._commit is None:
@@ -76,6 +81,13 @@ class VersionedTable:
         rows.write.parquet((self.location / folder).uri)
         self._publish(rows.schema, {_WHOLE: folder}, progress)
 
+    def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+        """Publish `rows` beside all current rows, as a part of their own."""
+        folder = f"data/{uuid4().hex}"
+        rows.write.parquet((self.location / folder).uri)
+        kept = self._commit.folders if self._commit else {}
+        self._publish(rows.schema, kept | {folder: folder}, progress)
+
     def replace_parts(
         self, rows: DataFrame, part: Column, progress: Mapping[str, Any] | None = None
     ) -> None:

@@ -1,7 +1,11 @@
 import csv
+from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playtally.jobs import sql
 from playtally.jobs.preview import kpi_refresh_preview
@@ -11,11 +15,14 @@ from playtally.jobs.upsert import kpi_upsert
 from playtally.kpi_table import KpiTable
 from playtally.periods import DayRange
 from playtally.plans.quality.published import kpi_table_audit
+from playtally.sources.tables import PLAYER_LOGINS
 from playtally.sources.warehouse import Warehouse
 from playtally.storage.files import Location
 from playtally.storage.versioned import VersionedTable
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.failures import stopped_at
+from tests.support.odd_rows import odd_tables
+from tests.support.warehouses import arrow_table, read_table, split_into_files, write_warehouse
 
 JOBS = {
     daily_kpi_refresh: sql.DAILY_KPI_REFRESH_SQL,
@@ -48,6 +55,39 @@ def test_a_stopped_refresh_changes_nothing_and_a_repeat_adds_nothing(
         assert_matches_sql(published, odd_source, sql.DAILY_KPI_REFRESH_SQL)
 
 
+def test_stored_first_logins_give_the_same_cards_even_after_late_rows(spark, tmp_path, target):
+    tables = odd_tables(seed=3)
+    login = {"app": "Portal", "platform": "web", "login_time": datetime(2024, 4, 29, 8)}
+    tables["player_logins"] += [{**login, "user_id": account} for account in (9001, 9002)]
+    source = write_warehouse(tmp_path / "warehouse", **tables)
+    split_into_files(source, "player_logins", [read_table(source, "player_logins")])
+    late = [
+        {**login, "user_id": 9001, "login_time": datetime(2024, 2, 1)},
+        {**login, "user_id": 9002, "login_time": datetime(2024, 2, 1), "platform": "tv"},
+    ]
+    installs = []
+    for _ in range(2):
+        table = daily_kpi_refresh(spark, source, target=target, first_seen=str(tmp_path / "first"))
+        assert_matches_sql(table, source, sql.DAILY_KPI_REFRESH_SQL)
+        installs.append(table.where("app_name = 'Portal' AND event_day = '2024-04-29'").first())
+        delivery = f"{source}/player_logins.parquet/late.parquet"
+        pq.write_table(arrow_table(PLAYER_LOGINS, late), delivery)
+    assert installs[1].installs == installs[0].installs - 1
+
+
+def test_a_catch_up_scans_its_sources_no_more_often_than_one_run(spark, odd_source, monkeypatch):
+    scans, write = Counter(), DataFrameWriter.parquet
+
+    def counting(writer, *args, **kwargs):
+        scans.update(Path(file).stem for file in writer._df.inputFiles() if odd_source in file)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    kpi_refresh_catch_up(spark, odd_source)
+    assert scans.pop("player_logins") == 2
+    assert set(scans.values()) == {1}
+
+
 def test_a_preview_lists_the_changes_and_makes_none(spark, odd_source, target, open_table):
     preview = kpi_refresh_preview(spark, odd_source, target=target)
     assert_matches_sql(preview, odd_source, sql.KPI_REFRESH_PREVIEW_SQL)

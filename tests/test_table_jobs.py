@@ -1,6 +1,8 @@
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from playtally.jobs import sql
@@ -12,7 +14,7 @@ from playtally.storage.files import Location
 from playtally.storage.versioned import VersionedTable
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.failures import stopped_at
-from tests.support.warehouses import run_sql, write_warehouse
+from tests.support.warehouses import read_table, run_sql, write_warehouse
 
 JOBS = {
     activity_union: sql.ACTIVITY_UNION_SQL,
@@ -52,6 +54,24 @@ def test_a_month_that_has_grown_is_merged_again(spark, tmp_path, target):
     assert rows_of(accounts) == [("Poker", 1, date(2024, 1, 9), date(2024, 1, 9), "web")]
 
 
+@pytest.mark.parametrize(
+    "merge, feed", [(first_seen_merge, "player_logins"), (ad_report_merge, "ad_revenue")]
+)
+def test_a_merge_reads_no_file_twice(spark, odd_source, tmp_path, target, monkeypatch, merge, feed):
+    monkeypatch.setattr("playtally.jobs.incremental._MOST_LOGIN_PARTS", 3)
+    rows, folder = read_table(odd_source, feed), tmp_path / f"{feed}.parquet"
+    folder.mkdir()
+    for half in (0, 1):
+        file = folder / f"delivery {half}.parquet"
+        pq.write_table(rows.take(list(range(half, len(rows), 2))), file)
+        merge(spark, str(tmp_path), target=target)
+        # Made-up damage that the listing does not show: reading the file again would fail.
+        listed = file.stat()
+        file.write_bytes(bytes(listed.st_size))
+        os.utime(file, ns=(listed.st_atime_ns, listed.st_mtime_ns))
+    assert_matches_sql(merge(spark, str(tmp_path), target=target), odd_source, JOBS[merge])
+
+
 def test_a_stopped_report_merge_neither_loses_nor_doubles_rows(spark, odd_source, target):
     with stopped_at(Location, "rename", call=5):
         ad_report_merge(spark, odd_source, target=target)
