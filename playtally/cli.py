@@ -28,13 +28,18 @@ def run_time(text: str) -> datetime:
     return moment
 
 
+def table_names(text: str) -> dict[str, str]:
+    """Pairs such as 'payments=billing.payments,blocklist=risk.devices'."""
+    return dict(pair.split("=") for pair in text.split(","))
+
+
 def _option(parse: Callable[[str], Any], help_text: str, required: bool = False) -> dict[str, Any]:
     return {"type": parse, "help": help_text, "required": required}
 
 
 # A scheduled run must say which days it is for and where it writes, so those have no default.
 _OPTIONS = {
-    "source": _option(str, "folder to read from", required=True),
+    "source": _option(str, "folder to read from, or several separated by commas", required=True),
     "target": _option(str, "folder that the job publishes to", required=True),
     "run_time": _option(run_time, "time of the run, such as '2024-05-01 09:00'", required=True),
     "first_run": _option(date.fromisoformat, "day of the first missed run", required=True),
@@ -42,6 +47,12 @@ _OPTIONS = {
     "first_day": _option(date.fromisoformat, "first day to compute", required=True),
     "last_day": _option(date.fromisoformat, "last day to compute", required=True),
     "holdout_start": _option(date.fromisoformat, "first install day to score", required=True),
+    "schema": _option(str, "schema of the sources in the catalog", required=True),
+    "table": _option(str, "name of the KPI table in the catalog", required=True),
+    "names": _option(table_names, "sources with other names, such as 'payments=billing.paid'"),
+    "first_seen": _option(str, "folder in which first logins are kept between runs"),
+    "loaded_by": _option(run_time, "leave rows that arrived after this time for a later load"),
+    "cutoff": _option(run_time, "arrival time that divides the two loads", required=True),
     "since": _option(date.fromisoformat, "first day of history to use"),
     "count": _option(int, "rows per group"),
     "version": _option(int, "number of the commit to read"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.jobs import (
     activity_stage,
+    catalog_refresh,
+    day_load,
     incremental,
     preview,
     profiles,
@@ -44,6 +46,10 @@ COMMANDS = (
     refresh.kpi_backfill,
     upsert.kpi_upsert,
     report.daily_kpi_report,
+    catalog_refresh.refresh_named_table,
+    catalog_refresh.catalog_kpi_publish,
+    day_load.load_feeds_by_day,
+    day_load.feed_day_load,
     activity_stage.activity_union,
     incremental.first_seen_merge,
     incremental.ad_report_merge,

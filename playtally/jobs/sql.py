@@ -159,3 +159,19 @@ LEFT JOIN favourite USING (app, synthetic_id)
 LEFT JOIN paid USING (app, synthetic_id)
 WHERE app IS NOT NULL AND synthetic_id IS NOT NULL
 """
+
+FEED_DAY_LOAD_SQL = """
+SELECT source_table, CAST(moment AS DATE) AS source_day, count(*) AS row_count,
+       count(*) FILTER (loaded_at > '2024-04-30 09:00:00') AS appended_rows,
+       max(loaded_at) AS last_loaded_at
+FROM (
+    SELECT 'player_logins' AS source_table, login_time AS moment, loaded_at FROM player_logins
+    UNION ALL SELECT 'app_installs', first_seen, loaded_at FROM app_installs
+    UNION ALL SELECT 'tournament_entries', tourn_close_time, loaded_at FROM tournament_entries
+    UNION ALL SELECT 'ad_revenue', event_date, loaded_at FROM ad_revenue
+    UNION ALL
+    SELECT 'web_events', if(attr1 = 'cash.example', event_time, event_day), loaded_at
+    FROM web_events
+)
+GROUP BY 1, 2
+"""
