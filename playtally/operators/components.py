@@ -9,28 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import ROWS_PER_TASK, Join, join_for
 from playtally.storage.scratch import shared_folder, stage
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Map each `node` that has a neighbour to its `component`, named after one of its nodes.
 
     `edges` has the bigint columns `a` and `b`. In each pass every node merges into the member of
     its neighbourhood with the lowest hash. The graph shrinks by a constant factor whatever its
     shape, so a chain of n nodes takes about log n passes, and finished components drop out.
 
-    Every pass is stored, which cuts the lineage and lets adaptive execution split a hub's join.
+    Every pass is stored. A hub with more than `rows_per_task` edges is joined in several tasks.
     """
     with shared_folder(edges.sparkSession).temporary_folder() as work:
         merges = []
         edges = stage(_simplified(edges), work)
-        while not edges.isEmpty():
-            merges.append(stage(_choose_merges(edges, seed=len(merges)), work))
-            edges = stage(_simplified(_renamed(edges, merges[-1], "a", "b")), work)
+        while size := edges.count():
+            join = join_for(2 * size, rows_per_task)
+            merge = stage(_choose_merges(edges, seed=len(merges)), work)
+            merges.append((merge, join))
+            edges = stage(_simplified(_renamed(edges, merge, join, "a", "b")), work)
 
         components = edges.toDF("node", "component").limit(0)
-        for merge in reversed(merges):
-            components = _renamed(merge, components, "component")
+        for merge, join in reversed(merges):
+            components = _renamed(merge, components, join, "component")
         return stage(components)
 
 
@@ -51,11 +54,11 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _renamed(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+def _renamed(rows: DataFrame, merges: DataFrame, join: Join, *columns: str) -> DataFrame:
     """`rows` with the nodes in `columns` replaced by what they merged into, if anything."""
     for column in columns:
         rows = (
-            rows.join(merges.toDF(column, "merged_into"), column, "left")
+            join(rows, merges.toDF(column, "merged_into"), [column], "left")
             .withColumn(column, F.coalesce("merged_into", column))
             .select(*rows.columns)
         )

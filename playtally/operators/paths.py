@@ -5,72 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import ROWS_PER_TASK, Join, join_for
+from playtally.session import side_by_side
 from playtally.storage.scratch import shared_folder, stage
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def nearest_origins(
+    edges: DataFrame, origins: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Give each reachable `node` its `distance` in edges to the nearest `origin`.
 
     `edges` holds each undirected edge (a, b) once. `origins` holds (node, origin): the label that
     spreads from that node. Of origins at the same distance the smallest label wins.
 
-    Labels spread pass by pass until none improves. One edge per pass would make a long chain take
-    as many passes as it has links, so labels also travel over shortcuts along chains, which
-    double in length each pass. A chain node has two shortcuts, so the graph never grows.
+    Labels that have just improved spread to their neighbours until none does. That alone would
+    take a pass per edge of the longest path. So every edge is also the start of a walk, over which
+    its node fetches labels from afar. A walk doubles in each pass in which there is only one way
+    on, and is given up once it meets a dead end. Side branches thus drop out and clear the way
+    along their chain, and a tree of n nodes takes on the order of log n passes.
 
-    Every pass is stored, which cuts the lineage and lets adaptive execution split a hub's join.
+    A hub with more than `rows_per_task` edges is joined in several tasks.
     """
-    with shared_folder(edges.sparkSession).temporary_folder() as work:
-        steps = stage(edges, work).selectExpr("stack(2, a, b, b, a) AS (node, far)", "1L AS length")
-        shortcuts = stage(_shortcuts_over_one_node(steps), work)
-        # No chain is longer than the number of shortcuts, and a ring would double for ever.
-        doublings_left = shortcuts.count().bit_length()
+    spark = edges.sparkSession
+    with shared_folder(spark).temporary_folder() as work:
+        edges = stage(edges, work)
+        size = edges.count()
+        join = join_for(2 * size, rows_per_task)
+        steps = edges.selectExpr("stack(2, a, b, b, a) AS (node, far)", "1L AS length")
+        walks = steps.selectExpr("*", "far AS second", "node AS next_to_last", "false AS grown")
+        labels = origins.selectExpr("node", "0L AS distance", "origin", "true AS improved")
+        labels = stage(labels, work)
+        while not labels.where("improved").isEmpty():
+            following = _spread(labels, steps, walks, join), _extended(walks, size, join)
+            labels, walks = side_by_side(spark, lambda rows: stage(rows, work), following)
+        return stage(labels.drop("improved"))
 
-        labels = stage(origins.selectExpr("node", "0L AS distance", "origin"), work)
-        while True:
-            routes = steps.unionByName(shortcuts.select(*steps.columns))
-            spread = stage(_spread(labels, routes), work)
-            labels = spread.drop("improved")
-            if spread.where("improved").isEmpty():
-                return stage(labels)
-            if doublings_left:
-                shortcuts = stage(_doubled(shortcuts), work)
-                doublings_left -= 1
 
-
-def _shortcuts_over_one_node(steps: DataFrame) -> DataFrame:
-    """Walks (node, second, ..., next_to_last, far) both ways over each node with two edges."""
-    return (
-        steps.groupBy(F.col("node").alias("middle"))
-        .agg(F.min("far").alias("one"), F.max("far").alias("other"), F.count("*").alias("degree"))
-        .where("degree = 2")
-        .selectExpr(
-            "stack(2, one, other, other, one) AS (node, far)",
-            "middle AS second",
-            "middle AS next_to_last",
-            "2L AS length",
-        )
-    )
-
-
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Extend each walk by the walk that begins with its last edge, if the chain goes on."""
-    onward = shortcuts.selectExpr(
-        "node AS next_to_last", "second AS far", "struct(far, next_to_last, length) AS onward"
-    )
-    return shortcuts.join(onward, ["next_to_last", "far"], "left").selectExpr(
-        "node",
-        "coalesce(onward.far, far) AS far",
-        "second",
-        "coalesce(onward.next_to_last, next_to_last) AS next_to_last",
-        "length + coalesce(onward.length - 1, 0) AS length",
-    )
-
-
-def _spread(labels: DataFrame, routes: DataFrame) -> DataFrame:
-    """Offer each node the labels at the far ends of its routes, and keep its best."""
-    offers = routes.join(labels.withColumnRenamed("node", "far"), "far").selectExpr(
-        "node", "distance + length AS distance", "origin", "true AS improved"
+def _spread(labels: DataFrame, steps: DataFrame, walks: DataFrame, join: Join) -> DataFrame:
+    """Offer each node the far labels that are new to it, and keep its best."""
+    routes = walks.where("length > 1").select("node", "far", "length", "grown")
+    routes = routes.unionByName(steps.withColumn("grown", F.lit(False)))
+    far_labels = labels.withColumnRenamed("node", "far")
+    offers = (
+        join(routes, far_labels, ["far"], "inner")
+        .where("improved OR grown")
+        .selectExpr("node", "distance + length AS distance", "origin", "true AS improved")
     )
     return (
         labels.withColumn("improved", F.lit(False))
@@ -79,3 +58,30 @@ def _spread(labels: DataFrame, routes: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("distance", "origin", "improved")).alias("best"))
         .select("node", "best.*")
     )
+
+
+def _extended(walks: DataFrame, longest: int, join: Join) -> DataFrame:
+    """The walks (node, second, ..., next_to_last, far) of the next pass.
+
+    The ways on are the walks that leave `far` without turning back. Two of them tell all that
+    matters, unless there are more. No path is longer than `longest`, but a ring has no end.
+    """
+    way = F.struct("second", "far", "next_to_last", "length")
+    exits = walks.groupBy(F.col("node").alias("far")).agg(
+        (F.count("*") > 2).alias("forks"),
+        F.array_distinct(F.array(F.min(way), F.max(way))).alias("ways"),
+    )
+    return (
+        join(walks, exits, ["far"], "inner")
+        .withColumn("ways", F.expr("filter(ways, way -> way.second <> next_to_last)"))
+        .where("size(ways) > 0")
+        .withColumn("grown", F.expr(f"NOT forks AND size(ways) = 1 AND length < {longest}"))
+        .selectExpr(
+            "node",
+            "if(grown, ways[0].far, far) AS far",
+            "length + if(grown, ways[0].length, 0) AS length",
+            "second",
+            "if(grown, ways[0].next_to_last, next_to_last) AS next_to_last",
+            "grown",
+        )
+    )

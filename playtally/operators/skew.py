@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Join = Callable[[DataFrame, DataFrame, list[str], Literal["inner", "left"]], DataFrame]
+
 ROWS_PER_TASK = 100_000
 # Bounds the broadcast to 16 bytes for each of these keys. Any further key holds less than one
 # row in this many, and is handled whole like an ordinary one.
@@ -48,7 +50,30 @@ def salted_join(
     dealt out by a hash of the row, so a retried task deals them out the same way, and only the
     lookup rows of such keys are copied. Identical facts stay together: fold them first.
     """
+    dealt, copied = _salted(facts, lookup, keys, rows_per_task, "salt")
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    right, left = _salted(right, left, keys, rows_per_task, "right_salt")
+    joined = salted_join(left, right, [*keys, "right_salt"], "inner", rows_per_task)
+    return joined.drop("right_salt")
+
+
+def join_for(most_rows_of_a_key: int, rows_per_task: int = ROWS_PER_TASK) -> Join:
+    """A salted join, or a plain one where even the largest key is known to fit into one task."""
+    if most_rows_of_a_key <= rows_per_task:
+        return lambda facts, lookup, keys, how: facts.join(lookup, keys, how)
+    return lambda facts, lookup, keys, how: salted_join(facts, lookup, keys, how, rows_per_task)
+
+
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_task: int, salt: str
+) -> tuple[DataFrame, DataFrame]:
     hot_keys = HotKeys(facts, keys, rows_per_task)
-    dealt = hot_keys.mark(facts).withColumn("salt", F.pmod(F.xxhash64(*facts.columns), "tasks"))
-    copied = hot_keys.mark(lookup).withColumn("salt", F.expr("explode(sequence(0, tasks - 1))"))
-    return dealt.drop("tasks").join(copied.drop("tasks"), [*keys, "salt"], how).drop("salt")
+    dealt = hot_keys.mark(facts).withColumn(salt, F.pmod(F.xxhash64(*facts.columns), "tasks"))
+    copied = hot_keys.mark(lookup).withColumn(salt, F.expr("explode(sequence(0, tasks - 1))"))
+    return dealt.drop("tasks"), copied.drop("tasks")

@@ -3,7 +3,10 @@ from collections import defaultdict
 from itertools import pairwise
 from unittest.mock import patch
 
-from playtally.operators import paths
+import pytest
+from pyspark.sql import functions as F
+
+from playtally.operators import paths, skew
 from playtally.operators.components import connected_components
 from tests.support.comparing import rows_of
 from tests.support.graphs import groups, search
@@ -34,3 +37,41 @@ def test_distances_are_exact_and_a_long_chain_takes_few_passes(frame):
         )
     assert rows_of(labels) == sorted((n, *label) for n, label in search(EDGES, origins).items())
     assert stored.call_count < 35
+
+
+def test_a_side_branch_on_every_node_does_not_slow_a_chain_down(frame):
+    edges = list(pairwise(range(401)))
+    for node in range(0, 401, 2):
+        edges += pairwise([node, *range(1000 + 10 * node, 1002 + 10 * node + node % 3)])
+    origins = {1001: "tip of the first branch"}
+    with patch.object(paths, "_spread", wraps=paths._spread) as passes:
+        labels = paths.nearest_origins(
+            frame("a bigint, b bigint", edges),
+            frame("node bigint, origin string", list(origins.items())),
+        )
+    assert rows_of(labels) == sorted((n, *label) for n, label in search(edges, origins).items())
+    assert passes.call_count <= 14
+
+
+@pytest.mark.parametrize("operator", ["components", "distances"])
+def test_the_joins_on_a_hub_are_split(spark, monkeypatch, operator):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    largest_tasks, join = [], skew.salted_join
+
+    def measuring(*arguments):
+        joined = join(*arguments)
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+        largest_tasks.append(max((size for _, size in sizes), default=0))
+        return joined
+
+    monkeypatch.setattr(skew, "salted_join", measuring)
+    star = session.range(1, 2001).selectExpr("0L AS a", "id AS b")
+    if operator == "components":
+        result = connected_components(star, rows_per_task=100)
+    else:
+        origin = session.range(1).selectExpr("id AS node", "'hub' AS origin")
+        result = paths.nearest_origins(star, origin, rows_per_task=100)
+    assert result.count() == 2001
+    assert 0 < max(largest_tasks) < 1000

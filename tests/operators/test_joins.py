@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally.operators.asof import asof_join
 from playtally.operators.exclusion import mark_allowed
 from playtally.operators.merging import RepeatedKey, greatest_per_key, require_unique, upsert
-from playtally.operators.skew import salted_join
+from playtally.operators.skew import grid_join, salted_join
 from tests.support.comparing import rows_of
 
 
@@ -47,6 +49,19 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark):
     assert max(per_task) < 1500
 
 
+@pytest.mark.parametrize("left_rows, right_rows", [(1, 6000), (6000, 1), (60, 100)])
+def test_a_grid_join_spreads_a_key_that_is_hot_on_either_side(spark, left_rows, right_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    left = session.range(left_rows).selectExpr("id AS a", "id DIV 9000 AS key")
+    right = session.range(right_rows).selectExpr("id AS b", "id DIV 9000 AS key")
+    joined = grid_join(left, right, ["key"], rows_per_task=5)
+    placed = rows_of(joined.select("a", "b", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == list(product(range(left_rows), range(right_rows)))
+    assert max(Counter(task for *_, task in placed).values()) < 1500
+
+
 @pytest.mark.parametrize("rows_per_task", [40, 10_000], ids=["hot key cut into slots", "whole"])
 def test_asof_join_finds_the_latest_state_at_or_before_each_event(frame, rows_per_task):
     draw = random.Random(0)
