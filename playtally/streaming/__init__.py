@@ -2,7 +2,7 @@
 
 Rows may come any time late and must still count exactly once, so no watermark could ever clear
 Spark's state store. What has been seen is therefore kept in a `Ledger`, a Parquet table of which
-a micro-batch reads only the days it touches, and executors hold no state at all.
+a micro-batch reads only the days or buckets it touches, and executors hold no state at all.
 
 Every job takes the same options. It writes under `target`, where it also keeps its checkpoint,
 and reads at most `files_per_batch` files of a feed at a time. It stops once it has caught up,

@@ -17,9 +17,9 @@ from playtally.sources.accounts import ACCOUNT
 from playtally.sources.activity import activity_events
 from playtally.sources.tables import MOBILE_ACTIVITY, PLAYER_LOGINS
 from playtally.sources.warehouse import Warehouse
-from playtally.storage.scratch import output_folder
+from playtally.storage.scratch import cached, output_folder
 from playtally.storage.versioned import VersionedTable
-from playtally.streaming.ledger import Ledger
+from playtally.streaming.ledger import KeyedLedger, Ledger
 from playtally.streaming.sinks import run_sinks, totals_sink
 
 
@@ -104,25 +104,21 @@ def stream_first_seen_installs(
     day. Such a move takes the device off the day on which it was counted before.
     """
     folder = output_folder(spark, target)
-    ledger = Ledger(
-        folder / "ledger",
-        "app string, synthetic_id string, first_day date, counted_on date",
-        day="first_day",
-    )
+    schema = "app string, synthetic_id string, first_day date, counted_on date"
+    ledger = KeyedLedger(folder / "ledger", schema, PLAYER)
     totals = VersionedTable(folder, "app string, first_day date, installs bigint")
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        moves = (
-            stack([batch, ledger.candidates_of_any_day(batch, PLAYER)])
-            .groupBy(*PLAYER)
-            .agg(F.min("event_day").alias("first_day"), F.min("first_day").alias("counted_on"))
-            .where("counted_on IS NULL OR first_day < counted_on")
-        )
-        return (
-            ledger.append(moves, batch_id)
-            .selectExpr("app", "stack(2, first_day, 1, counted_on, -1) AS (first_day, installs)")
-            .where(all_known("first_day"))
-        )
+        with cached(batch.groupBy(*PLAYER).agg(F.min("event_day").alias("event_day"))) as devices:
+            moves = ledger.append(
+                stack([devices, ledger.candidates(devices)])
+                .groupBy(*PLAYER)
+                .agg(F.min("event_day").alias("first_day"), F.min("first_day").alias("counted_on"))
+                .where("counted_on IS NULL OR first_day < counted_on"),
+                batch_id,
+            )
+        both_days = "stack(2, first_day, 1, counted_on, -1) AS (first_day, installs)"
+        return moves.selectExpr("app", both_days).where(all_known("first_day"))
 
     activity = Warehouse(spark, source).stream(MOBILE_ACTIVITY, files_per_batch)
     starts = activity.select(*PLAYER, "event_day").where(all_known(*PLAYER, "event_day"))

@@ -12,7 +12,7 @@ from playtally.functions.ids import PLACEHOLDER_DEVICE, PLAYER
 from playtally.functions.money import MONEY
 from playtally.functions.nulls import all_known
 from playtally.operators.exclusion import mark_allowed
-from playtally.operators.skew import salted_join
+from playtally.operators.skew import grid_join
 from playtally.operators.spines import for_each
 from playtally.operators.stacking import stack
 from playtally.sources.purchases import server_purchases
@@ -26,7 +26,7 @@ from playtally.streaming.sinks import parquet_sink, run_sinks, totals_sink
 # A payment belongs to an install if it is made less than this long after it.
 MATCH_WINDOW = timedelta(days=7)
 # Every payment of a device may match every one of its installs, so tasks are given fewer rows.
-_PAYMENTS_PER_TASK = 5_000
+_ROWS_PER_TASK = 5_000
 
 
 def stream_bookings_once(
@@ -171,7 +171,7 @@ def _pair_up(install_side: DataFrame, payment_side: DataFrame) -> DataFrame:
     )
     wait = F.col("paid_at") - F.col("first_seen")
     return (
-        salted_join(payments, installs, [*PLAYER, "slot"], rows_per_task=_PAYMENTS_PER_TASK)
+        grid_join(payments, installs, [*PLAYER, "slot"], _ROWS_PER_TASK)
         .where((wait >= timedelta(0)) & (wait < MATCH_WINDOW))
         .withColumn("seconds_to_pay", wait.cast("bigint"))
         .drop("slot")

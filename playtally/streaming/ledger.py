@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -19,57 +18,70 @@ MOST_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
-class Ledger:
-    """A Parquet folder partitioned by the month of the date column `day`, then by micro-batch.
+class _Folders:
+    """A Parquet folder that is partitioned by one column, and then by micro-batch.
 
-    A job appends only what the ledger lacks. If a batch is replayed after a stop, the rows that
+    A job appends only what its ledger lacks. If a batch is replayed after a stop, the rows that
     its first attempt stored are simply found, and the remainder is added under the same batch.
     """
 
     location: Location
     schema: str
-    day: str = "event_day"
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.location.read_parquet(self._months(), self.schema)
+        return self.location.read_parquet(self._parts(), self.schema)
 
-    def candidates(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Stored rows that include all those sharing their day and `keys` with one of `rows`.
+    def _parts(self) -> list[str]:
+        return self.location.names("*=*")
 
-        Only the days in `rows` are read. Late rows touch many days with a few rows each, so such
-        sparse days are sifted in the scan, and just the busy days are returned whole.
-        """
-        if not self._months():
-            return self.read()
-        sizes = dict(rows.groupBy(self.day).count().collect())
-        days = sorted(sizes, key=sizes.get)
-        fitting = sum(total <= MOST_BROADCAST_ROWS for total in accumulate(map(sizes.get, days)))
-        sparse, busy = days[:fitting], days[fitting:]
-        sifted = _sifted(self._on(sparse), rows.where(F.col(self.day).isin(sparse)), keys)
-        return stack([sifted, self._on(busy)])
-
-    def candidates_of_any_day(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Stored rows that include all those sharing their `keys` with one of `rows`."""
-        if self._months() and rows.count() <= MOST_BROADCAST_ROWS:
-            return _sifted(self.read(), rows, keys)
-        return self.read()
+    def _read_parts(self, parts: Iterable[str]) -> DataFrame:
+        return self.location.read_parquet(sorted(set(parts) & set(self._parts())), self.schema)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add rows that are not stored yet. Returns what all attempts at the batch have added."""
+    def _append(self, rows: DataFrame, batch_id: int, part: str, order: Sequence[str]) -> DataFrame:
         (
-            rows.withColumns({"month": month_start(self.day), "batch": F.lit(batch_id)})
-            .sortWithinPartitions("month", "batch", self.day)
-            .write.partitionBy("month", "batch")
+            rows.withColumn("batch", F.lit(batch_id))
+            .sortWithinPartitions(part, "batch", *order)
+            .write.partitionBy(part, "batch")
             # Each task publishes its own files. With the default, finished tasks of a killed
             # attempt stay hidden, and would surface beside their repeats when the replay commits.
             .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
             .parquet(self.location.uri, mode="append")
         )
-        of_batch = f"month=*/batch={batch_id}"
+        of_batch = f"{part}=*/batch={batch_id}"
         folders = [of_batch] if self.location.names(of_batch) else []
         return self.location.read_parquet(folders, self.schema)
 
+
+@dataclass(frozen=True)
+class Ledger(_Folders):
+    """Rows that are looked up by the date column `day`, and stored by its month."""
+
+    day: str = "event_day"
+
+    def candidates(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Stored rows that include all those sharing their day and `keys` with one of `rows`.
+
+        Only the days in `rows` are read. Late rows touch many days with a few rows each, so such
+        sparse days are sifted in the scan, and just the busy days are returned whole.
+        """
+        if not self._parts():
+            return self.read()
+        # Days come back as numbers and months as text, since Python's dates cover fewer years.
+        counted = rows.groupBy(F.unix_date(self.day), month_start(self.day).cast("string")).count()
+        by_size = sorted(counted.collect(), key=lambda row: row["count"])
+        months = {day: month for day, month, _ in by_size}
+        totals = accumulate(row["count"] for row in by_size)
+        fitting = sum(total <= MOST_BROADCAST_ROWS for total in totals)
+        sparse, busy = list(months)[:fitting], list(months)[fitting:]
+        sifted = _sifted(self._on(sparse, months), rows.where(self._is_among(sparse)), keys)
+        return stack([sifted, self._on(busy, months)])
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add rows that are not stored yet. Returns what all attempts at the batch have added."""
+        by_month = rows.withColumn("month", month_start(self.day))
+        return self._append(by_month, batch_id, "month", [self.day])
+
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store each distinct row once, and return those that this batch was the first to bring."""
         unseen = (
@@ -81,13 +93,40 @@ class Ledger:
         )
         return self.append(unseen, batch_id)
 
-    def _on(self, days: Collection[date]) -> DataFrame:
-        months = {f"month={day.replace(day=1)}" for day in days}.intersection(self._months())
-        stored = self.location.read_parquet(sorted(months), self.schema)
-        return stored.where(F.col(self.day).isin(days))
+    def _on(self, days: Collection[int], months: Mapping[int, str]) -> DataFrame:
+        return self._read_parts(f"month={months[day]}" for day in days).where(self._is_among(days))
+
+    def _is_among(self, days: Collection[int]) -> str:
+        dates = ", ".join(f"date_from_unix_date({day})" for day in days)
+        return f"{self.day} IN ({dates})" if days else "false"
+
+
+@dataclass(frozen=True)
+class KeyedLedger(_Folders):
+    """Rows that are looked up by `keys` whatever their day, and stored by a hash of those keys."""
+
+    keys: Sequence[str]
+    buckets: int = 64
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """Stored rows that include all those sharing their keys with one of `rows`.
+
+        Only the buckets of `rows` are read, and for few enough rows they are sifted in the scan.
+        """
+        if not self._parts():
+            return self.read()
+        sizes = dict(self._bucketed(rows).groupBy("bucket").count().collect())
+        stored = self._read_parts(f"bucket={bucket}" for bucket in sizes)
+        is_small = sum(sizes.values()) <= MOST_BROADCAST_ROWS
+        return _sifted(stored, rows, self.keys) if is_small else stored
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add rows that are not stored yet. Returns what all attempts at the batch have added."""
+        bucketed = self._bucketed(rows).hint("rebalance", "bucket")
+        return self._append(bucketed, batch_id, "bucket", self.keys)
 
-    def _months(self) -> list[str]:
-        return self.location.names("month=*")
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
 
 
 def _sifted(stored: DataFrame, few_rows: DataFrame, keys: Sequence[str]) -> DataFrame:

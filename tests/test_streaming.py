@@ -7,10 +7,12 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from playtally.sources.tables import (
     APP_INSTALLS,
     BLOCKLIST,
+    DATED_FEEDS,
     MOBILE_ACTIVITY,
     PAYMENTS,
     SERVER_EVENTS,
@@ -24,6 +26,11 @@ from tests.support.warehouses import ALL_TABLES, arrow_table, read_table
 
 DAY = date(2024, 4, 10)
 PAYMENT = {"payment_id": 1, "app": "Casino", "event_day": DAY, "amount_paid": Decimal("2.00")}
+ANY_FEED_ROW = {
+    **{"app": "Casino", "synthetic_id": "a", "user_id": 1, "amount_paid": Decimal("2.00")},
+    **{"event_name": "pageview", "attr1": "cash.example", "attr4": "a"},
+    **{"event_type_id": 10, "attr9": "3", "attr24": "a"},
+}
 
 JOBS_WITH_TOTALS = {
     activity.stream_trailing_mau: sql.STREAM_TRAILING_MAU_SQL,
@@ -107,6 +114,51 @@ def test_order_batches_and_restarts_change_nothing(spark, odd_source, arrivals,
         assert_matches_sql(spark.read.parquet(str(target / folder)), odd_source, expected)
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_the_first_and_last_days_of_the_calendar_are_days_like_any(spark, arrivals, tmp_path, job):
+    def deliver(number, moments):
+        for table in DATED_FEEDS:
+            values = {**ANY_FEED_ROW, "payment_id": number, "event_id": number}
+            by_type = [{"date": moment.date(), "timestamp_ntz": moment} for moment in moments]
+            timed = [{name: of.get(kind) for name, kind in table.columns.items()} for of in by_type]
+            arrivals.deliver(table, [row | values for row in timed])
+
+    def run(name):
+        return job(spark, arrivals.source, target=str(tmp_path / name))
+
+    arrivals.deliver(BLOCKLIST, [])
+    deliver(1, [datetime(2024, 4, 10), datetime.max])
+    run("in steps")
+    deliver(2, [datetime.min, datetime(2024, 4, 11), datetime.max])
+    assert rows_of(run("in steps")) == rows_of(run("at once")) != []
+
+
+@pytest.mark.parametrize("column", ["payment_id", "app", "event_day", "amount_paid"])
+def test_a_faulty_file_that_comes_late_stops_the_stream(spark, arrivals, target, column):
+    arrivals.deliver(PAYMENTS, [PAYMENT])
+    before = rows_of(bookings.stream_bookings_once(spark, arrivals.source, target=target))
+    late = arrow_table(PAYMENTS, [{**PAYMENT, "payment_id": 2}])
+    arrivals.deliver(PAYMENTS, late.drop_columns(column))
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing"):
+        bookings.stream_bookings_once(spark, arrivals.source, target=target)
+    assert rows_of(VersionedTable(Location(spark, target)).read()) == before
+
+
+def test_a_small_batch_reads_only_the_buckets_of_its_devices(spark, arrivals, tmp_path):
+    def run():
+        return activity.stream_first_seen_installs(spark, arrivals.source, target=str(tmp_path))
+
+    starts = [{"app": "Duels", "synthetic_id": f"d{n}", "event_day": DAY} for n in range(500)]
+    arrivals.deliver(MOBILE_ACTIVITY, starts)
+    run()
+    # Made-up damage: the next batch would fail if it opened a file that lacks its device.
+    for file in tmp_path.glob("ledger/*/*/*.parquet"):
+        if "d7" not in pq.read_table(file)["synthetic_id"].to_pylist():
+            file.write_bytes(b"not Parquet")
+    arrivals.deliver(MOBILE_ACTIVITY, [{**starts[7], "event_day": date(2024, 1, 1)}])
+    assert rows_of(run()) == [("Duels", date(2024, 1, 1), 1), ("Duels", DAY, 499)]
+
+
 def test_a_late_row_moves_a_device_and_empties_its_old_day(spark, arrivals, target):
     for day, first_day in ((9, 9), (20, 9), (5, 5), (2, 2)):
         start = {"app": "Duels", "synthetic_id": "a", "event_day": date(2024, 4, day)}
