@@ -11,11 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from playtally.llm.quality.labellers import FAULTY, FINE
+from playtally.llm.quality.labellers import ABSTAIN, FAULTY, FINE
 
 # Imagined votes (fine, abstain, faulty) on sound and on faulty texts. They say which class is
 # which, and carry a corpus too small to speak for itself.
-_PRIOR_VOTES = np.array([[40.0, 4.0, 0.4], [2.0, 0.4, 2.0]])
+_PRIOR_VOTES = np.array([[40.0, 0.0, 0.4], [2.0, 0.0, 2.0]])
 _PRIOR_TEXTS = np.array([9.0, 1.0])
 _MOST_ITERATIONS = 200
 
@@ -27,9 +27,13 @@ class LabelModel(NamedTuple):
     chances: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """For each row of votes, the probability that its text is faulty."""
+        """For each row of votes, the probability that its text is faulty.
+
+        An abstention is no evidence. Otherwise a corpus without faults would have its short
+        texts, on which all labellers abstain, made into the faulty class.
+        """
         cast = self.chances[:, np.arange(votes.shape[1]), votes]
-        sound, faulty = self.shares[:, None] * cast.prod(axis=2)
+        sound, faulty = self.shares[:, None] * cast.prod(axis=2, where=votes != ABSTAIN)
         return faulty / (sound + faulty)
 
     def accuracies(self) -> np.ndarray:

@@ -52,6 +52,11 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert np.mean((model.posterior(votes) > 0.5) == faulty) > np.mean(by_majority == faulty)
 
 
+def test_texts_on_which_all_abstain_are_not_taken_for_the_faulty_ones():
+    patterns = np.array([[FINE] * 5, [ABSTAIN] * 5])
+    assert fit_label_model(patterns, np.array([900, 100])).posterior(patterns).max() < 0.01
+
+
 def test_unseen_junk_and_abuse_go_and_the_rest_stays(corpus, classifier):
     for row in classifier.score(corpus(mixed(range(1000, 1300)))).collect():
         assert (row.quality < 0.5) == (row.doc_id % 10 == 0)
