@@ -56,7 +56,7 @@ def test_a_stopped_refresh_changes_nothing_and_a_repeat_adds_nothing(
 
 
 def test_stored_first_logins_give_the_same_cards_even_after_late_rows(spark, tmp_path, target):
-    tables = odd_tables(seed=3)
+    tables = odd_tables(seed=3) | {"dim_date": [{"thedate": date(2024, 4, 29)}]}
     login = {"app": "Portal", "platform": "web", "login_time": datetime(2024, 4, 29, 8)}
     tables["player_logins"] += [{**login, "user_id": account} for account in (9001, 9002)]
     source = write_warehouse(tmp_path / "warehouse", **tables)

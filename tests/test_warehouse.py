@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from playtally.periods import DayRange
+from playtally.sources.schemas import SchemaMismatch
 from playtally.sources.tables import BLOCKLIST, PAYMENTS
-from playtally.sources.warehouse import SchemaMismatch, Warehouse
+from playtally.sources.warehouse import Warehouse
 from tests.support.comparing import rows_of
 from tests.support.plans import plan_of
 from tests.support.warehouses import arrow_table, write_warehouse
