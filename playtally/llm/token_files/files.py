@@ -25,7 +25,6 @@ from playtally.llm.common.arrays import offsets_of
 from playtally.llm.common.batches import Batches, pack, portions, unpack
 from playtally.llm.common.staging import store, workspace
 from playtally.llm.token_files.huffman import HuffmanCode, code_lengths
-from playtally.llm.token_files.tokenizing import ID_TYPE
 from playtally.storage.files import Location
 
 _FORMAT = "canonical-huffman-1"
@@ -42,9 +41,9 @@ def write_token_files(
     *,
     longest_code: int = 20,
     block_ids: int = 256,
-    segment_bytes: int = 1 << 20,
+    segment_bytes: int = 1 << 19,
 ) -> None:
-    """Write the `doc_id` and `ids` that `tokenize` gives to `path`, which must hold no such files.
+    """Write the rows that `tokenize` gives to `path`, which must not hold token files yet.
 
     One code is built from the counts of all ids. Rows without an id come first, and rows of equal
     id are in the order of their ids' checksum. Repeated rows are written each time, a document of
@@ -53,7 +52,7 @@ def write_token_files(
     spark = tokens.sparkSession
     folder = Location(spark, path)
     with workspace(spark) as work:
-        tokens = store(tokens.select("doc_id", "ids"), work)
+        tokens = store(tokens.select("doc_id", "ids", "id_bytes"), work)
         lengths = code_lengths(_id_counts(tokens), longest_code)
         (
             tokens.orderBy("doc_id", F.crc32("ids"))
@@ -75,7 +74,7 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document `doc_id`, `start` (the ids of all documents before it), `n_tokens` and `ids`.
 
-    Fails if the files are incomplete, of another format or damaged.
+    The ids are 32-bit little-endian. Fails if the files are incomplete, foreign or damaged.
     """
     folder = Location(spark, path)
     manifest = json.loads((folder / "manifest.json").read_text())
@@ -90,18 +89,22 @@ def _segments(folder: Location) -> DataFrame:
     return folder.read_parquet(["segments"], _SEGMENT_SCHEMA)
 
 
+def _ids_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return unpack(batch["ids"], f"<u{batch['id_bytes'][0]}")
+
+
 def _id_counts(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs. The tokenizer's vocabulary bounds what is collected."""
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros(0, np.int64)
         for batch in portions(batches, "ids"):
-            counts = np.bincount(unpack(batch["ids"], ID_TYPE)[0], minlength=len(totals))
+            counts = np.bincount(_ids_in(batch)[0], minlength=len(totals))
             counts[: len(totals)] += totals
             totals = counts
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    counts = tokens.select("ids").mapInArrow(count, "id long, count long")
+    counts = tokens.drop("doc_id").mapInArrow(count, "id long, count long")
     return _by_number(counts.groupBy("id").sum("count").toArrow())
 
 
@@ -116,7 +119,7 @@ def _by_number(table: pa.Table) -> np.ndarray:
 def _encode(lengths: np.ndarray, block_ids: int, segment_bytes: int, batches: Batches) -> Batches:
     code, offset = HuffmanCode(lengths), 0
     for batch in portions(batches, "ids", segment_bytes):
-        ids, counts = unpack(batch["ids"], ID_TYPE)
+        ids, counts = _ids_in(batch)
         payload, checkpoints = code.encode(ids, block_ids)
         yield pa.record_batch(
             {
@@ -148,6 +151,6 @@ def _decode(
                     "doc_id": doc_ids.values,
                     "start": shard_starts[shard.as_py()] + offset.as_py() + starts[:-1],
                     "n_tokens": counts,
-                    "ids": pack(ids.astype(ID_TYPE, order="C").ravel()[: starts[-1]], counts),
+                    "ids": pack(ids.astype("<u4", order="C").ravel()[: starts[-1]], counts),
                 }
             )

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import re
+import string
 from collections.abc import Sequence
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -16,18 +20,18 @@ from playtally.llm.common.documents import ids_and_texts
 from playtally.llm.common.words import Words
 from playtally.storage.files import Location
 
-ID_TYPE = "<u4"
-
 _MOST_REMEMBERED = 2_000_000
-_WORDS_PER_CALL = 2000
-_TRIAL_TEXT = " It's  a\ttrial,\r\nof 12 + 3.4 words 's\n\nand ΟΔΟΣ e \u0301té 漢 字 unhappily \x0b"
+_WORDS_AT_ONCE = 500
+_CLOSING_MARKS = f"[{re.escape(string.punctuation)}]{{0,3}}"
+_TRIAL_TEXT = " It's Année, Straße?! a\ttrial,\r\n12 + 3.4 's\n\nand ΟΔΟΣ e \u0301té 漢 字 \x0b"
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, *, end_id: int) -> DataFrame:
-    """Per row `doc_id` and `ids`: those of its whole `text` and `end_id`, as 32-bit little-endian.
+    """Per row `doc_id`, and as `ids` those of its whole `text` followed by `end_id`.
 
-    No other special token is added. A null or empty text is just the end id. Ids may be null or
-    repeated. Only the driver reads `tokenizer_file`, which may be any path or URI it can reach.
+    Each is a little-endian integer of `id_bytes` bytes, the fewest that the vocabulary allows. No
+    other special token is added. A null or empty text is just the end id, and `doc_id` may be null
+    or repeated. Executors need no access to `tokenizer_file`, which may be any path or URI.
     """
     spark = documents.sparkSession
     definition = Location(spark, tokenizer_file).read_text()
@@ -36,13 +40,17 @@ def tokenize(documents: DataFrame, tokenizer_file: str, *, end_id: int) -> DataF
 
     def encode(batches: Batches) -> Batches:
         if "encoder" not in shared.value:
+            # Spark gives a task one core, on which the library's own threads would only compete.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             shared.value["encoder"] = encoder_for(shared.value["definition"])
         for batch in portions(batches, "text"):
             ids, counts = shared.value["encoder"].encode(batch["text"])
-            ids = np.insert(ids, offsets_of(counts)[1:], end_id)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(ids, counts + 1)})
+            ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id)), copy=False)
+            packed = pack(np.insert(ids, offsets_of(counts)[1:], end_id), counts + 1)
+            id_bytes = np.full(len(batch), ids.itemsize)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed, "id_bytes": id_bytes})
 
-    return ids_and_texts(documents).mapInArrow(encode, "doc_id long, ids binary")
+    return ids_and_texts(documents).mapInArrow(encode, "doc_id long, ids binary, id_bytes long")
 
 
 class TextEncoder:
@@ -50,18 +58,28 @@ class TextEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        self._id_type = _id_type(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        return _flattened(_ids_of(self._tokenizer, raw))
+        return _flattened(_ids_of(self._tokenizer, raw), self._id_type)
 
 
 class WordEncoder:
-    """For tokenizers that drop white space: encodes each word once, and remembers its ids."""
+    """For tokenizers that drop white space: encodes each word once, and remembers its ids.
+
+    Normalising and splitting take most of a tokenizer's time. It is therefore asked once what they
+    make of each Latin letter, and a word of such letters goes straight to its model.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._id_type = _id_type(tokenizer)
+        self._letters = _letters_as_the_model_sees_them(tokenizer)
+        letters = "".join(map(chr, self._letters))
+        self._plain_word = re.compile(f"([a{letters}]+)({_CLOSING_MARKS})").fullmatch
+        self._mark_ids = cache(lambda marks: _ids_of(tokenizer, [marks.encode()])[0])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +96,9 @@ class WordEncoder:
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         ids, counts = [self._ids], [self._counts[:0]]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            new_ids, new_counts = self._encode_words(words[start : start + _WORDS_PER_CALL])
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            encoded = list(map(self._encode_word, words[start : start + _WORDS_AT_ONCE]))
+            new_ids, new_counts = _flattened(encoded, self._id_type)
             ids.append(new_ids)
             counts.append(new_counts)
         counts = np.concatenate(counts)
@@ -89,22 +108,16 @@ class WordEncoder:
         self._counts = np.insert(self._counts, at, counts)
         self._ids = np.concatenate(ids)
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Words of a to z alone need no normalising or splitting, which take most of the time."""
-        plain = [word.isalpha() and word.islower() for word in words]
-        others = iter(_ids_of(self._tokenizer, [w for w, easy in zip(words, plain) if not easy]))
-        pieces = self._tokenizer.model.tokenize
-        return _flattened(
-            [
-                [piece.id for piece in pieces(word.decode())] if easy else next(others)
-                for word, easy in zip(words, plain)
-            ]
-        )
+    def _encode_word(self, word: bytes) -> list[int]:
+        if not (plain := self._plain_word(word.decode(errors="replace"))):
+            return _ids_of(self._tokenizer, [word])[0]
+        pieces = self._model.tokenize(plain[1].translate(self._letters))
+        return [piece.id for piece in pieces] + self._mark_ids(plain[2])
 
     def _forget(self) -> None:
         self._hashes = np.empty(0, np.uint64)
         self._starts = self._counts = np.empty(0, np.int32)
-        self._ids = np.empty(0, ID_TYPE)
+        self._ids = np.empty(0, self._id_type)
 
 
 def encoder_for(definition: str) -> TextEncoder | WordEncoder:
@@ -117,11 +130,27 @@ def encoder_for(definition: str) -> TextEncoder | WordEncoder:
     return by_word if agree else by_text
 
 
+def _id_type(tokenizer: Tokenizer) -> np.dtype:
+    return np.min_scalar_type(max(tokenizer.get_vocab().values()))
+
+
+def _letters_as_the_model_sees_them(tokenizer: Tokenizer) -> dict[int, str]:
+    """By code point, the Latin-1 letters that do not split a word, and what becomes of them."""
+    letters = {}
+    for letter in filter(str.isalpha, map(chr, range(256))):
+        word = f"a{letter}a"
+        word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(word) if tokenizer.pre_tokenizer else []
+        if len(pieces) == 1:
+            letters[ord(letter)] = pieces[0][0][1:-1]
+    return letters
+
+
 def _ids_of(tokenizer: Tokenizer, texts: list[bytes]) -> list[list[int]]:
     decoded = [text.decode(errors="replace") for text in texts]
     return [found.ids for found in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
 
 
-def _flattened(lists: Sequence[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _flattened(lists: Sequence[list[int]], id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     counts = np.fromiter(map(len, lists), np.int32, len(lists))
-    return np.fromiter(chain.from_iterable(lists), ID_TYPE, counts.sum()), counts
+    return np.fromiter(chain.from_iterable(lists), id_type, counts.sum()), counts
