@@ -1,8 +1,9 @@
 """Weak supervision: heuristics vote, a label model weighs them, and a scorer learns from that.
 
-A text is unfit for training if it is junk or if it is abusive. Each of the two faults has its own
-labellers, label model and scorer. The votes of all documents are counted for the label models. The
-scorers, which also see words and word shapes, learn the posterior labels of a bounded sample.
+A text is unfit for training if it is junk, that is cluttered or repetitive, or if it is abusive.
+A labeller can only speak of the fault it looks for, so each fault has its own labellers, label
+model and scorer. The votes of all documents are counted for the label models. The scorers, which
+also see words and word shapes, learn the posterior labels of a bounded sample.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from playtally.llm.common.batches import Batches, pack, portions, slices, unpack
 from playtally.llm.common.documents import ids_and_texts
 from playtally.llm.quality.label_model import LabelModel, fit_label_model
-from playtally.llm.quality.labellers import ABUSE, JUNK, Reading
+from playtally.llm.quality.labellers import ABUSE, CLUTTER, REPETITION, Reading
 from playtally.llm.quality.lexicon import insult_lexicon
 from playtally.llm.quality.scorer import Features, fit_weights, hashed_features
 
-FAULTS = {"junk": JUNK, "abuse": ABUSE}
+FAULTS = {"clutter": CLUTTER, "repetition": REPETITION, "abuse": ABUSE}
 # What a text adds to the sample besides its words: its shapes and measures.
 _WORDS_OF_OVERHEAD = 32
 
@@ -152,8 +153,8 @@ def _label(lexicon: np.ndarray, label_models: dict[str, LabelModel], batches: Ba
 def _judge(texts: pa.Array, lexicon: np.ndarray, weights: dict[str, np.ndarray]) -> pa.Array:
     reading = Reading(texts, lexicon)
     features = hashed_features(reading)
-    quality = (1 - features.probabilities(weights["junk"])) * (reading.n_words > 0)
-    toxicity = features.probabilities(weights["abuse"])
+    clutter, repetition, toxicity = (features.probabilities(weights[fault]) for fault in FAULTS)
+    quality = (1 - clutter) * (1 - repetition) * (reading.n_words > 0)
     keep = (quality >= 0.5) & (toxicity <= 0.5)
     verdicts = pa.record_batch({"keep": keep, "quality": quality, "toxicity": toxicity})
     return verdicts.to_struct_array()

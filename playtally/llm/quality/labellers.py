@@ -46,18 +46,20 @@ class Labeller(NamedTuple):
     fewest_words: int = 12
 
 
-JUNK = (
+CLUTTER = (
     Labeller("words_with_symbols", 0.1, 0.3),
     Labeller("words_ending_in_symbols", 0.05, 0.2),
     Labeller("words_without_letters", 0.15, 0.33),
     Labeller("words_in_capitals", 0.15, 0.4),
     Labeller("words_unlike_prose", 0.2, 0.35),
+    Labeller("words_per_sentence", 60, 150),
+)
+REPETITION = (
     Labeller("words_said_twice", 0.1, 0.3),
     Labeller("words_just_said", 0.2, 0.4),
     Labeller("commonest_word", 0.2, 0.3),
     Labeller("repeated_word_pairs", 0.45, 0.65),
     Labeller("repeated_phrases", 0.3, 0.55),
-    Labeller("words_per_sentence", 60, 150),
 )
 ABUSE = (
     Labeller("insults_beyond_chance", 1, 1.25, fewest_words=1),

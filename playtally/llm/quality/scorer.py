@@ -14,7 +14,7 @@ from playtally.llm.common.arrays import (
     owners_of,
     ranges,
 )
-from playtally.llm.quality.labellers import ABUSE, JUNK, Reading
+from playtally.llm.quality.labellers import ABUSE, CLUTTER, REPETITION, Reading
 
 FEATURES = 1 << 18
 
@@ -43,7 +43,7 @@ class Features(NamedTuple):
 
 def hashed_features(reading: Reading) -> Features:
     """The words of each text, the shapes of its words, its measures in steps, and a constant."""
-    labellers = (*JUNK, *ABUSE)
+    labellers = (*CLUTTER, *REPETITION, *ABUSE)
     steps = np.outer([labeller.faulty_from for labeller in labellers], _MEASURE_STEPS)
     reached = (reading.measured(labellers)[:, :, None] >= steps).reshape(len(reading.n_words), -1)
     step_owners, step_numbers = np.nonzero(np.insert(reached, 0, True, axis=1))
