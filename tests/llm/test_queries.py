@@ -1,12 +1,15 @@
 """The queries and the pipeline on whole tables of a typical corpus."""
 
+import os
 import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from playtally.llm import queries, sql
@@ -75,6 +78,34 @@ def test_quality_agrees_with_grades_that_it_never_saw(spark, typical_source):
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
+def test_token_files_hold_the_tokenizers_own_ids(spark, typical_source, texts):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    expected, start = [], 0
+    for doc_id, text in texts.items():
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert rows_of(queries.huffman_token_files(spark, typical_source)) == expected
+
+
+def test_every_source_comes_within_one_of_its_documents_of_its_target(spark, typical_source):
+    sources = (
+        queries.fair_queue_mix(spark, typical_source)
+        .groupBy("source", "target")
+        .agg({"taken": "sum", "size": "max"})
+        .collect()
+    )
+    assert sources
+    assert all(abs(row["sum(taken)"] - row.target) < row["max(size)"] for row in sources)
+
+
+def test_every_document_that_quotes_a_benchmark_item_is_flagged(spark, typical_source, texts):
+    items = dict(rows_of(read_table(typical_source, "benchmark")))
+    for doc_id, _, found in queries.benchmark_contamination(spark, typical_source).collect():
+        assert {n for n, item in items.items() if item in texts[doc_id]} <= set(found)
+        assert all(plain.overlap(texts[doc_id], items[n]) for n in found)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, typical_source, texts):
     documents = queries.read_table(spark, typical_source, "documents")
     results = stage_results(spark, documents, typical_source)
