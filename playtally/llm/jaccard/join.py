@@ -80,6 +80,8 @@ def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
     """
     dropped = store(similar_documents(documents, **options).where("NOT kept").select("doc_id"))
     kept = documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
     keyed = kept.select(doc_key(kept).alias("doc_key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["doc_key"]).select("row.*")
 
