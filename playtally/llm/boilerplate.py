@@ -22,7 +22,12 @@ _PADDING = " \t\x0b\x0c\r"
 
 
 def remove_boilerplate(
-    documents: DataFrame, *, site: str = "source", min_sites: int = 10, sketch_bits: int = 10
+    documents: DataFrame,
+    *,
+    site: str = "source",
+    min_sites: int = 10,
+    sketch_bits: int = 10,
+    most_listed: int = 50_000,
 ) -> DataFrame:
     """Remove from `text` every line that occurs on at least `min_sites` distinct values of `site`.
 
@@ -30,6 +35,9 @@ def remove_boilerplate(
     Returns a row per input row: `doc_id`, `site`, `n_lines`, `n_removed` and the remaining `text`.
     A sketch has 2**`sketch_bits` registers; fewer send more lines to the exact count.
 
+    If at most `most_listed` lines are to go, every task gets the list of their hashes and no text
+    is shuffled. Beyond that, the texts are joined with their cuts, to the same effect.
+
     Blank lines always stay. A null text stays null and has no lines, an empty text has one, and
     a text of any length is read whole. All null sites count as one site. Ids may be null or
     repeated, and repeated rows add no site. No rows give none.
@@ -39,25 +47,18 @@ def remove_boilerplate(
     with workspace(documents.sparkSession) as work:
         lines = store(_hashed_lines(rows), work)
         spread = store(widespread_lines(lines, min_sites, sketch_bits), work)
-        cuts = store(
-            salted_join(lines.drop("site"), spread.select("line"), ["line"])
-            .groupBy("doc_key")
-            .agg(F.collect_set("number").alias("numbers"))
-        )
-
-    numbers = F.coalesce("numbers", F.array().cast("array<int>"))
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
-    remaining = F.array_join(F.transform(kept_numbers, lambda n: F.get("lines", n)), "\n")
-    return (
-        rows.join(cuts, "doc_key", "left")
-        .withColumn("lines", _lines())
-        .select(
-            "doc_id",
-            "site",
-            F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-            F.size(numbers).cast("long").alias("n_removed"),
-            F.when(F.isnull("numbers"), F.col("text")).otherwise(remaining).alias("text"),
-        )
+        if spread.count() <= most_listed:
+            judged = _by_list(rows, [row.line for row in spread.collect()])
+        else:
+            judged = _by_join(rows, salted_join(lines.drop("site"), spread, ["line"]))
+
+    n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "kept"))
+    return judged.select(
+        "doc_id",
+        "site",
+        n_lines.cast("long").alias("n_lines"),
+        (n_lines - n_kept).cast("long").alias("n_removed"),
+        F.array_join("kept", "\n").alias("text"),
     )
 
 
@@ -89,10 +90,29 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(_PADDING))
+
+
 def _hashed_lines(rows: DataFrame) -> DataFrame:
-    content = F.btrim("line", F.lit(_PADDING))
+    content = _content(F.col("line"))
     return (
         rows.select("doc_key", "site", F.posexplode(_lines()).alias("number", "line"))
         .where(content != "")
         .withColumns({"line": F.xxhash64(content), "site": F.xxhash64("site")})
     )
+
+
+def _by_list(rows: DataFrame, hashes: list[int]) -> DataFrame:
+    kept = F.filter("lines", lambda line: ~F.xxhash64(_content(line)).isin(hashes))
+    return rows.withColumn("lines", _lines()).withColumn("kept", kept)
+
+
+def _by_join(rows: DataFrame, cut_lines: DataFrame) -> DataFrame:
+    cuts = store(cut_lines.groupBy("doc_key").agg(F.collect_set("number").alias("numbers")))
+    others = "array_except(sequence(0, array_size(lines) - 1), coalesce(numbers, array()))"
+    return (
+        rows.join(cuts, "doc_key", "left")
+        .withColumn("lines", _lines())
+        .withColumn("kept", F.expr(f"transform({others}, number -> lines[number])"))
+    )

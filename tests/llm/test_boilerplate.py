@@ -5,14 +5,18 @@ from playtally.llm.boilerplate import remove_boilerplate, widespread_lines
 from tests.llm import plain
 from tests.support.comparing import rows_of
 
+EITHER_WAY = pytest.mark.parametrize("most_listed", [1000, 0], ids=["by list", "by join"])
 
-def test_lines_go_by_their_number_of_sites_and_not_of_pages(corpus):
+
+@EITHER_WAY
+def test_lines_go_by_their_number_of_sites_and_not_of_pages(corpus, most_listed):
     pages = [
         (f"site{n % 12}", f"own {n}\n\n on {n % 12 // 5} five \nmenu of {n % 12}\nall\r\nall")
         for n in range(120)
     ]
     documents = corpus([(n, text, site) for n, (site, text) in enumerate(pages)])
-    result = remove_boilerplate(documents, min_sites=5).orderBy("doc_id").collect()
+    cleaned = remove_boilerplate(documents, min_sites=5, most_listed=most_listed)
+    result = cleaned.orderBy("doc_id").collect()
     assert [row.text for row in result] == plain.without_boilerplate(pages, 5)
     assert result[0].text == "own 0\n\nmenu of 0"
     assert (result[11].n_lines, result[11].n_removed) == (6, 2)
@@ -29,11 +33,12 @@ def test_only_lines_near_the_threshold_are_counted_and_none_is_misjudged(spark,
     assert far == (5000, pytest.approx(5000, rel=0.2), False)
 
 
-def test_odd_rows(corpus):
+@EITHER_WAY
+def test_odd_rows(corpus, most_listed):
     long = "\n".join(f"line {n}\nshared" for n in range(30_000))
     documents = [(1, None, "a"), (2, "", "a"), (3, "shared", None), (None, "shared\nmine", None)]
     documents += [(4, "twice", "b"), (4, "twice", "b"), (4, "x\nshared", "b"), (5, long, "b")]
-    result = remove_boilerplate(corpus(documents), min_sites=2)
+    result = remove_boilerplate(corpus(documents), min_sites=2, most_listed=most_listed)
     assert rows_of(result.drop("site")) == [
         (None, 2, 1, "mine"),
         (1, 0, 0, None),
