@@ -135,6 +135,8 @@ class _Comparison:
             F.max(F.struct("typicality", "fingerprint"))["fingerprint"].alias("pivot"),
         )
         members = salted_join(members, neighbourhoods.where("size > 1"), ["neighbourhood"])
+        # Texts of one id that differ only in case or spacing would bring the same set twice.
+        members = members.join(self._shingles, _SET).dropDuplicates([*_SET, "neighbourhood"])
         members = store(members, self._work)
         crowded = members.where(F.col("size") > self._block_sets)
         if crowded.isEmpty():
@@ -146,9 +148,7 @@ class _Comparison:
         return to_pivot.unionByName(self._compare(seats))
 
     def _compare(self, seats: DataFrame) -> DataFrame:
-        # Texts of one id that differ only in case or spacing would fill the same seat twice.
-        filled = seats.join(self._shingles, _SET).dropDuplicates([*_SET, "neighbourhood"])
-        return store(spanning_links(filled, self._percent), self._work)
+        return store(spanning_links(seats, self._percent), self._work)
 
     def _all_against_all(self, members: DataFrame) -> DataFrame:
         return _seated(members, block=F.lit(0), first=F.lit(0), last=F.lit(0))
