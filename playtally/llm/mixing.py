@@ -71,8 +71,9 @@ class Mix:
 
         Name a `position` column to have them sorted by it, in the order of the mix.
         """
-        key = [doc_key(documents).alias("doc_key"), _row_hash(documents)]
-        originals = documents.select(*key, F.struct("*").alias("row"))
+        # With the very type of the stored key, the join can reuse the shuffle that drops repeats.
+        key = doc_key(documents).cast(self.schedule.schema["doc_key"].dataType).alias("doc_key")
+        originals = documents.select(key, _row_hash(documents), F.struct("*").alias("row"))
         originals = originals.dropDuplicates(["doc_key", "row_hash"])
         mixed = self.schedule.join(originals, ["doc_key", "row_hash"])
         if position is None:
