@@ -4,24 +4,27 @@ A spaced seed hashes the tokens under the ones of a mask and ignores those under
 Tromp and Li, "PatternHunter", Bioinformatics 2002). Seeds of the benchmark are joined with the
 seeds at every position of every document, and the tokens around each hit are then compared.
 
-The documents are never shuffled. The benchmark's seeds are counted and broadcast in portions of
-a bounded size, with one scan of the documents for each portion.
+The documents are searched in one scan and never shuffled. The benchmark's seeds are counted, and
+broadcast if they are few enough. Otherwise a Bloom filter of bounded size stands in for them, and
+only the tokens around the positions that pass it are shuffled to meet the seeds.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.common.documents import doc_key, ids_and_texts
-from playtally.llm.common.staging import store
+from playtally.llm.common.staging import store, workspace
+from playtally.operators.skew import grid_join
 
 _TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+# A row of the Bloom filter has this many cells of 64 bits. A seed sets four bits of one cell.
+_CELLS_PER_ROW = 16
 
 
 def _ones(mask: str) -> list[int]:
@@ -33,15 +36,18 @@ class Matching:
     """Two texts overlap where `window` aligned tokens agree but for `substitutions` of them.
 
     The `masks` must leave no such overlap without a seed hit, which is checked here.
-    `seeds_per_scan` bounds a broadcast, at about 200 bytes for each seed.
+    `broadcast_rows` bounds the broadcast, at about 200 bytes a row, and never changes the result.
+    A row is one seed, or a part of the Bloom filter that is selective for up to about 100 seeds.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("101110111", "1101111001", "1110010111")
-    seeds_per_scan: int = 500_000
+    broadcast_rows: int = 500_000
 
     def __post_init__(self) -> None:
+        if self.broadcast_rows < 1:
+            raise ValueError("a broadcast has at least one row")
         placements = [
             {shift + offset for offset in _ones(mask)}
             for mask in self.masks
@@ -77,16 +83,19 @@ def benchmark_overlaps(
     An item too short for a window must occur whole, and one shorter than every mask matches
     nothing; nor does a null or blank text on either side. Texts of any length are read whole.
     """
-    seeds = store(_benchmark_seeds(benchmark, matching))
-    scans = max(1, math.ceil(seeds.count() / matching.seeds_per_scan))
-    portion = F.pmod(F.xxhash64("seed", "around"), F.lit(scans))
     rows = ids_and_texts(documents)
     probes = _seeds(rows.withColumn("doc_key", doc_key(rows)), matching)
-    found = [
-        store(_spans(_verified(probes, seeds.where(portion == scan), matching)))
-        for scan in range(scans)
-    ]
-    return _spans(reduce(DataFrame.unionByName, found)) if scans > 1 else found[0]
+    with workspace(documents.sparkSession) as work:
+        seeds = store(_benchmark_seeds(benchmark, matching), work)
+        n_seeds = seeds.count()
+        if n_seeds <= matching.broadcast_rows:
+            hits = _with_surroundings(probes.join(F.broadcast(seeds), "seed"), matching)
+        else:
+            filter_rows = min(math.ceil(n_seeds / _CELLS_PER_ROW), matching.broadcast_rows)
+            likely = _with_surroundings(sieve(probes, seeds, filter_rows), matching)
+            likely = store(likely.select("doc_key", "doc_id", "position", "seed", "found"), work)
+            hits = grid_join(likely, seeds, ["seed"])
+        return store(_spans(_verified(hits, matching)))
 
 
 def flag_contaminated(
@@ -122,6 +131,25 @@ def drop_contaminated(
     return documents.join(found, doc_key(documents) == found["doc_key"], "left_anti")
 
 
+def sieve(probes: DataFrame, seeds: DataFrame, filter_rows: int) -> DataFrame:
+    """All `probes` whose 64-bit hash `seed` is among the `seeds`, and by chance a few others.
+
+    What is broadcast is a blocked Bloom filter of at most `filter_rows` rows.
+    """
+    places = [f"int(shiftright(seed, {shift}) & 63)" for shift in (0, 6, 12, 18)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    cell = F.pmod(F.shiftright("seed", 24), F.lit(_CELLS_PER_ROW)).cast("int")
+    row = F.pmod(F.shiftright("seed", 32), F.lit(filter_rows)).alias("filter_row")
+    cells = [F.bit_or(F.when(cell == n, bits).otherwise(0)) for n in range(_CELLS_PER_ROW)]
+    bloom = seeds.groupBy(row).agg(F.array(*cells).alias("cells"))
+    return (
+        probes.select("*", row)
+        .join(F.broadcast(bloom), "filter_row")
+        .where(F.get("cells", cell).bitwiseAND(bits) == bits)
+        .select(*probes.columns)
+    )
+
+
 def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
     """A row per `position` and `mask`. Generated code passes `tokens` on without copying it.
 
@@ -166,7 +194,12 @@ def _benchmark_seeds(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _verified(probes: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
+def _with_surroundings(probes: DataFrame, matching: Matching) -> DataFrame:
+    # The explode keeps later comparisons out of the join, which thus stays small compiled code.
+    return probes.withColumn("found", F.explode(F.array(_around(matching))))
+
+
+def _verified(hits: DataFrame, matching: Matching) -> DataFrame:
     """The seed hits that lie in a window with enough agreeing tokens."""
     agree = F.zip_with("found", "around", lambda ours, theirs: ours == theirs)
     matches = [
@@ -174,10 +207,7 @@ def _verified(probes: DataFrame, seeds: DataFrame, matching: Matching) -> DataFr
         for start in range(matching.lead + 1)
     ]
     return (
-        probes.join(F.broadcast(seeds), "seed")
-        # The explode keeps the comparison out of the join, which thus stays small compiled code.
-        .withColumn("found", F.explode(F.array(_around(matching))))
-        .withColumn("best_match", F.array_max(F.array(*matches)))
+        hits.withColumn("best_match", F.array_max(F.array(*matches)))
         .where("best_match >= needed")
         .withColumns({"first_token": F.col("position"), "end_token": F.expr("position + span")})
     )

@@ -7,11 +7,15 @@ from playtally.llm.decontamination import (
     benchmark_overlaps,
     drop_contaminated,
     flag_contaminated,
+    sieve,
 )
 from tests.llm import plain
 from tests.llm.texts import edited, text, words
 from tests.support.comparing import rows_of
 
+# The seeds themselves are broadcast, a roomy Bloom filter is, or a crowded one.
+EACH_WAY = [Matching(), Matching(broadcast_rows=150), Matching(broadcast_rows=1)]
+
 
 @pytest.fixture
 def benchmark(corpus):
@@ -29,7 +33,7 @@ def test_any_two_substitutions_are_tolerated_and_no_three(corpus, benchmark):
     assert [flag for _, flag, _ in rows_of(flags)] == [len(places) == 2 for places in replaced]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(seeds_per_scan=150)])
+@pytest.mark.parametrize("matching", EACH_WAY)
 def test_flags_are_those_of_all_alignments(corpus, benchmark, matching):
     items = [(n, text(15 + 8 * n, n)) for n in range(5)]
     documents = [
@@ -42,36 +46,47 @@ def test_flags_are_those_of_all_alignments(corpus, benchmark, matching):
     assert 30 < sum(map(bool, expected)) < 130
 
 
-def test_an_overlap_is_located_whatever_its_case_and_punctuation(corpus, benchmark):
+@pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_rows=1)])
+def test_an_overlap_is_located_whatever_its_case_and_punctuation(corpus, benchmark, matching):
     item = text(20, "item")
     documents = corpus([(1, f"{text(30, 'lead')} {item.upper().replace(' ', ',  ')}. The end")])
-    found = benchmark_overlaps(documents, benchmark([(4, item)])).drop("doc_key")
+    found = benchmark_overlaps(documents, benchmark([(4, item)]), matching).drop("doc_key")
     assert rows_of(found) == [(1, 4, 30, 50, 13)]
 
 
-def test_odd_rows(corpus, benchmark):
+def test_the_sieve_loses_no_seed_and_passes_few_others(spark):
+    probes = spark.range(200_000).selectExpr("id", "xxhash64(id) AS seed")
+    passed = sieve(probes, probes.where("id < 10000"), filter_rows=100)
+    seeds, others = passed.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
+    assert seeds == 10_000
+    assert others < 0.025 * 190_000
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_rows=1)])
+def test_odd_rows(corpus, benchmark, matching):
     item, short, unnamed = text(20, "item"), text(9, "short"), text(20, "unnamed")
     items = [(1, item), (1, item), (2, item), (3, short), (4, None), (5, "too few")]
     items.append((None, unnamed))
     documents = [(1, None), (2, ""), (3, "too few"), (4, item), (4, item), (4, "clean")]
     documents += [(None, item), (5, f"{text(80_000, 'long')} {short}"), (6, unnamed)]
     documents, items = corpus(documents), benchmark(items)
-    assert rows_of(flag_contaminated(documents, items)) == [
+    assert rows_of(flag_contaminated(documents, items, matching)) == [
         (None, True, [1]),
         *[(n, False, []) for n in (1, 2, 3, 4)],
         *[(4, True, [1])] * 2,
         (5, True, [3]),
         (6, True, []),
     ]
-    kept = drop_contaminated(documents, items)
+    kept = drop_contaminated(documents, items, matching)
     assert kept.dtypes == documents.dtypes
     assert rows_of(kept.select("text")) == [(None,), ("",), ("clean",), ("too few",)]
 
 
-def test_an_empty_side(corpus, benchmark):
+@pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_rows=1)])
+def test_an_empty_side(corpus, benchmark, matching):
     rows = [(1, text(20, 0))]
-    assert rows_of(flag_contaminated(corpus(rows), benchmark([]))) == [(1, False, [])]
-    assert rows_of(flag_contaminated(corpus([]), benchmark(rows))) == []
+    assert rows_of(flag_contaminated(corpus(rows), benchmark([]), matching)) == [(1, False, [])]
+    assert rows_of(flag_contaminated(corpus([]), benchmark(rows), matching)) == []
 
 
 def test_masks_that_can_miss_an_overlap_are_refused():
