@@ -3,6 +3,9 @@
 This is the algorithm of Kneser and Ney (Eurospeech 1993), distributed in the manner of Uszkoreit
 and Brants (ACL 2008). The bigrams stay on the cluster. In each pass every task exchanges its own
 units one after another, while the classes of their neighbours stay as they were before the pass.
+
+Spelling groups and the words of the head are numbered from 0, and their classes go to every task.
+The unit of a word of the tail is its key, and its class is joined in anew for each pass.
 """
 
 from __future__ import annotations
@@ -12,44 +15,98 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.class_lm.tokens import END
-from playtally.llm.common.batches import Batches, Rows, as_one_value, gathered, sorted_groups
+from playtally.llm.common.arrays import owners_of
+from playtally.llm.common.batches import (
+    Batches,
+    Rows,
+    as_one_value,
+    gathered,
+    portions,
+    sorted_groups,
+    unpack,
+)
 from playtally.llm.common.staging import store, workspace
 
 
 def exchange_classes(
-    bigrams: DataFrame, classes: np.ndarray, n_classes: int, passes: int
-) -> tuple[np.ndarray, np.ndarray]:
+    bigrams: DataFrame,
+    tail_bigrams: DataFrame | None,
+    classes: np.ndarray,
+    n_classes: int,
+    passes: int,
+) -> tuple[np.ndarray, DataFrame | None, np.ndarray]:
     """Improve the `classes` of the units, given the `count` of each `left` and `right` unit.
 
-    Returns the classes and the counts of class bigrams. The end token keeps a class to itself.
+    `tail_bigrams` are further bigrams, the only ones that may hold units of the tail. Those start
+    in the last class. Returns the classes, the `class` of each `unit` of the tail if there is one,
+    and the counts of class bigrams. The end token keeps a class to itself.
     """
-    sides = F.array(
-        F.struct(F.col("left").alias("unit"), (F.col("right") * 2).alias("neighbour")),
-        F.struct(F.col("right").alias("unit"), (F.col("left") * 2 + 1).alias("neighbour")),
-    )
-    with workspace(bigrams.sparkSession) as work:
-        # A unit has at most two rows for each other unit, however frequent it is.
+    spark, sides, tail = bigrams.sparkSession, _sides(bigrams), None
+    with workspace(spark) as work:
+        if tail_bigrams is not None:
+            sides = sides.union(_sides(tail_bigrams))
+            beside_tail = _sides(tail_bigrams).where(~_numbered("neighbour", classes))
+            tail = beside_tail.selectExpr("neighbour AS unit").distinct()
+            tail = store(tail.withColumn("class", F.lit(n_classes - 1).cast("long")), work)
+        # A unit has at most two rows for each numbered unit, however frequent it is.
         contexts = store(
-            bigrams.select(F.inline(sides), "count")
+            sides.where(_numbered("neighbour", classes))
+            .selectExpr("unit", "neighbour * 2 + leads AS neighbour", "count")
             .repartition("unit")
             .sortWithinPartitions("unit")
             .mapInArrow(_one_row_per_unit, "unit long, neighbours binary, counts binary"),
             work,
         )
-        transitions = _transitions(contexts, classes, n_classes)
-        for _ in range(passes):
-            exchange = partial(_exchange, classes, transitions)
-            moves = contexts.mapInArrow(exchange, "unit long, class long").toArrow()
-            if not moves:
-                break
-            classes = classes.copy()
-            classes[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-            transitions = _transitions(contexts, classes, n_classes)
-    return classes, transitions
+        for done in range(passes + 1):
+            with workspace(spark) as this_pass:
+                units = contexts
+                if tail is not None:
+                    units = store(_with_tail(contexts, beside_tail, tail, n_classes), this_pass)
+                transitions = _transitions(units, classes, n_classes)
+                if done == passes:
+                    break
+                exchange = partial(_exchange, classes, transitions)
+                moves = store(units.mapInArrow(exchange, "unit long, class long"), this_pass)
+                if moves.isEmpty():
+                    break
+                if tail is not None:
+                    stayed = tail.join(moves, "unit", "left_anti")
+                    tail = store(stayed.union(moves.where(~_numbered("unit", classes))), work)
+                moved = moves.where(_numbered("unit", classes)).toArrow()
+                classes = classes.copy()
+                classes[moved["unit"].to_numpy()] = moved["class"].to_numpy()
+        return classes, None if tail is None else store(tail), transitions
+
+
+def _sides(bigrams: DataFrame) -> DataFrame:
+    """Each bigram as seen by either `unit`: its `neighbour`, and whether that one `leads`."""
+    sides = [
+        F.struct(F.col(own).alias("unit"), F.col(other).alias("neighbour"), F.lit(n).alias("leads"))
+        for n, (own, other) in enumerate([("left", "right"), ("right", "left")])
+    ]
+    return bigrams.select(F.inline(F.array(*sides)), "count")
+
+
+def _numbered(unit: str, classes: np.ndarray) -> Column:
+    return F.col(unit).between(0, len(classes) - 1)
+
+
+def _with_tail(
+    contexts: DataFrame, beside_tail: DataFrame, tail: DataFrame, n_classes: int
+) -> DataFrame:
+    """Add each unit's neighbours in the tail, counted by class, and its `class` if it is in it."""
+    by_class = (
+        beside_tail.join(tail.withColumnRenamed("unit", "neighbour"), "neighbour")
+        .groupBy("unit", (F.col("class") + F.col("leads") * n_classes).alias("slot"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy("unit")
+        .agg(F.collect_list(F.struct("slot", "count")).alias("tail"))
+    )
+    return contexts.join(by_class.join(tail, "unit", "full"), "unit", "full")
 
 
 def _one_row_per_unit(batches: Batches) -> Batches:
@@ -65,47 +122,57 @@ def _one_row_per_unit(batches: Batches) -> Batches:
 
 def _class_contexts(
     classes: np.ndarray, n_classes: int, batches: Batches
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each unit with how often every class follows it, and then how often every class leads it."""
-    slots = np.column_stack([classes, classes + n_classes]).ravel()
-    for batch in batches:
-        for unit, neighbours, counts in zip(*batch.to_pydict().values()):
-            slot_of = slots[np.frombuffer(neighbours, np.int32)]
-            yield unit, np.bincount(slot_of, np.frombuffer(counts, np.int64), 2 * n_classes)
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Units, their classes, and how often every class follows each and then how often it leads."""
+    slots, width = np.column_stack([classes, classes + n_classes]).ravel(), 2 * n_classes
+    for batch in portions(batches, "neighbours"):
+        units = batch["unit"].to_numpy()
+        neighbours, sizes = unpack(batch["neighbours"].fill_null(b""), np.int32)
+        counts, _ = unpack(batch["counts"].fill_null(b""), np.int64)
+        cells = owners_of(sizes) * width + slots[neighbours]
+        if "tail" in batch.schema.names:
+            own = batch["class"].fill_null(-1).to_numpy().copy()
+            own[own < 0] = classes[units[own < 0]]
+            tail = batch["tail"].flatten()
+            owners = owners_of(batch["tail"].value_lengths().fill_null(0).to_numpy())
+            cells = np.append(cells, owners * width + tail.field("slot").to_numpy())
+            counts = np.append(counts, tail.field("count").to_numpy())
+        else:
+            own = classes[units]
+        yield units, own, np.bincount(cells, counts, len(units) * width).reshape(-1, width)
 
 
 def _transitions(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         counts = np.zeros((n_classes, n_classes))
-        for unit, context in _class_contexts(classes, n_classes, batches):
-            counts[classes[unit]] += context[:n_classes]
+        for _, own, around in _class_contexts(classes, n_classes, batches):
+            np.add.at(counts, own, around[:, :n_classes])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 
-    # Each unit is in one task and fills one row of cells, which bounds what is collected.
-    cells = contexts.mapInArrow(count, "cell long, count double").toArrow()
+    cells = contexts.mapInArrow(count, "cell long, count double")
+    cells = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     totals = np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), n_classes**2)
     return totals.reshape(n_classes, n_classes).astype(float)
 
 
 def _exchange(classes: np.ndarray, transitions: np.ndarray, batches: Batches) -> Batches:
-    by_class, sizes = np.hstack([transitions, transitions.T]), transitions.sum(axis=1)
-    moves = []
-    for unit, context in _class_contexts(classes, len(transitions), batches):
-        if unit == END:
-            continue
-        size, seen = context.sum() / 2, np.flatnonzero(context)
-        by_class[classes[unit]] -= context
-        sizes[classes[unit]] -= size
-        gains = _growth(by_class[:, seen], context[seen]).sum(axis=1) - 2 * _growth(sizes, size)
-        gains[END] = -np.inf
-        best = int(np.argmax(gains))
-        by_class[best] += context
-        sizes[best] += size
-        if best != classes[unit]:
-            moves.append((unit, best))
-    if moves:
-        yield pa.record_batch(list(np.array(moves).T), ["unit", "class"])
+    by_slot, sizes = np.vstack([transitions.T, transitions]), transitions.sum(axis=1)
+    for units, before, contexts in _class_contexts(classes, len(transitions), batches):
+        after, unit_sizes = before.copy(), contexts.sum(axis=1) / 2
+        for row in np.flatnonzero(units != END).tolist():
+            context, size = contexts[row], unit_sizes[row]
+            (seen,) = context.nonzero()
+            by_slot[:, before[row]] -= context
+            sizes[before[row]] -= size
+            gains = _growth(by_slot[seen], context[seen, None]).sum(axis=0)
+            gains -= 2 * _growth(sizes, size)
+            gains[END] = -np.inf
+            after[row] = best = gains.argmax()
+            by_slot[:, best] += context
+            sizes[best] += size
+        moved = after != before
+        yield pa.record_batch({"unit": units[moved], "class": after[moved]})
 
 
 def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:

@@ -2,10 +2,10 @@
 
     P(word | previous word) = P(its class | previous class) * P(word | its class)
 
-Frequent words are clustered one by one. A rarer word has too few neighbours to go by, so it is
-clustered together with the words that begin and end like it, which also gives unseen words a
-class. Every word has its own count, however rare. That table stays on the cluster: a bounded head
-of it is broadcast, and the other words are looked up by a join, with the same result.
+Every word seen ten times or more is clustered by itself. A rarer word has too few neighbours to go
+by, so it is clustered together with the words that begin and end like it, which also gives unseen
+words a class. Every word has its own count, however rare. Counts and classes stay on the cluster:
+a bounded head of them is broadcast, and the other words are looked up by joins.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.class_lm.exchange import exchange_classes
+from playtally.llm.class_lm.tail import OPEN_BIGRAM, open_bigrams, settled
 from playtally.llm.class_lm.tokens import (
     END,
     SPELLING_GROUPS,
@@ -32,14 +33,14 @@ from playtally.llm.class_lm.tokens import (
 from playtally.llm.common.arrays import distinct_in_lists, list_sums, look_up
 from playtally.llm.common.batches import Batches, as_lists, portions
 from playtally.llm.common.documents import ids_and_texts
-from playtally.llm.common.staging import store
+from playtally.llm.common.staging import store, workspace
 
 # Added to every count of a word or a class bigram, seen or not.
 SMOOTHING = 0.1
 _FEWEST_TO_CLUSTER = 10
 _SCORED_SCHEMA = (
     "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double,"
-    " others array<struct<key: long, times: long>>"
+    f" others array<struct<key: long, times: long>>, open_steps array<struct<{OPEN_BIGRAM}>>"
 )
 
 
@@ -48,13 +49,15 @@ class ClassModel:
     """The outcome of `train_class_model`.
 
     `vocabulary` has the `count` of every `key`, and `head` the sorted keys, counts and units of
-    the most frequent ones. `classes` is by unit, `transitions` counts class bigrams, and
-    `class_words` is the number of distinct words in each class.
+    the most frequent ones. `classes` is by unit, and `tail` has the `class` of each clustered word
+    beyond the head, if there are any, with its key as `unit`. `transitions` counts class bigrams,
+    and `class_words` is the number of distinct words in each class.
     """
 
     vocabulary: DataFrame
     head: Broadcast
     classes: np.ndarray
+    tail: DataFrame | None
     transitions: np.ndarray
     class_words: np.ndarray
 
@@ -70,7 +73,8 @@ class ClassModel:
         """
         train_tokens = int(self.transitions.sum())
         base_total = train_tokens + SMOOTHING * (self.class_words.sum() + 1)
-        score_head = partial(_score_head, self.head, self.classes, self._log_steps())
+        has_tail = self.tail is not None
+        score_head = partial(_score_head, self.head, has_tail, self.classes, self._log_steps())
         scored = ids_and_texts(documents).mapInArrow(score_head, _SCORED_SCHEMA)
         scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
         # The first pass took the words outside the head for unseen. Those that are not add to it.
@@ -83,6 +87,8 @@ class ClassModel:
                 F.sum(F.expr(f"times * log10(1 + count / {SMOOTHING}D)")).alias("more_counts"),
             )
         )
+        if has_tail:
+            scored = self._with_open_steps(scored)
         log_counts = F.col("log_counts") + F.coalesce("more_counts", F.lit(0))
         return (
             scored.join(additions, "row", "left")
@@ -99,8 +105,26 @@ class ClassModel:
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The class of each word, seen or not."""
-        keys, _ = token_keys(pa.array([" ".join(words)]))
-        return self.classes[_counts_and_units(self.head, keys[:-1])[1]].tolist()
+        keys = token_keys(pa.array([" ".join(words)]))[0][:-1]
+        classes = self.classes[_counts_and_units(self.head, keys)[1]].tolist()
+        if self.tail is None:
+            return classes
+        in_tail = dict(self.tail.where(F.col("unit").isin(keys.tolist())).collect())
+        return list(map(in_tail.get, keys.tolist(), classes))
+
+    def _with_open_steps(self, scored: DataFrame) -> DataFrame:
+        """Add to `log_classes` the steps from and to words outside the head."""
+        log_steps = self._log_steps()
+        left, right = np.indices(log_steps.shape).reshape(2, -1)
+        steps = pa.table({"left": left, "right": right, "step": log_steps.ravel()})
+        sums = (
+            settled(scored.select("row", F.inline("open_steps")), self.tail, "class")
+            .join(F.broadcast(scored.sparkSession.createDataFrame(steps)), ["left", "right"])
+            .groupBy("row")
+            .agg(F.sum("step").alias("more_classes"))
+        )
+        log_classes = F.col("log_classes") + F.coalesce("more_classes", F.lit(0))
+        return scored.join(sums, "row", "left").withColumn("log_classes", log_classes)
 
     def _log_steps(self) -> np.ndarray:
         """By previous and next class: the transition's probability over the emission's divisor."""
@@ -114,28 +138,29 @@ def train_class_model(
     documents: DataFrame,
     *,
     n_classes: int = 64,
-    clustered_words: int = 8192,
     passes: int = 6,
     broadcast_words: int = 500_000,
 ) -> ClassModel:
     """Learn word classes and all counts from the whole `text` of every row of `documents`.
 
-    Up to `clustered_words` words are clustered one by one, in at most `passes` passes; words of
-    equal count are ranked by their hash. No more than `broadcast_words` words, or than are
-    clustered, are ever collected. Repeated rows count each time.
+    The clustering takes at most `passes` passes. No more than `broadcast_words` words are ever
+    collected, which has no bearing on which words are clustered. Repeated rows count each time.
     """
     if n_classes < 2:
         raise ValueError("the end of a text takes one class, and the words need another")
+    if broadcast_words < 1:
+        raise ValueError("the broadcast head has at least one word")
     texts = documents.select(F.col("text").cast("string"))
     vocabulary = store(count_keys(texts, lambda batch: token_keys(batch)[0]))
+    clustered = (F.col("count") >= _FEWEST_TO_CLUSTER) & (F.col("key") != END)
     census = vocabulary.groupBy(
         F.col("key").bitwiseAND(SPELLING_GROUPS - 1).alias("group"),
         F.floor(F.log2("count") * 4).alias("band"),
-    )
-    groups, bands, sizes = (column.to_numpy() for column in census.count().toArrow().columns)
-    keys, counts = _most_frequent(vocabulary, bands, sizes, max(broadcast_words, clustered_words))
+    ).agg(F.count("*"), F.count_if(clustered))
+    groups, bands, sizes, n_clustered = (column.to_numpy() for column in census.toArrow().columns)
+    keys, counts = _most_frequent(vocabulary, bands, sizes, broadcast_words)
 
-    own = np.flatnonzero((counts >= _FEWEST_TO_CLUSTER) & (keys != END))[:clustered_words]
+    own = np.flatnonzero((counts >= _FEWEST_TO_CLUSTER) & (keys != END))
     units = np.zeros(len(keys), np.int64)
     units[own] = SPELLING_GROUPS + np.arange(len(own))
     order = np.argsort(keys)
@@ -145,15 +170,27 @@ def train_class_model(
     classes = np.full(SPELLING_GROUPS + len(own), n_classes - 1)
     classes[SPELLING_GROUPS:] = np.minimum(1 + np.arange(len(own)), n_classes - 1)
     classes[END] = END
-    bigrams = count_keys(texts, partial(_unit_bigrams, head)).selectExpr(
+    has_tail = bool(n_clustered.sum() > len(own))
+    bigrams = count_keys(texts, partial(_unit_bigrams, head, has_tail)).selectExpr(
         "shiftright(key, 32) AS left", "key & 4294967295 AS right", "count"
     )
-    classes, transitions = exchange_classes(bigrams, classes, n_classes, passes)
+    with workspace(documents.sparkSession) as work:
+        tail_bigrams = None
+        if has_tail:
+            last_key, last_count = int(keys[-1]), int(counts[-1])
+            tied = (F.col("count") == last_count) & (F.col("key") > last_key)
+            words = vocabulary.where(clustered & ((F.col("count") < last_count) | tied))
+            tail_bigrams = store(_tail_bigrams(texts, head, words), work)
+        classes, tail, transitions = exchange_classes(
+            bigrams, tail_bigrams, classes, n_classes, passes
+        )
 
-    grouped = np.bincount(groups, sizes, SPELLING_GROUPS)
-    grouped -= np.bincount(keys[own] & (SPELLING_GROUPS - 1), minlength=SPELLING_GROUPS)
+    grouped = np.bincount(groups, sizes - n_clustered, SPELLING_GROUPS)
     class_words = np.bincount(classes, np.append(grouped, np.ones(len(own))), n_classes)
-    return ClassModel(vocabulary, head, classes, transitions, class_words)
+    if has_tail:
+        for number, size in tail.groupBy("class").count().collect():
+            class_words[number] += size
+    return ClassModel(vocabulary, head, classes, tail, transitions, class_words)
 
 
 def _most_frequent(
@@ -173,20 +210,38 @@ def _counts_and_units(head: Broadcast, keys: np.ndarray) -> tuple[np.ndarray, np
     return counts, units_of(keys, own_units)
 
 
-def _unit_bigrams(head: Broadcast, texts: pa.Array) -> np.ndarray:
+def _unit_bigrams(head: Broadcast, has_tail: bool, texts: pa.Array) -> np.ndarray:
+    """The bigrams that the head settles, which without a tail are all."""
     keys, n_tokens = token_keys(texts)
-    _, units = _counts_and_units(head, keys)
-    return (predecessors(units, n_tokens) << 32) | units
+    counts, units = _counts_and_units(head, keys)
+    bigrams = (predecessors(units, n_tokens) << 32) | units
+    return bigrams[~open_bigrams(keys, counts > 0, units, n_tokens)[0]] if has_tail else bigrams
+
+
+def _tail_bigrams(texts: DataFrame, head: Broadcast, words: DataFrame) -> DataFrame:
+    """The counts of the bigrams that the head leaves open, given the `words` of the tail."""
+
+    def set_aside(batches: Batches) -> Batches:
+        for batch in portions(batches, "text"):
+            keys, n_tokens = token_keys(batch["text"])
+            counts, units = _counts_and_units(head, keys)
+            yield open_bigrams(keys, counts > 0, units, n_tokens)[1]
+
+    tail = words.selectExpr("key AS unit")
+    bigrams = settled(texts.mapInArrow(set_aside, OPEN_BIGRAM), tail, "unit")
+    return bigrams.groupBy("left", "right").count()
 
 
 def _score_head(
-    head: Broadcast, classes: np.ndarray, log_steps: np.ndarray, batches: Batches
+    head: Broadcast, has_tail: bool, classes: np.ndarray, log_steps: np.ndarray, batches: Batches
 ) -> Batches:
     for batch in portions(batches, "text"):
         keys, n_tokens = token_keys(batch["text"])
         counts, units = _counts_and_units(head, keys)
         in_class = classes[units]
         steps = log_steps[predecessors(in_class, n_tokens), in_class]
+        is_open, open_steps = open_bigrams(keys, (counts > 0) | (not has_tail), in_class, n_tokens)
+        steps[is_open] = 0
         n_known = list_sums(counts > 0, n_tokens)
         others, times, n_others = distinct_in_lists(keys[counts == 0], n_tokens - n_known)
         others = pa.record_batch({"key": others, "times": times}).to_struct_array()
@@ -198,5 +253,6 @@ def _score_head(
                 "log_counts": list_sums(np.log10(counts + SMOOTHING), n_tokens),
                 "log_classes": list_sums(steps, n_tokens),
                 "others": as_lists(others, n_others),
+                "open_steps": as_lists(open_steps.to_struct_array(), list_sums(is_open, n_tokens)),
             }
         )

@@ -24,9 +24,20 @@ TRAINING = [(n, sentences(n)) for n in range(300)]
 HELD_OUT = [(n, sentences(n)) for n in range(300, 340)]
 
 
-@pytest.fixture(scope="module")
-def model(corpus):
-    return train_class_model(corpus(TRAINING), n_classes=9, clustered_words=25, broadcast_words=30)
+# The head holds every clustered word, or only a third of them.
+@pytest.fixture(scope="module", params=[30, 8])
+def model(corpus, request):
+    return train_class_model(corpus(TRAINING), n_classes=9, broadcast_words=request.param)
+
+
+@pytest.mark.parametrize("broadcast_words", [500_000, 100])
+def test_every_word_seen_ten_times_is_classed_by_its_own_neighbours(corpus, broadcast_words):
+    nouns, verbs = ([f"un{kind}{n}ed" for n in range(4500)] for kind in ("noun", "verb"))
+    phrases = [f"the {noun} sat " * 10 for noun in nouns] + [f"to {v} it " * 10 for v in verbs]
+    documents = corpus(list(enumerate(phrases)))
+    model = train_class_model(documents, n_classes=9, broadcast_words=broadcast_words)
+    assert set(model.classes_of(nouns)).isdisjoint(model.classes_of(verbs))
+    assert len(model.head.value[0]) <= broadcast_words
 
 
 def test_no_class_mixes_parts_of_speech(model):
@@ -67,7 +78,7 @@ def test_unseen_text_is_likelier_than_by_frequency_alone_unless_it_is_reversed(c
 
 def test_odd_rows(corpus):
     documents = corpus([(1, None), (2, " "), (None, "a"), *[(3, "A b")] * 2, (4, "a " * 90_000)])
-    model = train_class_model(documents, broadcast_words=1, clustered_words=1)
+    model = train_class_model(documents, broadcast_words=1)
     scores = rows_of(model.score(documents))
     assert [row[:4] for row in scores] == [
         (doc_id, tokens, tokens, 90_011)
