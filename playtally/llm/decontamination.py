@@ -78,7 +78,7 @@ def benchmark_overlaps(
     Tokens are runs of letters and digits in lower case, so punctuation and spacing do not
     matter. Returns per document and item `doc_key`, `doc_id`, `item_id`, the tokens from
     `first_token` up to `end_token` that its verified seeds span, and `best_match`, the most
-    tokens that agree in a window. Of items that read alike around a hit, the first is named.
+    tokens that agree in a window. Items that read alike around a hit are all named.
 
     An item too short for a window must occur whole, and one shorter than every mask matches
     nothing; nor does a null or blank text on either side. Texts of any length are read whole.
@@ -86,7 +86,8 @@ def benchmark_overlaps(
     rows = ids_and_texts(documents)
     probes = _seeds(rows.withColumn("doc_key", doc_key(rows)), matching)
     with workspace(documents.sparkSession) as work:
-        seeds = store(_benchmark_seeds(benchmark, matching), work)
+        contexts = store(_benchmark_seeds(benchmark, matching), work)
+        seeds = store(contexts.drop("item_id").distinct(), work)
         n_seeds = seeds.count()
         if n_seeds <= matching.broadcast_rows:
             hits = _with_surroundings(probes.join(F.broadcast(seeds), "seed"), matching)
@@ -95,7 +96,10 @@ def benchmark_overlaps(
             likely = _with_surroundings(sieve(probes, seeds, filter_rows), matching)
             likely = store(likely.select("doc_key", "doc_id", "position", "seed", "found"), work)
             hits = grid_join(likely, seeds, ["seed"])
-        return store(_spans(_verified(hits, matching)))
+        hits, holders = _verified(hits, matching), contexts.select("context", "item_id")
+        if holders.count() <= matching.broadcast_rows:
+            return store(_spans(hits.join(F.broadcast(holders), "context")))
+        return store(_spans(grid_join(store(hits, work), holders, ["context"])))
 
 
 def flag_contaminated(
@@ -178,19 +182,22 @@ def _around(matching: Matching) -> Column:
 
 
 def _benchmark_seeds(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each seed with the tokens `around` it, once however many items share a template."""
+    """Each item's seeds with the tokens `around` them. Those that read alike share a `context`."""
     length = F.array_size("tokens") - matching.lead
     return (
         _seeds(benchmark.select("item_id", F.col("text").cast("string")), matching)
         .withColumn("span", F.get(F.lit([len(mask) for mask in matching.masks]), "mask"))
         .where(F.col("position") + F.col("span") <= length)
-        .groupBy(
+        .select(
+            "item_id",
             "seed",
             "span",
             _around(matching).alias("around"),
             F.least(length, F.lit(matching.window - matching.substitutions)).alias("needed"),
         )
-        .agg(F.min("item_id").alias("item_id"))
+        # A hash skips nulls, so it takes the size to tell how many of them lead.
+        .withColumn("context", F.xxhash64("seed", "around", F.array_size("around"), "needed"))
+        .distinct()
     )
 
 
@@ -210,6 +217,7 @@ def _verified(hits: DataFrame, matching: Matching) -> DataFrame:
         hits.withColumn("best_match", F.array_max(F.array(*matches)))
         .where("best_match >= needed")
         .withColumns({"first_token": F.col("position"), "end_token": F.expr("position + span")})
+        .select("doc_key", "doc_id", "context", "first_token", "end_token", "best_match")
     )
 
 

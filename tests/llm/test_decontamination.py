@@ -54,6 +54,15 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(corpus, benchma
     assert rows_of(found) == [(1, 4, 30, 50, 13)]
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_rows=1)])
+def test_every_item_that_shares_the_quoted_passage_is_named(corpus, benchmark, matching):
+    passage = words(40, "passage")
+    items = [(n, " ".join([*words(5, n), *passage, *words(5, -n)])) for n in (1, 2, 3)]
+    documents = corpus([(9, " ".join(passage[10:30]))])
+    found = benchmark_overlaps(documents, benchmark(items), matching).drop("doc_key")
+    assert rows_of(found) == [(9, n, 0, 20, 13) for n in (1, 2, 3)]
+
+
 def test_the_sieve_loses_no_seed_and_passes_few_others(spark):
     probes = spark.range(200_000).selectExpr("id", "xxhash64(id) AS seed")
     passed = sieve(probes, probes.where("id < 10000"), filter_rows=100)
@@ -71,9 +80,9 @@ def test_odd_rows(corpus, benchmark, matching):
     documents += [(None, item), (5, f"{text(80_000, 'long')} {short}"), (6, unnamed)]
     documents, items = corpus(documents), benchmark(items)
     assert rows_of(flag_contaminated(documents, items, matching)) == [
-        (None, True, [1]),
+        (None, True, [1, 2]),
         *[(n, False, []) for n in (1, 2, 3, 4)],
-        *[(4, True, [1])] * 2,
+        *[(4, True, [1, 2])] * 2,
         (5, True, [3]),
         (6, True, []),
     ]
