@@ -2,7 +2,8 @@
 
 A spaced seed hashes the tokens under the ones of a mask and ignores those under its zeros (Ma,
 Tromp and Li, "PatternHunter", Bioinformatics 2002). Seeds of the benchmark are joined with the
-seeds at every position of every document, and the tokens around each hit are then compared.
+seeds at every position of every document, and the tokens around each hit are then compared. An
+item too short for every mask has one contiguous seed, of its own length.
 
 The documents are searched in one scan and never shuffled. The benchmark's seeds are counted, and
 broadcast if they are few enough. Otherwise a Bloom filter of bounded size stands in for them, and
@@ -11,6 +12,7 @@ only the tokens around the positions that pass it are shuffled to meet the seeds
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from itertools import combinations
@@ -22,6 +24,8 @@ from playtally.llm.common.documents import doc_key, ids_and_texts
 from playtally.llm.common.staging import store, workspace
 from playtally.operators.skew import grid_join
 
+log = logging.getLogger(__name__)
+
 _TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 # A row of the Bloom filter has this many cells of 64 bits. A seed sets four bits of one cell.
 _CELLS_PER_ROW = 16
@@ -80,13 +84,16 @@ def benchmark_overlaps(
     `first_token` up to `end_token` that its verified seeds span, and `best_match`, the most
     tokens that agree in a window. Items that read alike around a hit are all named.
 
-    An item too short for a window must occur whole, and one shorter than every mask matches
-    nothing; nor does a null or blank text on either side. Texts of any length are read whole.
+    An item too short for a window must occur whole, even if it is a single token. Only a text
+    without tokens matches nothing, and a warning says how many such items there are. Texts of any
+    length are read whole.
     """
     rows = ids_and_texts(documents)
-    probes = _seeds(rows.withColumn("doc_key", doc_key(rows)), matching)
+    benchmark = benchmark.select("item_id", F.col("text").cast("string"))
+    masks = (*matching.masks, *_short_masks(benchmark, matching))
+    probes = _seeds(rows.withColumn("doc_key", doc_key(rows)), matching, masks)
     with workspace(documents.sparkSession) as work:
-        contexts = store(_benchmark_seeds(benchmark, matching), work)
+        contexts = store(_benchmark_seeds(benchmark, matching, masks), work)
         seeds = store(contexts.drop("item_id").distinct(), work)
         n_seeds = seeds.count()
         if n_seeds <= matching.broadcast_rows:
@@ -154,19 +161,32 @@ def sieve(probes: DataFrame, seeds: DataFrame, filter_rows: int) -> DataFrame:
     )
 
 
-def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
+def _tokens() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN_PATTERN), 0)
+
+
+def _short_masks(benchmark: DataFrame, matching: Matching) -> list[str]:
+    """A mask without gaps for each length of item in which no other mask fits."""
+    length = F.coalesce(F.array_size(_tokens()), F.lit(0)).alias("length")
+    short = benchmark.select(length).where(F.col("length") < matching.shortest_mask)
+    items = dict(short.groupBy("length").count().collect())
+    if unsearchable := items.pop(0, 0):
+        log.warning("%d benchmark items have no tokens and cannot be searched for", unsearchable)
+    return ["1" * size for size in sorted(items)]
+
+
+def _seeds(texts: DataFrame, matching: Matching, masks: tuple[str, ...]) -> DataFrame:
     """A row per `position` and `mask`. Generated code passes `tokens` on without copying it.
 
     `tokens` begins with nulls, which agree with nothing, so that every seed has a full lead.
     """
-    found = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN_PATTERN), 0)
-    hashes = F.transform(found, lambda token: F.xxhash64(token))
+    hashes = F.transform(_tokens(), lambda token: F.xxhash64(token))
     tokens = F.concat(F.array_repeat(F.lit(None).cast("long"), matching.lead), hashes)
-    last = F.greatest(F.array_size("tokens") - matching.window, F.lit(0))
+    last = F.greatest(F.array_size("tokens") - (matching.lead + min(map(len, masks))), F.lit(0))
     start = F.col("position") + matching.lead
     seeds = [
         F.xxhash64(F.lit(number), *(F.get("tokens", F.col("start") + at) for at in _ones(mask)))
-        for number, mask in enumerate(matching.masks)
+        for number, mask in enumerate(masks)
     ]
     return (
         texts.withColumn("tokens", tokens)
@@ -181,13 +201,14 @@ def _around(matching: Matching) -> Column:
     return F.slice("tokens", F.col("position") + 1, matching.lead + matching.window)
 
 
-def _benchmark_seeds(benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _benchmark_seeds(benchmark: DataFrame, matching: Matching, masks: tuple[str, ...]) -> DataFrame:
     """Each item's seeds with the tokens `around` them. Those that read alike share a `context`."""
     length = F.array_size("tokens") - matching.lead
     return (
-        _seeds(benchmark.select("item_id", F.col("text").cast("string")), matching)
-        .withColumn("span", F.get(F.lit([len(mask) for mask in matching.masks]), "mask"))
+        _seeds(benchmark, matching, masks)
+        .withColumn("span", F.get(F.lit([len(mask) for mask in masks]), "mask"))
         .where(F.col("position") + F.col("span") <= length)
+        .where((F.col("span") >= matching.shortest_mask) | (F.col("span") == length))
         .select(
             "item_id",
             "seed",

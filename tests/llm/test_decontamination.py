@@ -63,6 +63,21 @@ def test_every_item_that_shares_the_quoted_passage_is_named(corpus, benchmark, m
     assert rows_of(found) == [(9, n, 0, 20, 13) for n in (1, 2, 3)]
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_rows=1)])
+def test_a_short_item_is_found_where_it_occurs_whole(corpus, benchmark, matching, caplog):
+    items = [(size, " ".join(f"w{size}n{n}" for n in range(size))) for size in range(1, 11)]
+    documents, expected = [], []
+    for size, item in items:
+        for lead, rest in [(0, 0), (1, 20), (20, 0)]:
+            documents.append((100 * size + lead, f"{text(lead, 0)} {item} {text(rest, 1)}"))
+            expected.append((100 * size + lead, size, lead, lead + size, size))
+        documents.append((-size, f"{text(9, 0)} {item}other {text(9, 1)}"))
+    items = benchmark([*items, (11, None), (12, "?!")])
+    found = benchmark_overlaps(corpus(documents), items, matching).drop("doc_key")
+    assert rows_of(found) == expected
+    assert "2 benchmark items have no tokens" in caplog.text
+
+
 def test_the_sieve_loses_no_seed_and_passes_few_others(spark):
     probes = spark.range(200_000).selectExpr("id", "xxhash64(id) AS seed")
     passed = sieve(probes, probes.where("id < 10000"), filter_rows=100)
@@ -81,14 +96,16 @@ def test_odd_rows(corpus, benchmark, matching):
     documents, items = corpus(documents), benchmark(items)
     assert rows_of(flag_contaminated(documents, items, matching)) == [
         (None, True, [1, 2]),
-        *[(n, False, []) for n in (1, 2, 3, 4)],
+        *[(n, False, []) for n in (1, 2)],
+        (3, True, [5]),
+        (4, False, []),
         *[(4, True, [1, 2])] * 2,
         (5, True, [3]),
         (6, True, []),
     ]
     kept = drop_contaminated(documents, items, matching)
     assert kept.dtypes == documents.dtypes
-    assert rows_of(kept.select("text")) == [(None,), ("",), ("clean",), ("too few",)]
+    assert rows_of(kept.select("text")) == [(None,), ("",), ("clean",)]
 
 
 @pytest.mark.parametrize("matching", [Matching(), Matching(broadcast_rows=1)])
