@@ -3,7 +3,8 @@
 Equal sets are folded into one. The others are gathered into neighbourhoods such that every similar
 pair shares one, and their overlaps are counted fragment by fragment. A crowded neighbourhood is
 first compared with its most typical member alone. Those who match it are connected through it and
-need not meet each other, so a huge group of near copies of one text costs linear work.
+need not meet each other, so a huge group of near copies of one text costs linear work. Only when
+links are counted do all members of a neighbourhood meet.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from playtally.llm.common.clusters import smallest_reachable
 from playtally.llm.common.documents import doc_key
 from playtally.llm.common.staging import store, workspace
 from playtally.llm.jaccard.candidates import profiles
-from playtally.llm.jaccard.overlaps import spanning_links
+from playtally.llm.jaccard.overlaps import counted_links, spanning_links
 from playtally.operators.skew import salted_join
 from playtally.storage.files import Location
 
@@ -30,6 +31,7 @@ def similar_documents(
     *,
     shingle_words: int = 5,
     percent: int = 80,
+    count_links: bool = False,
     block_sets: int = 512,
     segment_shingles: int = 256,
     bundle_bytes: int = BUNDLE_BYTES,
@@ -42,6 +44,9 @@ def similar_documents(
     parameters size the work and never change the result. Under 70 percent the join is still
     exact, but its filter no longer rules much out.
 
+    `count_links` adds `n_links`, the exact number of other rows of the result that are similar to
+    the row. That takes quadratic time, in bounded tasks, within a group of distinct near copies.
+
     A shorter text is one shingle, and a text of any length is read whole. A null or blank text
     has none and is linked with nothing. Neither is a row without an id, whose component is null
     and which is kept. Texts that share an id are one node, linked with whatever any of them is.
@@ -59,7 +64,12 @@ def similar_documents(
             ["fingerprint"],
         )
         comparison = _Comparison(candidates, percent, block_sets, segment_shingles, work)
-        links = comparison.links(store(_neighbourhoods(sets), work))
+        members = store(_neighbourhoods(sets), work)
+        if count_links:
+            links = comparison.counted_links(members, sets)
+            rows = _with_link_counts(rows, sets, links)
+        else:
+            links = comparison.links(members)
         components = smallest_reachable(copies.select("a", "b").union(links.select("a", "b")))
 
         component_id = F.coalesce("component_id", "doc_id")
@@ -67,6 +77,7 @@ def similar_documents(
             rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
                 "doc_id",
                 "n_shingles",
+                *(["n_links"] if count_links else []),
                 component_id.alias("component_id"),
                 component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
             )
@@ -87,9 +98,25 @@ def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
 
 
 def _distinct_sets(candidates: DataFrame) -> DataFrame:
-    """Each set once, under its first id. All other columns follow from the set."""
+    """Each set once, under its first id, with its `copies`. Other columns follow from the set."""
     described = candidates.groupBy("fingerprint", "n_shingles", "leaders")
-    return described.agg(F.min("doc_id").alias("doc_id"), F.max("typicality").alias("typicality"))
+    return described.agg(
+        F.min("doc_id").alias("doc_id"),
+        F.max("typicality").alias("typicality"),
+        F.count("*").alias("copies"),
+    )
+
+
+def _with_link_counts(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Each row's `n_links`: the other copies of its set, and all copies of the similar sets."""
+    totals = (
+        links.select("fingerprint", "links")
+        .union(sets.selectExpr("fingerprint", "copies - 1"))
+        .groupBy("fingerprint")
+        .agg(F.sum("links").alias("links"))
+    )
+    rows = salted_join(rows.select(*_SET, "n_shingles"), totals, ["fingerprint"], "left")
+    return rows.withColumn("n_links", F.expr("if(doc_id IS NULL, 0, coalesce(links, 0))"))
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
@@ -128,6 +155,26 @@ class _Comparison:
         self._work = work
 
     def links(self, members: DataFrame) -> DataFrame:
+        members = self._with_shingles(members)
+        crowded = members.where(F.col("size") > self._block_sets)
+        if crowded.isEmpty():
+            return self._compare(self._all_against_all(members))
+
+        to_pivot = self._compare(self._against_pivot(crowded))
+        seats = self._all_against_all(members.where(F.col("size") <= self._block_sets))
+        seats = seats.unionByName(self._around_core(crowded, to_pivot).select(*seats.columns))
+        return to_pivot.unionByName(self._compare(seats))
+
+    def counted_links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        homes = members.groupBy(*_SET).agg(F.collect_set("neighbourhood").alias("homes"))
+        members = members.join(homes.join(sets.select(*_SET, "copies"), _SET), _SET)
+        earlier = F.filter("homes", lambda home: home < F.col("neighbourhood"))
+        members = self._with_shingles(members.withColumn("earlier", earlier).drop("homes"))
+        blocks = self._blocks(F.col("size"))
+        seats = _seated(members, block=_any_of(blocks), first=F.lit(0), last=blocks - 1)
+        return store(counted_links(seats, self._percent), self._work)
+
+    def _with_shingles(self, members: DataFrame) -> DataFrame:
         fragments = F.ceil(F.max("n_shingles") / self._segment_shingles)
         neighbourhoods = members.groupBy("neighbourhood").agg(
             F.count("*").alias("size"),
@@ -137,15 +184,7 @@ class _Comparison:
         members = salted_join(members, neighbourhoods.where("size > 1"), ["neighbourhood"])
         # Texts of one id that differ only in case or spacing would bring the same set twice.
         members = members.join(self._shingles, _SET).dropDuplicates([*_SET, "neighbourhood"])
-        members = store(members, self._work)
-        crowded = members.where(F.col("size") > self._block_sets)
-        if crowded.isEmpty():
-            return self._compare(self._all_against_all(members))
-
-        to_pivot = self._compare(self._against_pivot(crowded))
-        seats = self._all_against_all(members.where(F.col("size") <= self._block_sets))
-        seats = seats.unionByName(self._around_core(crowded, to_pivot).select(*seats.columns))
-        return to_pivot.unionByName(self._compare(seats))
+        return store(members, self._work)
 
     def _compare(self, seats: DataFrame) -> DataFrame:
         return store(spanning_links(seats, self._percent), self._work)

@@ -9,7 +9,7 @@ bound the number of sets in a task, and fragments bound what it holds of each, h
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -33,6 +33,8 @@ from playtally.llm.common.tiles import first_in_tile, sides, with_tiles
 
 _TILE = ("neighbourhood", "low_block", "high_block")
 _SHINGLES_AT_ONCE = 4096
+# An overlap that stays negative whatever the other fragments add to it.
+_COUNTED_EARLIER = np.iinfo(np.int32).min
 
 
 def spanning_links(seats: DataFrame, percent: int) -> DataFrame:
@@ -42,28 +44,40 @@ def spanning_links(seats: DataFrame, percent: int) -> DataFrame:
     of a `neighbourhood`, to be compared with the blocks from `first_partner` to `last_partner`
     in that neighbourhood's number of `fragments`. A tile gives at most one link per set.
     """
+    links = partial(_sum_fragments, partial(_links, percent))
+    return _fragments_by_tile(seats).mapInArrow(links, "neighbourhood long, a long, b long")
+
+
+def counted_links(seats: DataFrame, percent: int) -> DataFrame:
+    """Per tile and linked set: a spanning link `a`-`b`, its `fingerprint` and its `links` there.
+
+    `seats` also has the `copies` that a link to the set counts for, and the `earlier` ones of its
+    neighbourhoods. A pair that shares several neighbourhoods counts in the first of them only.
+    """
+    return _fragments_by_tile(seats, "copies", "earlier").mapInArrow(
+        partial(_sum_fragments, partial(_link_counts, percent)),
+        "a long, b long, fingerprint binary, links long",
+    )
+
+
+def _fragments_by_tile(seats: DataFrame, *for_counting: str) -> DataFrame:
     segments = seats.select(
         *("neighbourhood", "block", "first_partner", "last_partner", "fragments"),
-        *("doc_id", "fingerprint", "n_shingles", "shingles"),
+        *("doc_id", "fingerprint", "n_shingles", *for_counting, "shingles"),
     )
     segments = segments.mapInArrow(_cut_into_segments, f"{segments.schema.toDDL()}, fragment long")
-    partial_overlaps = (
+    segments = (
         with_tiles(segments, F.col("first_partner"), F.col("last_partner"))
         .drop("first_partner", "last_partner", "fragments")
         .repartition(*_TILE, "fragment")
         .sortWithinPartitions(*_TILE, "fragment", "block", "doc_id", "fingerprint")
-        .drop("fingerprint")
-        .mapInArrow(
-            _count_fragments,
-            "neighbourhood long, low_block long, high_block long, fragment long,"
-            " sets binary, overlaps binary",
-        )
     )
-    return (
-        partial_overlaps.repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "fragment")
-        .mapInArrow(partial(_sum_fragments, percent), "neighbourhood long, a long, b long")
+    partial_overlaps = (segments if for_counting else segments.drop("fingerprint")).mapInArrow(
+        _count_fragments,
+        "neighbourhood long, low_block long, high_block long, fragment long,"
+        " sets binary, overlaps binary",
     )
+    return partial_overlaps.repartition(*_TILE).sortWithinPartitions(*_TILE, "fragment")
 
 
 def _cut_into_segments(batches: Batches) -> Batches:
@@ -89,44 +103,79 @@ def _count_fragments(batches: Batches) -> Batches:
 
 def _partial_overlaps(rows: Rows) -> Rows:
     """How many n-grams of one fragment each pair of the tile has in common."""
-    shingles, sizes = unpack(rows["shingles"], np.uint64)
-    _, _, places = distinct(shingles)
+    left, right = sides(rows["block"])
+    overlaps = _in_common(*unpack(rows["shingles"], np.uint64), left, right)
+    sets = np.stack([rows["block"], rows["doc_id"], rows["n_shingles"]])
+    is_head = rows["fragment"][0] == 0
+    if is_head and "copies" in rows:
+        halves = unpack(rows["fingerprint"], np.int64)[0].reshape(-1, 2).T
+        sets = np.vstack([sets, rows["copies"], halves])
+        n_earlier = np.fromiter(map(len, rows["earlier"]), np.int64)
+        met = _in_common(np.concatenate(rows["earlier"]), n_earlier, left, right)
+        overlaps[met > 0] = _COUNTED_EARLIER
+    return {key: rows[key][:1] for key in (*_TILE, "fragment")} | {
+        "sets": as_one_value(sets if is_head else sets[:0]),
+        "overlaps": as_one_value(overlaps),
+    }
+
+
+def _in_common(values: np.ndarray, sizes: np.ndarray, left: slice, right: slice) -> np.ndarray:
+    """How many values each list of the left side shares with each of the right side."""
+    _, _, places = distinct(values)
     is_shared = np.bincount(places) > 1
     columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[places]
     owners, n_shared = owners_of(sizes), is_shared.sum()
 
-    left, right = sides(rows["block"])
     overlaps = np.zeros((len(sizes[left]), len(sizes[right])), np.int32)
     for start in range(0, n_shared, _SHINGLES_AT_ONCE):
         holds = np.zeros((len(sizes), min(_SHINGLES_AT_ONCE, n_shared - start)), np.float32)
         chosen = (columns >= start) & (columns < start + _SHINGLES_AT_ONCE)
         holds[owners[chosen], columns[chosen] - start] = 1
         overlaps += (holds[left] @ holds[right].T).astype(np.int32)
-
-    sets = np.stack([rows["block"], rows["doc_id"], rows["n_shingles"]])
-    return {key: rows[key][:1] for key in (*_TILE, "fragment")} | {
-        "sets": as_one_value(sets if rows["fragment"][0] == 0 else sets[:0]),
-        "overlaps": as_one_value(overlaps),
-    }
+    return overlaps
 
 
-def _sum_fragments(percent: int, batches: Batches) -> Batches:
+def _sum_fragments(links_of: Callable[[Iterator[Rows]], Rows], batches: Batches) -> Batches:
     fragments = sorted_groups(batches, (*_TILE, "fragment"))
     tiles = groupby(fragments, lambda rows: [rows[key][0] for key in _TILE])
-    return gathered(_links(percent, tile) for _, tile in tiles)
+    return gathered(links_of(tile) for _, tile in tiles)
 
 
-def _links(percent: int, fragments: Iterator[Rows]) -> Rows:
+def _similar(
+    percent: int, fragments: Iterator[Rows], n_columns: int
+) -> tuple[Rows, np.ndarray, np.ndarray]:
+    """A tile's first fragment, the columns that describe its sets, and which pairs are similar."""
     head = next(fragments)
     overlaps = np.frombuffer(head["overlaps"][0], np.int32).astype(np.int64)
     for fragment in fragments:
         overlaps += np.frombuffer(fragment["overlaps"][0], np.int32)
 
-    blocks, ids, sizes = np.frombuffer(head["sets"][0], np.int64).reshape(3, -1)
+    sets = np.frombuffer(head["sets"][0], np.int64).reshape(n_columns, -1)
+    blocks, _, sizes = sets[:3]
     left, right = sides(blocks)
     overlaps = overlaps.reshape(left.stop, -1)
     unions = sizes[left, None] + sizes[right] - overlaps
-    first = first_in_tile(100 * overlaps >= percent * unions, right)
+    return head, sets, 100 * overlaps >= percent * unions
+
+
+def _links(percent: int, fragments: Iterator[Rows]) -> Rows:
+    head, (blocks, ids, _), similar = _similar(percent, fragments, n_columns=3)
+    first = first_in_tile(similar, sides(blocks)[1])
     linked = np.flatnonzero(first != np.arange(len(ids)))
     neighbourhood = head["neighbourhood"].repeat(len(linked))
     return {"neighbourhood": neighbourhood, "a": ids[first[linked]], "b": ids[linked]}
+
+
+def _link_counts(percent: int, fragments: Iterator[Rows]) -> Rows:
+    head, (blocks, ids, _, copies, *halves), similar = _similar(percent, fragments, n_columns=6)
+    left, right = sides(blocks)
+    if left == right:
+        # A block whose partner is empty meets itself here, but is counted in its own tile.
+        similar = np.triu(similar, 1) & (head["low_block"][0] == head["high_block"][0])
+    links = np.zeros(len(ids), np.int64)
+    links[left] += similar @ copies[right]
+    links[right] += copies[left] @ similar
+    fingerprints = pack(np.column_stack(halves).ravel(), np.full(len(ids), 2)).to_numpy(False)
+    first = ids[first_in_tile(similar, right)]
+    columns = {"a": first, "b": ids, "fingerprint": fingerprints, "links": links}
+    return {name: values[links > 0] for name, values in columns.items()}

@@ -45,6 +45,23 @@ def test_a_pair_right_at_the_threshold_is_linked_at_every_size(corpus, percent):
     assert found == plain.jaccard_groups(documents, 1, percent)
 
 
+@pytest.mark.parametrize("sizing", [{}, {"block_sets": 2, "segment_shingles": 64}])
+def test_link_counts_are_those_of_all_pairs(corpus, sizing):
+    documents = families()
+    documents += [(1000 + n, content) for n, (_, content) in enumerate(documents[::4])]
+    documents += [(2000 + n, f"{text(100, 'original')} copy{n}") for n in range(30)]
+    sets = {n: set(plain.runs(plain.words(content, lower=True), 3)) for n, content in documents}
+
+    def links(own):
+        return sum(100 * len(own & other) >= 80 * len(own | other) for other in sets.values()) - 1
+
+    expected = plain.jaccard_groups(documents, 3, 80)
+    expected = [(n, size, links(sets[n]), group) for n, size, group in expected]
+    odd = [documents[0], (None, documents[0][1]), (3000, None), (3001, "a b"), (3001, "A b")]
+    found = groups(corpus(documents + odd), shingle_words=3, count_links=True, **sizing)
+    assert found == [(None, 4, 0, None), *expected, (3000, 0, 0, 3000), *[(3001, 1, 1, 3001)] * 2]
+
+
 def test_near_copies_of_one_text_are_compared_with_it_alone(corpus, monkeypatch):
     original = text(300, "original")
     documents = [(n, f"{original} copy{n}") for n in range(400)]
@@ -84,3 +101,4 @@ def test_one_row_of_each_group_stays_with_its_columns(corpus):
 
 def test_no_documents(corpus):
     assert groups(corpus([])) == []
+    assert groups(corpus([]), count_links=True) == []
