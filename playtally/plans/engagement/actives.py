@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import month_start
@@ -90,7 +91,9 @@ def active_users_subtotals(spark: SparkSession, source: str) -> DataFrame:
 
     A null column stands for all of its values, and such a subtotal counts each device once.
     A cube with two distinct counts would shuffle sixteen copies of the feed. Here a device's days
-    in a month become one bit mask first, and its subtotals are formed within its partition.
+    in a month become one bit mask per app, platform and country. Each of these adds to a subtotal
+    only what the device's earlier ones did not, so the subtotals are plain sums and a task keeps
+    no entry per device for them.
     """
     dimensions = ["app", "platform", "country"]
     device_month = ["month_start", "synthetic_id"]
@@ -103,17 +106,32 @@ def active_users_subtotals(spark: SparkSession, source: str) -> DataFrame:
         .agg(mask_of(F.dayofmonth("event_day")).alias("days"))
         .repartition(*device_month)
     )
-    in_subset = {
-        name: F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name))
-        for bit, name in enumerate(dimensions)
-    }
+
+    def share(subset: Sequence[str], counted: Column) -> Column:
+        values = (F.when(F.lit(name in subset), F.col(name)).alias(name) for name in dimensions)
+        return F.struct(*values, counted.alias("counted"))
+
+    shares = [share(dimensions, F.expr("0L"))]
+    # Every smaller subset is the start of a rotation of the dimensions, so three sorts serve all.
+    # Rotated the other way, the optimizer would interleave the windows and sort twice as often.
+    for turn in range(len(dimensions)):
+        order = dimensions[-turn:] + dimensions[:-turn]
+        for size in range(1 if turn else 0, len(order)):
+            subset, counted = order[:size], f"counted_{len(shares)}"
+            earlier = (
+                Window.partitionBy(*device_month, *subset)
+                .orderBy(*order[size:])
+                .rowsBetween(Window.unboundedPreceding, -1)
+            )
+            finest = finest.withColumn(counted, F.bit_or("days").over(earlier))
+            shares.append(share(subset, F.coalesce(counted, F.lit(0))))
     return (
-        for_each(finest, "subset", range(2 ** len(dimensions)))
-        .withColumns(in_subset)
-        .groupBy(*device_month, *dimensions)
-        .agg(F.bit_or("days").alias("days"))
+        finest.select("month_start", "days", F.inline(F.array(*shares)))
         .groupBy("month_start", *dimensions)
-        .agg(F.count("*").alias("active_devices"), F.sum(F.bit_count("days")).alias("device_days"))
+        .agg(
+            F.count_if(F.col("counted") == 0).alias("active_devices"),
+            F.sum(F.expr("bit_count(days & ~counted)")).alias("device_days"),
+        )
     )
 
 

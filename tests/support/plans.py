@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 from contextlib import redirect_stdout
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
@@ -17,8 +19,21 @@ def plan_of(result: DataFrame) -> str:
 
 def files_read(result: DataFrame) -> list[tuple[str, int]]:
     """Run `result`, and return the table and the number of files of each of its scans."""
+    found = []
+    for node in _executed(result, "FileSourceScanExec"):
+        table = node.relation().location().rootPaths().head().getName().removesuffix(".parquet")
+        found.append((table, node.metrics().apply("numFiles").value()))
+    return sorted(found)
+
+
+def measured(result: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run `result`, and return `metric` of each step whose class name ends in `operator`."""
+    return [node.metrics().apply(metric).value() for node in _executed(result, operator)]
+
+
+def _executed(result: DataFrame, operator: str) -> Iterator[JavaObject]:
     result.collect()
-    found, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    waiting = [result._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()
         kind, children = node.getClass().getSimpleName(), node.children()
@@ -27,7 +42,5 @@ def files_read(result: DataFrame) -> list[tuple[str, int]]:
             waiting.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             waiting.append(node.plan())
-        elif kind == "FileSourceScanExec":
-            table = node.relation().location().rootPaths().head().getName().removesuffix(".parquet")
-            found.append((table, node.metrics().apply("numFiles").value()))
-    return sorted(found)
+        elif kind.endswith(operator):
+            yield node

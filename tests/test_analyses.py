@@ -13,6 +13,7 @@ from playtally.plans.revenue import ads, bookings, payers
 from playtally.plans.revenue import sql as revenue
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.odd_rows import odd_tables
+from tests.support.plans import measured
 from tests.support.warehouses import write_warehouse
 
 QUERIES = {
@@ -101,3 +102,21 @@ def test_an_outage_is_flagged_although_it_leaves_no_rows(spark, tmp_path):
     ]
     flags = user_counts.dau_anomaly_flags(spark, write_warehouse(tmp_path, mobile_activity=starts))
     assert rows_of(flags)[0] == ("Casino", "unknown", date(2024, 1, 29), 0, 6.5, "drop")
+
+
+def test_subtotals_keep_no_entry_per_device_and_subset(spark, tmp_path):
+    starts = [
+        {
+            "synthetic_id": f"d{n % 401}",
+            "event_day": date(2024, 1, 1 + n % 4 * 10),
+            "app": ("Casino", "Duels", None)[n % 3],
+            "platform": "ipad" if n % 5 else "iphone",
+            "country": "US" if n % 7 < 4 else "DE",
+        }
+        for n in range(2000)
+    ]
+    source = write_warehouse(tmp_path, mobile_activity=starts)
+    subtotals = actives.active_users_subtotals(spark, source)
+    assert max(measured(subtotals, "AggregateExec", "numOutputRows")) <= len(starts)
+    assert len(measured(subtotals, "SortExec", "peakMemory")) <= 3
+    assert_matches_sql(subtotals, source, engagement.ACTIVE_USERS_SUBTOTALS_SQL)
