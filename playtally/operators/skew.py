@@ -14,6 +14,7 @@ ROWS_PER_TASK = 100_000
 # Bounds the broadcast to 16 bytes for each of these keys. Any further key holds less than one
 # row in this many, and is handled whole like an ordinary one.
 _MOST_HOT_KEYS = 10_000
+_BUCKETS = 4096
 
 
 class HotKeys:
@@ -36,6 +37,25 @@ class HotKeys:
         return marked.selectExpr(*rows.columns, "coalesce(tasks, 1) AS tasks")
 
 
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that spread evenly when shuffled by `keys`, and the rest, which are usually none.
+
+    `HotKeys` shuffles a hash per key, which is dear where nearly every row has a key of its own.
+    Here one scan counts the rows in a fixed number of hash buckets. A bucket is crowded if it
+    exceeds twice the mean by more than `rows_per_task`. All rows of a key are in the same part.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = 2 * sum(sizes.values()) / _BUCKETS + rows_per_task
+    crowded = [number for number, size in sizes.items() if size > most]
+    if not crowded:
+        # The limit lets the optimizer drop this branch of a plan altogether.
+        return rows, rows.limit(0)
+    return rows.where(~bucket.isin(crowded)), rows.where(bucket.isin(crowded))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

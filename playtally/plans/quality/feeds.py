@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_of, within
 from playtally.functions.money import count_sum
+from playtally.operators.skew import split_crowded
 from playtally.operators.spines import date_spine, for_each, with_weekday_history
 from playtally.operators.stacking import stack
 from playtally.periods import DAILY_RUN_AT, DEFAULT_RUN_TIME, REFRESH_DAYS, WEEK_DAYS, refresh_days
+from playtally.session import side_by_side
 from playtally.sources.studio_files import STUDIOS
 from playtally.sources.tables import DATED_FEEDS, STUDIO_REPORTS, Table
 from playtally.sources.warehouse import Warehouse
@@ -75,7 +78,7 @@ def source_quality_profile(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     warehouse.check(DATED_FEEDS)
     calendar = warehouse.calendar().withColumn("on_calendar", F.lit(True))
-    days = stack(_profile_by_day(warehouse, table) for table in DATED_FEEDS)
+    days = stack(side_by_side(spark, lambda table: _profile_by_day(warehouse, table), DATED_FEEDS))
     # A feed without any rows is reported too.
     feeds = for_each(spark.range(1, numPartitions=1), "source_table", [t.name for t in DATED_FEEDS])
     undated, rows = F.isnull("event_day"), F.col("row_count")
@@ -130,17 +133,39 @@ def _profile_by_day(warehouse: Warehouse, table: Table) -> DataFrame:
     """Per day: all rows, distinct rows (`deliveries`) and those distinct in their `contents`."""
     content = [name for name in table.columns if name != "loaded_at"]
     day = date_of(table.day_column)
+    is_future = day > date_of("loaded_at")
+    spread, crowded = split_crowded(warehouse.read(table), content)
+    counts = ("contents", "row_count", "deliveries", "future_rows")
     return (
-        warehouse.read(table)
-        .groupBy(*content)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("loaded_at").alias("deliveries"),
-            F.count_if(day > date_of("loaded_at")).alias("future_rows"),
-        )
+        stack([_marked(spread, content, is_future), _folded(crowded, content, is_future)])
         .groupBy(F.lit(table.name).alias("source_table"), day.alias("event_day"))
-        .agg(
-            F.count("*").alias("contents"),
-            *(F.sum(name).alias(name) for name in ("row_count", "deliveries", "future_rows")),
-        )
+        .agg(*(count_sum(name).alias(name) for name in counts))
+    )
+
+
+def _marked(rows: DataFrame, content: Sequence[str], is_future: Column) -> DataFrame:
+    """Every row with what it adds to each count, from one shuffle and one sort.
+
+    Most rows are unique, so folding them first would only cost memory and a second shuffle.
+    """
+    # The hash only speeds up the sort. Rows are equal if all their columns are.
+    by_load = Window.partitionBy(F.xxhash64(*content), *content).orderBy("loaded_at")
+    position = F.row_number().over(by_load)
+    return rows.repartition(*content).select(
+        *content,
+        (position == 1).cast("int").alias("contents"),
+        F.lit(1).alias("row_count"),
+        (position == F.rank().over(by_load)).cast("int").alias("deliveries"),
+        is_future.cast("int").alias("future_rows"),
+    )
+
+
+def _folded(rows: DataFrame, content: Sequence[str], is_future: Column) -> DataFrame:
+    """The counts of each content. Its rows fold before each shuffle, so no task gets them all."""
+    return rows.groupBy(*content).agg(
+        F.lit(1).alias("contents"),
+        F.count("*").alias("row_count"),
+        # Within a struct a null counts as a value, as it does in a sort.
+        F.count_distinct(F.struct("loaded_at")).alias("deliveries"),
+        F.count_if(is_future).alias("future_rows"),
     )

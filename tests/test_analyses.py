@@ -3,6 +3,7 @@ from datetime import date, datetime
 
 import pytest
 
+from playtally.operators.skew import ROWS_PER_TASK
 from playtally.plans.acquisition import cohorts, installs, marketing
 from playtally.plans.acquisition import sql as acquisition
 from playtally.plans.engagement import accounts, actives, web
@@ -120,3 +121,28 @@ def test_subtotals_keep_no_entry_per_device_and_subset(spark, tmp_path):
     assert max(measured(subtotals, "AggregateExec", "numOutputRows")) <= len(starts)
     assert len(measured(subtotals, "SortExec", "peakMemory")) <= 3
     assert_matches_sql(subtotals, source, engagement.ACTIVE_USERS_SUBTOTALS_SQL)
+
+
+def test_the_quality_profile_shuffles_a_row_once(spark, tmp_path):
+    starts = [{"synthetic_id": f"d{n}", "event_day": date(2024, 1, 1)} for n in range(5000)]
+    resent = [{**row, "loaded_at": datetime(2024, 1, 2)} for row in starts[:30]]
+    source = write_warehouse(tmp_path, mobile_activity=starts + starts[:20] + resent + resent[:5])
+    profile = feeds.source_quality_profile(spark, source)
+    shuffled = measured(profile, "ShuffleExchangeExec", "shuffleRecordsWritten")
+    assert sum(shuffled) < 1.1 * len(starts)
+    assert ("mobile_activity", 5055, 25, 30) in [row[:4] for row in rows_of(profile)]
+
+
+def test_the_quality_profile_folds_a_flood_of_copies_before_it_shuffles(spark, tmp_path):
+    loads = (datetime(2024, 1, 1), datetime(2024, 1, 2), None)
+    flood = [
+        {"event_day": date(2024, 1, 2), "loaded_at": loads[n % 3]}
+        for n in range(ROWS_PER_TASK + 1000)
+    ]
+    others = [{"synthetic_id": f"d{n % 900}", "event_day": date(2024, 1, 2)} for n in range(1000)]
+    others.append({**others[0], "loaded_at": None})
+    source = write_warehouse(tmp_path, mobile_activity=flood + others)
+    profile = feeds.source_quality_profile(spark, source)
+    shuffled = measured(profile, "ShuffleExchangeExec", "shuffleRecordsWritten")
+    assert sum(shuffled) < 1.5 * len(others)
+    assert_matches_sql(profile, source, quality.SOURCE_QUALITY_PROFILE_SQL)
