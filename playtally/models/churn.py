@@ -84,5 +84,10 @@ def _predict(examples: DataFrame, players: DataFrame) -> DataFrame:
     if examples.isEmpty():
         return players.withColumn("churn_probability", F.lit(0.5))
     regression = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4)
-    scored = regression.fit(_with_features(examples)).transform(_with_features(players))
-    return scored.withColumn("churn_probability", vector_to_array(F.col("probability"))[1])
+    model = regression.fit(_with_features(examples))
+    # `transform` would send the model to the tasks with its training summary, which holds the
+    # session. A session cannot be serialized once any job has observed a query in it.
+    features = vector_to_array(F.col("features"))
+    terms = (features[n] * float(weight) for n, weight in enumerate(model.coefficients.toArray()))
+    log_odds = sum(terms) + model.intercept
+    return _with_features(players).withColumn("churn_probability", 1 / (1 + F.exp(-log_odds)))

@@ -3,6 +3,8 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from playtally.models import sql
 from playtally.models.churn import churn_prediction
@@ -138,3 +140,15 @@ def test_a_single_player_is_enough_to_run(spark, tmp_path, model):
     starts = [{**player, "event_day": day} for day in DayRange(date(2024, 3, 20), CUTOFF)]
     source = write_warehouse(tmp_path, app_installs=[player], mobile_activity=starts)
     assert predictions(model(spark, source)) == [0]
+
+
+def test_churn_is_scored_in_a_session_that_has_observed_a_query(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    starts = [
+        {"app": "Casino", "synthetic_id": device, "event_day": date(2024, 4, day)}
+        for device, days in (("loyal", (1, 2, 10, 20)), ("gone", (1,)))
+        for day in days
+    ]
+    scored = churn_prediction(spark, write_warehouse(tmp_path, mobile_activity=starts)).collect()
+    assert [row.synthetic_id for row in scored] == ["loyal"]
+    assert 0 < scored[0].churn_probability < 1
