web_sessions: shuffle an ordinary visitor's events once

Symptom: web_sessions shuffled about eight times the size of its input.
Evidence: On 1.4 million events (22 MB), dropping copies shuffled 72 MB and scattered each visit, so grouping by half hour folded little and shuffled 75 MB, and ordering by visitor took 31 MB more.
Fix: Count events per visitor first. Ordinary visitors are shuffled once, by visitor, and deduplicated in the sort that the sessions need anyway. Hot visitors still stay spread until they are folded.
Effect: at 1 GB of input CPU 371 -> 383 s, shuffle 1.85 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.55 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 436 -> 319 MB; at 6 GB of input CPU 1379 -> 1083 s, shuffle 11.89 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 3.32 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 671 -> 453 MB; with hot keys, at 1 GB of input CPU 408 -> 352 s, shuffle 1.68 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.54 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 285 MB.

@@ -9,6 +9,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import micros, micros_between, time_slot
+from playtally.operators.skew import ROWS_PER_TASK, HotKeys
+
+
+def distinct_events(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct events of ordinary keys and those of hot keys, to be sessionized separately.
+
+    The events of an ordinary key meet in one task, so `sessionize` need not shuffle them again.
+    Those of a hot key stay spread over all tasks until it has folded them into slots.
+    """
+    ordinary, hot = HotKeys(events, keys, rows_per_task).split(events)
+    slot = time_slot(F.col(time), gap)
+    others = [name for name in events.columns if name not in keys]
+    in_slot = Window.partitionBy(*keys, slot).orderBy(*others)
+    first_copies = (
+        ordinary.repartition(*keys)
+        # One sort finds the copies and groups the slots. `distinct` would add two hash maps to it.
+        .sortWithinPartitions(*keys, slot, *others)
+        .withColumn("first_copy", F.row_number().over(in_slot) == F.rank().over(in_slot))
+        .where("first_copy")
+        .drop("first_copy")
+    )
+    return first_copies, hot.distinct()
 
 
 def sessionize(

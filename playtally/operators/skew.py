@@ -36,6 +36,17 @@ class HotKeys:
         marked = rows.select("*", self._key_hash).join(self._hot, "key_hash", "left")
         return marked.selectExpr(*rows.columns, "coalesce(tasks, 1) AS tasks")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones.
+
+        If no key turns out to be hot, adaptive execution drops the second part without a scan.
+        """
+        hashed = rows.select("*", self._key_hash)
+        return (
+            hashed.join(self._hot, "key_hash", "anti").drop("key_hash"),
+            hashed.join(self._hot, "key_hash", "semi").drop("key_hash"),
+        )
+
 
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK

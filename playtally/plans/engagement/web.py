@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.nulls import all_known
-from playtally.operators.sessions import sessionize
+from playtally.operators.sessions import distinct_events, sessionize
+from playtally.operators.stacking import stack
 from playtally.sources.tables import WEB_EVENTS
 from playtally.sources.warehouse import Warehouse
 
@@ -26,8 +27,9 @@ def web_sessions(spark: SparkSession, source: str) -> DataFrame:
         .read(WEB_EVENTS)
         .where(all_known("attr1", "attr4", "event_time"))
         .select("attr1", "attr4", "event_time", "event_id", "event_name", "attr2")
-        .distinct()
-        .selectExpr(
+    )
+    parts = (
+        part.selectExpr(
             "attr1 AS site",
             "attr4 AS visitor_id",
             "event_time",
@@ -36,6 +38,7 @@ def web_sessions(spark: SparkSession, source: str) -> DataFrame:
             "event_name <=> 'checkout' AS checked_out",
             "struct(event_time, attr2 IS NULL AS pageless, attr2 AS page) AS landing",
         )
+        for part in distinct_events(events, ["attr1", "attr4"], "event_time", SESSION_GAP)
     )
     measures = {
         "event_count": F.sum,
@@ -43,5 +46,8 @@ def web_sessions(spark: SparkSession, source: str) -> DataFrame:
         "checked_out": F.bool_or,
         "landing": F.min,
     }
-    sessions = sessionize(events, ["site", "visitor_id"], "event_time", SESSION_GAP, measures)
+    sessions = stack(
+        sessionize(part, ["site", "visitor_id"], "event_time", SESSION_GAP, measures)
+        for part in parts
+    )
     return sessions.withColumn("landing_page", F.col("landing.page")).drop("landing")

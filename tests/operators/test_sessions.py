@@ -1,8 +1,10 @@
 from datetime import datetime, timedelta
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators.sessions import sessionize
+from playtally.operators.sessions import distinct_events, sessionize
 from tests.support.comparing import rows_of
 
 GAP = timedelta(minutes=30)
@@ -21,3 +23,28 @@ def test_only_a_pause_longer_than_the_gap_ends_a_session(frame):
         ("a", after_pause, after_pause, 1),
         ("b", night[5], night[5], 1),
     ]
+
+
+@pytest.mark.parametrize(
+    ("rows_per_task", "hot_ids"), [(1000, []), (30, ["busy"]), (1, ["busy", "a", "A", "", None])]
+)
+def test_each_distinct_event_is_in_the_part_of_its_key(frame, rows_per_task, hot_ids):
+    times, pages = (datetime(2024, 3, 10, 2, 30), datetime.max, None), ("/", "", None)
+    events = list(product(["busy", "busy", "a", "A", "", None], times, pages)) * 2
+    rows = frame("id string, at timestamp_ntz, page string", events)
+    ordinary, hot = distinct_events(rows, ["id"], "at", GAP, rows_per_task)
+    expected = rows_of(rows.distinct())
+    assert rows_of(ordinary) == [row for row in expected if row[0] not in hot_ids]
+    assert rows_of(hot) == [row for row in expected if row[0] in hot_ids]
+
+
+def test_the_events_of_a_hot_key_stay_spread_even_if_its_clock_is_stuck(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    events = session.range(6000).selectExpr(
+        "id AS event", "if(id < 5000, 0, id) AS key", "TIMESTAMP_NTZ '1970-01-01 00:00:00' AS at"
+    )
+    _, hot = distinct_events(events, ["key"], "at", GAP, rows_per_task=100)
+    per_task = [count for _, count in rows_of(hot.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 5000
+    assert max(per_task) < 1500

@@ -1,5 +1,5 @@
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -146,3 +146,37 @@ def test_the_quality_profile_folds_a_flood_of_copies_before_it_shuffles(spark, t
     shuffled = measured(profile, "ShuffleExchangeExec", "shuffleRecordsWritten")
     assert sum(shuffled) < 1.5 * len(others)
     assert_matches_sql(profile, source, quality.SOURCE_QUALITY_PROFILE_SQL)
+
+
+def test_web_sessions_shuffle_an_event_once(spark, tmp_path):
+    events = [
+        {
+            "event_id": n,
+            "attr1": "portal.example",
+            "attr4": f"v{n % 50}",
+            "event_time": datetime(2024, 1, 1) + timedelta(minutes=n),
+        }
+        for n in range(5000)
+    ]
+    source = write_warehouse(tmp_path, web_events=events + events[:20])
+    sessions = web.web_sessions(spark, source)
+    shuffled = measured(sessions, "ShuffleExchangeExec", "shuffleRecordsWritten")
+    assert sum(shuffled) < 1.1 * len(events)
+    assert len(measured(sessions, "SortExec", "peakMemory")) <= 2
+    assert_matches_sql(sessions, source, engagement.WEB_SESSIONS_SQL)
+
+
+def test_web_sessions_of_a_hot_visitor_among_odd_rows(spark, tmp_path):
+    shared = [
+        {
+            "event_id": n % 1000,
+            "event_name": ("pageview", "checkout", None)[n % 3],
+            "attr1": "portal.example",
+            "attr2": (None, None, "/b", "/a", "")[n % 5],
+            "attr4": "anonymous",
+            "event_time": datetime(2024, 1, 1) + timedelta(minutes=(n % 70) ** 2),
+        }
+        for n in range(ROWS_PER_TASK + 1000)
+    ]
+    source = write_warehouse(tmp_path, web_events=shared + odd_tables(seed=3)["web_events"])
+    assert_matches_sql(web.web_sessions(spark, source), source, engagement.WEB_SESSIONS_SQL)
