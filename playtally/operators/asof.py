bookings_by_install_channel: fold only hot devices before the join

Symptom: bookings_by_install_channel wrote over four times the size of its input to shuffles, and read six times.
Evidence: On 1.0 million rows (25 MB), grouping by device and time folded only 2% of the usable rows, and ran twice: for the hot-key count and for the join. The timeline itself needed just 37 MB.
Fix: Payments and installs go straight into asof_join, which now takes the smallest of simultaneous states itself and folds simultaneous rows for hot keys only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 236 s, shuffle 1.16 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 935 -> 634 s, shuffle 7.18 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 3.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 306 MB; with hot keys, at 1 GB of input CPU 344 -> 329 s, shuffle 1.15 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import time_slot
+from playtally.functions.dates import time_slot, wall_time
 from playtally.operators.skew import ROWS_PER_TASK, HotKeys
 from playtally.operators.stacking import stack
 
@@ -21,12 +21,16 @@ def asof_join(
     keys: Sequence[str],
     time: str,
     rows_per_task: int = ROWS_PER_TASK,
+    measures: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
     """Add to every event the other columns of its key's last state at or before it, or nulls.
 
-    Both frames have the `keys` and `time`, never null, and a key has at most one state per time.
+    Both frames have the `keys` and `time`, never null. Of simultaneous states the smallest counts.
     Events and states are sorted into one timeline per key rather than paired. The timeline of a
     hot key is cut into short slots, each opened by the state carried over from earlier ones.
+
+    A caller that goes on to aggregate the events can map their other columns to `measures`, such
+    as `sum`. Simultaneous rows of a hot key are then folded into one, so a burst fills no task.
     """
 
     def entries(rows: DataFrame, name: str) -> DataFrame:
@@ -34,27 +38,38 @@ def asof_join(
         return rows.select(*keys, time, F.struct(*others).alias(name))
 
     both = stack([entries(states, "state"), entries(events, "event")])
-    slot = F.when(F.col("tasks") > 1, time_slot(F.col(time), _SLOT))
-    timeline = HotKeys(both, keys, rows_per_task).mark(both).withColumn("slot", slot).drop("tasks")
+    ordinary, hot = HotKeys(both, keys, rows_per_task).split(both)
+    slotted = hot.withColumn("slot", time_slot(F.col(time), _SLOT))
+    if measures:
+        totals = (combine(f"event.{name}").alias(name) for name, combine in measures.items())
+        slotted = slotted.groupBy(*keys, "slot", time).agg(
+            F.min("state").alias("state"),
+            F.when(F.count("event") > 0, F.struct(*totals)).alias("event"),
+        )
     latest_state = F.last("state", ignorenulls=True)
 
     earlier_slots = (
         Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     )
+    newest_then_smallest = F.struct(wall_time(datetime.max) - F.col(time), "state")
     carried = (
-        timeline.where(F.isnotnull("slot"))
-        .groupBy(*keys, "slot")
-        .agg(F.max_by("state", F.when(F.isnotnull("state"), F.col(time))).alias("state"))
+        slotted.groupBy(*keys, "slot")
+        .agg(
+            F.min_by("state", F.when(F.isnotnull("state"), newest_then_smallest)).alias("state"),
+            F.count("event").alias("events"),
+        )
         .withColumn("state", latest_state.over(earlier_slots))
+        .where(F.col("events") > 0)
+        .drop("events")
     )
 
     slot_so_far = (
         Window.partitionBy(*keys, "slot")
-        .orderBy(F.asc_nulls_first(time), F.isnotnull("event"))
+        .orderBy(F.asc_nulls_first(time), F.isnotnull("event"), F.desc("state"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        stack([timeline, carried])
+        stack([ordinary, slotted, carried])
         .withColumn("state", latest_state.over(slot_so_far))
         .where(F.isnotnull("event"))
         .select(*keys, time, "event.*", "state.*")

@@ -22,19 +22,15 @@ def bookings_by_install_channel(spark: SparkSession, source: str) -> DataFrame:
     Payments with no earlier install are 'unattributed'.
     """
     warehouse = Warehouse(spark, source)
-    installs = (
-        player_installs(warehouse)
-        .groupBy(*PLAYER, F.col("first_seen").alias("moment"))
-        .agg(F.min("channel").alias("channel"))
-    )
+    installs = player_installs(warehouse).withColumnRenamed("first_seen", "moment")
     payments = (
         warehouse.read(PAYMENTS)
         .where(all_known(*PLAYER, "paid_at", "amount_paid"))
-        .groupBy(*PLAYER, F.col("paid_at").alias("moment"))
-        .agg(F.count("*").alias("payment_rows"), F.sum("amount_paid").alias("bookings"))
+        .selectExpr(*PLAYER, "paid_at AS moment", "1L AS payment_rows", "amount_paid AS bookings")
     )
+    measures = {"payment_rows": F.sum, "bookings": F.sum}
     return (
-        asof_join(payments, installs, PLAYER, "moment")
+        asof_join(payments, installs, PLAYER, "moment", measures=measures)
         .fillna("unattributed", "channel")
         .groupBy("app", month_start(date_of("moment")).alias("month_start"), "channel")
         .agg(

@@ -87,6 +87,35 @@ def test_asof_join_finds_the_latest_state_at_or_before_each_event(frame, rows_pe
     assert rows_of(joined) == sorted((key, at, n, latest(key, at)) for key, at, n in events * 2)
 
 
+@pytest.mark.parametrize(
+    ("rows_per_task", "measures"),
+    [(1000, {"amount": F.sum}), (1, None), (1, {"amount": F.sum})],
+    ids=["whole", "hot key cut into slots", "hot key folded"],
+)
+def test_asof_join_takes_the_smallest_of_simultaneous_states(frame, rows_per_task, measures):
+    def at(minute):
+        return datetime(2024, 3, 10, 2) + timedelta(minutes=minute)
+
+    states = [("k", at(m), value) for m, value in [(1, 1), (2, 7), (2, 5), (2, 5), (2, 9), (30, 8)]]
+    events = [("k", at(m), amount) for m in (0, 2, 3, 15, 45) for amount in (1, 1, None)]
+    joined = asof_join(
+        frame("key string, at timestamp_ntz, amount int", [*events, ("k", at(50), None)]),
+        frame("key string, at timestamp_ntz, value int", states),
+        ["key"],
+        "at",
+        rows_per_task,
+        measures,
+    )
+    assert rows_of(joined.groupBy("at", "value").sum("amount")) == [
+        (at(0), None, 2),
+        (at(2), 5, 2),
+        (at(3), 5, 2),
+        (at(15), 5, 2),
+        (at(45), 8, 2),
+        (at(50), 8, None),
+    ]
+
+
 def test_the_greatest_row_wins_whole_with_null_lowest(frame):
     rows = frame("note string, key int, a int, b int", [("x", 1, None, 9), ("y", 1, -5, None)])
     assert rows_of(greatest_per_key(rows, ["key"], ["a", "b"])) == [("y", 1, -5, None)]

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -180,3 +181,32 @@ def test_web_sessions_of_a_hot_visitor_among_odd_rows(spark, tmp_path):
     ]
     source = write_warehouse(tmp_path, web_events=shared + odd_tables(seed=3)["web_events"])
     assert_matches_sql(web.web_sessions(spark, source), source, engagement.WEB_SESSIONS_SQL)
+
+
+def test_bookings_by_channel_shuffle_a_payment_and_an_install_once(spark, tmp_path):
+    players = [{"app": "Casino", "synthetic_id": f"d{n % 50}"} for n in range(3000)]
+    times = [datetime(2024, 1, 1) + timedelta(minutes=n) for n in range(3000)]
+    paid = [{**p, "paid_at": at, "amount_paid": Decimal("0.99")} for p, at in zip(players, times)]
+    installed = [{**p, "first_seen": at} for p, at in zip(players, times)][1000:]
+    source = write_warehouse(tmp_path, payments=paid, app_installs=installed)
+    credited = marketing.bookings_by_install_channel(spark, source)
+    shuffled = measured(credited, "ShuffleExchangeExec", "shuffleRecordsWritten")
+    assert sum(shuffled) < 1.1 * len(paid + installed)
+    assert_matches_sql(credited, source, acquisition.BOOKINGS_BY_INSTALL_CHANNEL_SQL)
+
+
+def test_bookings_by_channel_fold_a_burst_among_odd_rows(spark, tmp_path):
+    player, stuck = {"app": "Casino", "synthetic_id": "shared"}, datetime(1970, 1, 1)
+    times = [datetime.min, *[stuck] * ROWS_PER_TASK, datetime(2024, 1, 1), datetime.max, None]
+    paid = [{**player, "paid_at": at, "amount_paid": Decimal("0.99")} for at in times]
+    installed = [{**player, "first_seen": stuck, "channel": c} for c in ("video", None, "éco")]
+    odd = odd_tables(seed=3)
+    source = write_warehouse(
+        tmp_path,
+        payments=paid + odd["payments"],
+        app_installs=installed * 10_000 + odd["app_installs"],
+    )
+    credited = marketing.bookings_by_install_channel(spark, source)
+    shuffled = measured(credited, "ShuffleExchangeExec", "shuffleRecordsWritten")
+    assert sum(shuffled) < 3 * len(odd["payments"] + odd["app_installs"])
+    assert_matches_sql(credited, source, acquisition.BOOKINGS_BY_INSTALL_CHANNEL_SQL)
